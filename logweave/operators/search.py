@@ -96,30 +96,33 @@ def search_phrase(docs: DataFrame, field: str, phrase: str, slop: int = 1, key:
     """Documents with the phrase's tokens in order, the last one as a prefix, skipping at most
     ``slop`` tokens in total between them.
 
-    Every spacing with at most ``slop`` skipped tokens is one pattern tested at each start
-    position, so the work per document is linear in its length.
+    The token array is zipped with copies of itself shifted by 1..(words - 1 + slop) places, so
+    each element of the zip sees the tokens that may follow it; every spacing with at most
+    ``slop`` skipped tokens is one test on that element.  The work per document is linear in
+    its length and the array is never indexed from inside a per-element function.
     """
     words = query_tokens(phrase)
     if not words:
         return docs.where(F.lit(False)).select(key)
     toks = tokens(F.col(field))
+    span = len(words) - 1 + slop
+    shifted = [F.slice(toks, d + 1, F.greatest(F.size(toks), F.lit(1))).alias(f"s{d}") for d in range(span + 1)]
     gaps = [g for g in itertools.product(range(slop + 1), repeat=len(words) - 1) if sum(g) <= slop]
 
-    def at(i: Column) -> Column:
+    def at(z: Column) -> Column:
         options = F.lit(False)
         for g in gaps:
-            pos, cond = i, None
+            offset, cond = 0, None
             for j, w in enumerate(words):
                 if j:
-                    pos = pos + (1 + g[j - 1])
-                tok = F.get(toks, pos)
+                    offset += 1 + g[j - 1]
+                tok = z[f"s{offset}"]
                 test = tok.startswith(w) if j == len(words) - 1 else (tok == w)
                 cond = test if cond is None else cond & test
             options = options | F.coalesce(cond, F.lit(False))
         return options
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(toks) - 1, F.lit(0)))
-    return _matching(docs, (F.size(toks) > 0) & F.exists(starts, at), key)
+    return _matching(docs, F.exists(F.arrays_zip(*shifted), at), key)
 
 
 def search_range(docs: DataFrame, field: str, lo, hi, inclusive: bool = True, key: str = "doc_id") -> DataFrame:

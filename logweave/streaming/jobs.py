@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,10 @@ def with_event_time(clicks: DataFrame) -> DataFrame:
             .withColumn("ts", F.timestamp_millis(F.col("epoch_ms"))))
 
 
-def batch_word_counts(batch: DataFrame, line_col: str = "value") -> DataFrame:
-    """Word counts of one micro-batch of lines (split on single spaces)."""
-    words = batch.select(F.explode(line_tokens(F.col(line_col))).alias("word"))
+def batch_word_counts(batch: DataFrame, line_col: str = "value", sep: str = " ") -> DataFrame:
+    """Word counts of one micro-batch of lines split at every ``sep`` (single spaces by default)."""
+    tokens = line_tokens(F.col(line_col)) if sep == " " else F.split(F.col(line_col), re.escape(sep), -1)
+    words = batch.select(F.explode(tokens).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
@@ -124,10 +126,15 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/batch_id={last}")
 
 
-def merge_counts_sink(path: str, key: str):
+def merge_counts_sink(path: str, keys: str | list[str], then: Callable[[DataFrame, int], None] | None = None):
     """A ``foreachBatch`` function for ``update`` mode: merge the batch's updated counts into the
     previous snapshot (updated keys replace their old rows) and write the result as the batch's
-    snapshot.  Suits key sets too large to rewrite from state in ``complete`` mode."""
+    snapshot.  Suits key sets too large to rewrite from state in ``complete`` mode.
+
+    ``then(snapshot, batch_id)`` runs on the freshly written snapshot (e.g. a leaderboard).
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = None
@@ -137,6 +144,9 @@ def merge_counts_sink(path: str, key: str):
             except AnalysisException:
                 previous = None
         merged = batch if previous is None else (
-            previous.join(batch.select(key), key, "left_anti").unionByName(batch.select(*previous.columns)))
-        merged.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*previous.columns)))
+        target = f"{path}/batch_id={batch_id}"
+        merged.write.mode("overwrite").parquet(target)
+        if then is not None:
+            then(spark.read.parquet(target), batch_id)
     return write
