@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_ms_wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
     """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", epoch_ms, _EPOCH)
+    utc = F.timestamp_add("MILLISECOND", epoch_ms, _epoch())
     return utc if tz.upper() == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def epoch_seconds(wall_clock_utc: Column) -> Column:
     """Epoch seconds of a ``TIMESTAMP_NTZ`` read as UTC wall-clock time."""
-    return F.timestamp_diff("SECOND", _EPOCH, wall_clock_utc.cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", _epoch(), wall_clock_utc.cast("timestamp_ntz"))
 
 
 def hour_of(epoch_ms: Column, tz: str = "UTC") -> Column:
