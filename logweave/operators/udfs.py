@@ -28,14 +28,12 @@ def register_name_prefix(spark: SparkSession, name: str = "name_tag", prefix: st
     return name
 
 
-@F.pandas_udf("double")
 def _mean_from_parts(sums: pd.Series, counts: pd.Series) -> float:
     total = sum((Decimal(str(v)) for v in sums.dropna()), Decimal(0))
     n = int(counts.fillna(0).sum())
     return None if n == 0 else float(total / n)
 
 
-@F.pandas_udf("string")
 def _concat_distinct(values: pd.Series) -> str:
     return ",".join(sorted(set(values.dropna())))
 
@@ -44,8 +42,8 @@ def register_aggregates(spark: SparkSession, mean_name: str = "mean_from_parts",
                         concat_name: str = "concat_distinct") -> tuple[str, str]:
     """Register the two aggregates: a mean merged from ``(sum, count)`` parts, and a sorted
     comma-joined list of distinct values."""
-    spark.udf.register(mean_name, _mean_from_parts)
-    spark.udf.register(concat_name, _concat_distinct)
+    spark.udf.register(mean_name, F.pandas_udf(_mean_from_parts, "double"))
+    spark.udf.register(concat_name, F.pandas_udf(_concat_distinct, "string"))
     return mean_name, concat_name
 
 
