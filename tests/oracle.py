@@ -14,7 +14,7 @@ import duckdb
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in set(re.findall(r"\b(?:FROM|JOIN)\s+([a-z_]+)", sql, flags=re.I)):
+    for name in set(re.findall(r"\b(?:FROM|JOIN)\s+\(?\s*([a-z_]+)", sql, flags=re.I)):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
