@@ -6,7 +6,7 @@ centre is its smallest vertex.  Each step is one aggregate (the smallest neighbo
 vertex, partially aggregated on the map side) and one join, so a vertex of huge degree -- a
 junk device id shared by millions of events -- is never gathered into one task: the join side
 with the hot key is split by adaptive skew handling while the other side holds one row per
-vertex.  Every round is checkpointed into the cluster's checkpoint folder, which keeps the
+vertex.  Every round is written once as Parquet into the cluster's checkpoint folder, which keeps the
 lineage short and lets a lost executor be recovered from the last round instead of from the
 input.  The number of rounds grows with the logarithm of the component size, not its
 diameter.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import checkpoint_dir
+from logweave.session import materialize
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -70,11 +70,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     the endpoints of ``edges``.
     Raises ``ComponentsDidNotConverge`` after ``max_rounds`` rounds.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges, src, dst).checkpoint()
+    current = materialize(_canonical(edges, src, dst), "cc-edges")
     for _ in range(max_rounds):
-        large = _large_star(current).checkpoint()
-        small = _small_star(large.select("lo", "hi")).checkpoint()
+        large = materialize(_large_star(current), "cc-large")
+        small = materialize(_small_star(large.select("lo", "hi")), "cc-small")
         changes = (large.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0]
                    + small.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0])
         current = small.select("lo", "hi")

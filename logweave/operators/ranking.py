@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.session import checkpoint_dir
+from logweave.session import checkpoint_dir, materialize
 
 _RANKERS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 
@@ -41,7 +41,7 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "ro
     The frame is range-partitioned and sorted by ``order`` (a per-row tie key lets Spark split
     runs of equal keys across partitions), each row takes its position inside its sorted
     partition, and per-partition row counts -- one small row per partition -- give the offsets.
-    The sorted frame is checkpointed once so the counting pass and the numbering pass see the
+    The sorted frame is written once (positions carry their partition) so the counting pass and the numbering pass see the
     same partitions.
     """
     spark = df.sparkSession
@@ -50,7 +50,7 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "ro
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordered = keyed.orderBy(*cols, F.col(tie)).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint()
+    ordered = materialize(ordered, "row-index")
     part = F.shiftright(F.col("_pos"), 33)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     offsets = counts.select(

@@ -15,14 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One Han character, or a run of letters and digits that are not Han.
-TOKEN_PATTERN = r"\p{IsHan}|(?:(?!\p{IsHan})[\p{L}\p{Nd}])+"
 
 
 def tokens(text: Column) -> Column:
-    """The lower-cased tokens of a text, in order."""
-    raw = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    return F.transform(raw, lambda t: F.lower(t))
+    """The lower-cased tokens of a text, in order.
+
+    Every Han character is first set apart by spaces; the text is then split at runs of
+    characters that are neither letters nor digits, and empty pieces (from leading or trailing
+    separators) are dropped.  Two plain regular-expression passes replace a match-by-match
+    extraction, which is several times slower on long texts.
+    """
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{IsHan})", " $1 ")
+    pieces = F.split(spaced, r"[^\p{L}\p{Nd}]+", -1)
+    return F.transform(F.filter(pieces, lambda t: t != ""), lambda t: F.lower(t))
 
 
 def query_tokens(text: str) -> list[str]:
@@ -92,37 +97,35 @@ def search_fuzzy(docs: DataFrame, field: str, term: str, edits: int = 2, key: st
     return _matching(docs, F.exists(tokens(F.col(field)), near), key)
 
 
+def phrase_regex(words: Sequence[str], slop: int) -> str:
+    """A Java regular expression over tokens joined by single spaces that matches the phrase
+    in order, with at most ``slop`` skipped tokens in total and the last word as a prefix.
+
+    Tokens hold only letters and digits, so a space always separates whole tokens.
+    """
+    gaps = [g for g in itertools.product(range(slop + 1), repeat=len(words) - 1) if sum(g) <= slop]
+    quoted = [rf"\Q{w}\E" for w in words]
+    options = []
+    for g in gaps:
+        body = quoted[0]
+        for j, w in enumerate(quoted[1:]):
+            body += " " + "[^ ]+ " * g[j] + w
+        options.append(f"(?:^| ){body}")
+    return "|".join(options)
+
+
 def search_phrase(docs: DataFrame, field: str, phrase: str, slop: int = 1, key: str = "doc_id") -> DataFrame:
     """Documents with the phrase's tokens in order, the last one as a prefix, skipping at most
     ``slop`` tokens in total between them.
 
-    The token array is zipped with copies of itself shifted by 1..(words - 1 + slop) places, so
-    each element of the zip sees the tokens that may follow it; every spacing with at most
-    ``slop`` skipped tokens is one test on that element.  The work per document is linear in
-    its length and the array is never indexed from inside a per-element function.
+    The tokens are re-joined by single spaces and searched with one regular expression that
+    lists every allowed spacing, so matching is a single linear scan inside generated code.
     """
     words = query_tokens(phrase)
     if not words:
         return docs.where(F.lit(False)).select(key)
-    toks = tokens(F.col(field))
-    span = len(words) - 1 + slop
-    shifted = [F.slice(toks, d + 1, F.greatest(F.size(toks), F.lit(1))).alias(f"s{d}") for d in range(span + 1)]
-    gaps = [g for g in itertools.product(range(slop + 1), repeat=len(words) - 1) if sum(g) <= slop]
-
-    def at(z: Column) -> Column:
-        options = F.lit(False)
-        for g in gaps:
-            offset, cond = 0, None
-            for j, w in enumerate(words):
-                if j:
-                    offset += 1 + g[j - 1]
-                tok = z[f"s{offset}"]
-                test = tok.startswith(w) if j == len(words) - 1 else (tok == w)
-                cond = test if cond is None else cond & test
-            options = options | F.coalesce(cond, F.lit(False))
-        return options
-
-    return _matching(docs, F.exists(F.arrays_zip(*shifted), at), key)
+    joined = F.array_join(tokens(F.col(field)), " ")
+    return _matching(docs, joined.rlike(phrase_regex(words, slop)), key)
 
 
 def search_range(docs: DataFrame, field: str, lo, hi, inclusive: bool = True, key: str = "doc_id") -> DataFrame:

@@ -69,3 +69,37 @@ def doc_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.delete_documents(_docs(spark, data_dir), read_table(spark, data_dir, "labels")).select("doc_id")
+
+
+# Reference SQL (DuckDB dialect) stating what the corpus statistics and keyed reads return; the
+# tests compare the Spark results with it.
+_LINE_TOKENS = """
+WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents),
+tokenised AS (
+  SELECT line, CASE WHEN line = '' THEN ['']
+                    WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+  FROM lines)
+"""
+
+WORD_COUNTS_SQL = _LINE_TOKENS + """
+SELECT word, count(*) AS cnt FROM (SELECT unnest(toks) AS word FROM tokenised) GROUP BY word"""
+
+MAX_WORDS_PER_LINE_SQL = _LINE_TOKENS + "SELECT CAST(max(len(toks)) AS INT) AS max_words FROM tokenised"
+
+TERM_STATS_SQL = _LINE_TOKENS + """
+SELECT count(*) AS lines, count(*) FILTER (WHERE contains(line, 'ment')) AS lines_with,
+       (SELECT count(*) FROM (SELECT unnest(toks) AS t FROM tokenised) WHERE contains(t, 'ment')) AS tokens_with
+FROM tokenised"""
+
+THRESHOLD_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE n_chars < 1000) AS below, count(*) FILTER (WHERE n_chars = 1000) AS equal,
+       count(*) FILTER (WHERE n_chars > 1000) AS above FROM documents"""
+
+LENGTH_RANGE_SQL = "SELECT doc_id, n_chars FROM documents WHERE n_chars BETWEEN 1000 AND 2000"
+
+LABELLED_DOCUMENTS_SQL = """
+SELECT doc_id, text FROM documents WHERE doc_id IN (SELECT doc_id FROM labels)"""
+
+UNLABELLED_DOCUMENT_IDS_SQL = """
+SELECT doc_id FROM documents WHERE doc_id NOT IN (SELECT doc_id FROM labels WHERE doc_id IS NOT NULL)"""
