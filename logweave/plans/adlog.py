@@ -242,3 +242,57 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                             identity.identity_vertices(events))
     return profiles.unified_profiles(events, app_names(spark, data_dir),
                                      published_cache(spark, data_dir), components)
+
+
+# Reference SQL (DuckDB dialect) for the funnel per province and city; the tests compare the
+# Spark result with it.  Integers follow Integer.parseInt and doubles Double.parseDouble, bad
+# text reading as 0; money is summed exactly over finite values.
+_FUNNEL_EVENTS = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log),
+kept AS (SELECT f FROM raw WHERE len(f) >= 85),
+ints AS (
+  SELECT f[25] AS provincename, f[26] AS cityname,
+         coalesce(CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END, 0) AS requestmode,
+         coalesce(CASE WHEN regexp_full_match(f[36], '[+-]?[0-9]+') THEN TRY_CAST(f[36] AS INTEGER) END, 0) AS processnode,
+         coalesce(CASE WHEN regexp_full_match(f[31], '[+-]?[0-9]+') THEN TRY_CAST(f[31] AS INTEGER) END, 0) AS iseffective,
+         coalesce(CASE WHEN regexp_full_match(f[32], '[+-]?[0-9]+') THEN TRY_CAST(f[32] AS INTEGER) END, 0) AS isbilling,
+         coalesce(CASE WHEN regexp_full_match(f[40], '[+-]?[0-9]+') THEN TRY_CAST(f[40] AS INTEGER) END, 0) AS isbid,
+         coalesce(CASE WHEN regexp_full_match(f[43], '[+-]?[0-9]+') THEN TRY_CAST(f[43] AS INTEGER) END, 0) AS iswin,
+         f[42] AS winprice_text, f[76] AS adpayment_text
+  FROM kept),
+money AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(winprice_text, '[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*')
+         THEN coalesce(TRY_CAST(regexp_replace(trim(winprice_text, chr(32) || chr(9)), '[fFdD]$', '') AS DOUBLE),
+                       CASE WHEN starts_with(trim(winprice_text), '-') THEN -'inf'::DOUBLE ELSE 'inf'::DOUBLE END)
+         ELSE 0 END AS winprice,
+    CASE WHEN regexp_full_match(adpayment_text, '[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*')
+         THEN coalesce(TRY_CAST(regexp_replace(trim(adpayment_text, chr(32) || chr(9)), '[fFdD]$', '') AS DOUBLE),
+                       CASE WHEN starts_with(trim(adpayment_text), '-') THEN -'inf'::DOUBLE ELSE 'inf'::DOUBLE END)
+         ELSE 0 END AS adpayment
+  FROM ints)
+"""
+
+
+def _exact_money_sum(col: str) -> str:
+    return f"""CASE WHEN bool_or(isnan({col})) OR (bool_or({col} = 'inf'::DOUBLE) AND bool_or({col} = -'inf'::DOUBLE)) THEN 'nan'::DOUBLE
+            WHEN bool_or({col} = 'inf'::DOUBLE) THEN 'inf'::DOUBLE
+            WHEN bool_or({col} = -'inf'::DOUBLE) THEN -'inf'::DOUBLE
+            ELSE CAST(sum(CAST(CASE WHEN isfinite({col}) THEN {col} END AS DECIMAL(38, 6))) / 1000 AS DOUBLE) END"""
+
+
+FUNNEL_BY_GEO_SQL = _FUNNEL_EVENTS + f"""
+SELECT provincename, cityname,
+       count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS raw_requests,
+       count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2) AS valid_requests,
+       count(*) FILTER (WHERE requestmode = 1 AND processnode >= 3) AS ad_requests,
+       count(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1) AS bids,
+       count(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1)
+         / nullif(count(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1), 0) AS win_rate,
+       count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) AS impressions,
+       count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks,
+       count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1)
+         / nullif(count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1), 0) AS click_rate,
+       {_exact_money_sum("winprice")} AS win_price,
+       {_exact_money_sum("adpayment")} AS ad_payment
+FROM money GROUP BY provincename, cityname"""
