@@ -66,8 +66,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     """``(id, component)`` for every vertex; the label is the smallest vertex of the component.
 
     Edge direction is ignored and vertices without edges label themselves.  ``vertices``
-    (column ``vertex``) lists every vertex, isolated ones included; without it the vertices are
-    the endpoints of ``edges``.
+    (column ``vertex``) adds vertices without edges; every endpoint of ``edges`` (self-loops
+    included) is a vertex either way.
     Raises ``ComponentsDidNotConverge`` after ``max_rounds`` rounds.
     """
     current = materialize(_canonical(edges, src, dst), "cc-edges")
@@ -84,11 +84,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 
     labels = _smallest_lower_neighbour(current).select(F.col("node").alias("id"), F.col("m").alias("component"))
     ends = current.select(F.col("lo").alias("id")).unionByName(current.select(F.col("hi").alias("id")))
+    ends = (ends.unionByName(edges.select(F.col(src).alias("id")))
+            .unionByName(edges.select(F.col(dst).alias("id"))))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
-    else:
-        ends = (ends.unionByName(edges.select(F.col(src).alias("id")))
-                .unionByName(edges.select(F.col(dst).alias("id"))))
     ids = ends.where(F.col("id").isNotNull()).distinct()
     return (ids.join(labels, "id", "left")
             .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
