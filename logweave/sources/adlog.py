@@ -88,4 +88,8 @@ def parse_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     kept = lines.where(field_count(line) >= AD_LOG_FIELD_COUNT)
-    return kept.select(F.split(line, ",", -1).alias("_f")).select(*typed_fields(F.col("_f")))
+    # The split is produced by a one-row generator: the optimizer pushes later filters on the
+    # typed fields down to the generator but not through it, so it never copies the split of a
+    # long line into each predicate.
+    fields = kept.select(F.inline(F.array(F.struct(F.split(line, ",", -1).alias("_f")))))
+    return fields.select(*typed_fields(F.col("_f")))
