@@ -27,8 +27,8 @@ def _spread(bits: Column) -> Column:
     return x
 
 
-def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
-    """Geohash text of ``precision`` characters (1-12) for in-range coordinates."""
+def quantised(lon: Column, lat: Column, precision: int = 8) -> tuple[Column, Column]:
+    """Longitude and latitude cell numbers of in-range coordinates at ``precision`` characters."""
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
     total = 5 * precision
@@ -36,8 +36,17 @@ def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
     qlon = F.floor((lon + 180.0) / 360.0 * float(1 << lon_bits)).cast("long")
     qlat = F.floor((lat + 90.0) / 180.0 * float(1 << lat_bits)).cast("long")
     # A coordinate exactly on the upper bound quantises one step past the last cell.
-    qlon = F.least(qlon, F.lit((1 << lon_bits) - 1))
-    qlat = F.least(qlat, F.lit((1 << lat_bits) - 1))
+    return F.least(qlon, F.lit((1 << lon_bits) - 1)), F.least(qlat, F.lit((1 << lat_bits) - 1))
+
+
+def geohash_of_cells(qlon: Column, qlat: Column, precision: int = 8) -> Column:
+    """Geohash text from the cell numbers given by ``quantised``.
+
+    The bit spreading refers to its input many times, so pass plain columns here (see
+    ``geo.with_geo_cell``), not long expressions.
+    """
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
     if lon_bits == lat_bits:
         code = F.shiftleft(_spread(qlon), 1).bitwiseOR(_spread(qlat))
     else:
@@ -47,3 +56,9 @@ def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
         index = F.shiftright(code, total - 5 * (i + 1)).bitwiseAND(F.lit(31))
         chars.append(F.substring(F.lit(GEOHASH_ALPHABET), index + 1, 1))
     return F.concat(*chars)
+
+
+def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
+    """Geohash text of ``precision`` characters (1-12) for in-range coordinates."""
+    qlon, qlat = quantised(lon, lat, precision)
+    return geohash_of_cells(qlon, qlat, precision)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.geohash import geohash
+from logweave.functions.geohash import geohash, geohash_of_cells, quantised
 from logweave.functions.values import lenient_double
 
 # The service area: events outside it get no cell.  Bounds are inclusive.
@@ -30,8 +30,26 @@ def geo_cell(lon_text="long", lat_text="lat", precision: int = 8, bounds: dict |
     return F.when(inside, geohash(lon, lat, precision))
 
 
-def with_geo_cell(events: DataFrame, precision: int = 8, name: str = "cell") -> DataFrame:
-    return events.withColumn(name, geo_cell(precision=precision))
+def with_geo_cell(events: DataFrame, precision: int = 8, name: str = "cell", bounds: dict | None = None) -> DataFrame:
+    """Add the geohash cell of each event's ``long``/``lat`` text (NULL outside the area).
+
+    The parsed coordinates and their cell numbers are produced by one-row generators, so the
+    geohash's many references to them read plain columns and filters on the cell are not
+    rewritten into copies of the whole parse.
+    """
+    lon, lat = lenient_double(F.col("long")), lenient_double(F.col("lat"))
+    b = SERVICE_AREA if bounds is None else bounds
+    staged = events.select("*", F.inline(F.array(F.struct(lon.alias("_lon"), lat.alias("_lat")))))
+    lon, lat = F.col("_lon"), F.col("_lat")
+    inside = F.lit(True)
+    if b:
+        inside = (~F.isnan(lon) & ~F.isnan(lat) & (lon >= b["lon_min"]) & (lon <= b["lon_max"])
+                  & (lat >= b["lat_min"]) & (lat <= b["lat_max"]))
+    qlon, qlat = quantised(lon, lat, precision)
+    staged = staged.select("*", F.inline(F.array(F.struct(
+        inside.alias("_in"), qlon.alias("_qlon"), qlat.alias("_qlat")))))
+    cell = F.when(F.col("_in"), geohash_of_cells(F.col("_qlon"), F.col("_qlat"), precision))
+    return staged.withColumn(name, cell).drop("_lon", "_lat", "_in", "_qlon", "_qlat")
 
 
 def _reply(reply: str | Column) -> Column:

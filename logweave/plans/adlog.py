@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.values import exact_sum
 from logweave.operators import dictionary, funnel, geo, graph, identity, profiles
 from logweave.operators import tags as T
-from logweave.session import scratch_path
+from logweave.session import materialize, scratch_path
 from logweave.sources import sinks
 from logweave.sources.adlog import AD_LOG_FIELD_COUNT, field_count, parse_ad_log, typed_fields
 from logweave.sources.tables import read_table
@@ -235,13 +235,26 @@ def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101
     return result
 
 
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed bidding events written once as Parquet below the checkpoint folder.
+
+    Jobs that read the events several times (identity graph, cache refresh, tagging) read this
+    columnar copy, pruned to the columns each step needs, instead of splitting every raw line
+    again for each step.
+    """
+    return materialize(ad_events(spark, data_dir), "ad-events")
+
+
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles merged across each identity component, with member ids as weight-0 tags."""
-    events = ad_events(spark, data_dir)
+    events = stored_events(spark, data_dir)
     components = graph.connected_components(identity.identity_edges(events),
                                             identity.identity_vertices(events))
-    return profiles.unified_profiles(events, app_names(spark, data_dir),
-                                     published_cache(spark, data_dir), components)
+    cells = geo.with_geo_cell(events).select("cell")
+    cache = materialize(geo.refresh_area_cache(cells, read_table(spark, data_dir, "area_cache"),
+                                               geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
+                        "area-cache")
+    return profiles.unified_profiles(events, app_names(spark, data_dir), cache, components)
 
 
 # Reference SQL (DuckDB dialect) for the funnel per province and city; the tests compare the
