@@ -228,8 +228,12 @@ def user_profiles_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101") -> DataFrame:
     """Daily tag profiles per user, also written as one cell per user for ``day``."""
-    result = profiles.user_profiles(ad_events(spark, data_dir), app_names(spark, data_dir),
-                                    published_cache(spark, data_dir))
+    events = stored_events(spark, data_dir)
+    cells_used = geo.with_geo_cell(events).select("cell")
+    cache = materialize(geo.refresh_area_cache(cells_used, read_table(spark, data_dir, "area_cache"),
+                                               geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
+                        "area-cache")
+    result = materialize(profiles.user_profiles(events, app_names(spark, data_dir), cache), "profiles")
     cells = profiles.profile_cells(result, day)
     sinks.write_parquet(profiles.merge_cells(None, cells), scratch_path(spark, "profile_cells"))
     return result
