@@ -20,6 +20,16 @@ def split_fields(line: Column, sep: str) -> Column:
     return F.split(line, re.escape(sep), -1)
 
 
+def with_fields(lines: DataFrame, sep: str, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``_f``, the line split once at ``sep``.
+
+    The split comes from a one-row generator, so filters on the fields (such as a minimum field
+    count) are applied to the array instead of being rewritten into fresh splits of the line.
+    """
+    split = split_fields(F.col(line_col), sep)
+    return lines.select(*keep, F.inline(F.array(F.struct(split.alias("_f")))))
+
+
 def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[int, str, str]],
                     min_fields: int = 0, line_col: str = "line") -> DataFrame:
     """Named, typed columns from positional fields of delimited lines.
@@ -28,8 +38,7 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[int, str,
     (all digits, else NULL) or any Spark type for a lenient ``try_cast``.  Lines with fewer than
     ``min_fields`` fields are dropped.
     """
-    f = split_fields(F.col(line_col), sep)
-    staged = lines.select(f.alias("_f"))
+    staged = with_fields(lines, sep, line_col)
     if min_fields:
         staged = staged.where(F.size("_f") >= min_fields)
     cols = []
@@ -92,8 +101,7 @@ def parse_cdn_log(lines: DataFrame, min_fields: int = 10) -> DataFrame:
     year); ``bytes`` is field 9 when all digits, else NULL.
     """
     line = F.col("line")
-    f = F.split(line, " ", -1)
-    staged = lines.select(line, f.alias("_f")).where(F.size("_f") >= min_fields)
+    staged = with_fields(lines, " ", keep=("line",)).where(F.size("_f") >= min_fields)
     stamp = F.get(F.col("_f"), 3)
     hour = F.when(F.instr(stamp, ":") > 0, F.substring(stamp, F.instr(stamp, ":") + 1, 2))
     return staged.select(
