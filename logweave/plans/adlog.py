@@ -313,3 +313,35 @@ SELECT provincename, cityname,
        {_exact_money_sum("winprice")} AS win_price,
        {_exact_money_sum("adpayment")} AS ad_payment
 FROM money GROUP BY provincename, cityname"""
+
+
+# Expected tags as SQL (DuckDB dialect).  Blank is empty or only characters that
+# Character.isWhitespace accepts.
+_TAG_EVENTS = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log),
+ev AS (
+  SELECT f[1] AS sessionid, f[25] AS provincename, f[26] AS cityname, f[34] AS adspacetypename,
+         coalesce(CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END, 0) AS provider,
+         coalesce(CASE WHEN regexp_full_match(f[33], '[+-]?[0-9]+') THEN TRY_CAST(f[33] AS INTEGER) END, 0) AS adspacetype
+  FROM raw WHERE len(f) >= 85)
+"""
+
+_NOT_BLANK = (r"NOT regexp_full_match({0}, '[\t\n\x0B\f\r\x1C-\x1F \x{{1680}}\x{{2000}}-\x{{2006}}"
+              r"\x{{2008}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{205F}}\x{{3000}}]*')")
+
+LOCATION_TAGS_SQL = _TAG_EVENTS + f"""
+SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ev
+WHERE provincename IS NOT NULL AND {_NOT_BLANK.format("provincename")}
+UNION ALL
+SELECT sessionid, 'ZC' || cityname AS tag, 1 AS weight FROM ev
+WHERE cityname IS NOT NULL AND {_NOT_BLANK.format("cityname")}"""
+
+CHANNEL_TAGS_SQL = _TAG_EVENTS + """
+SELECT sessionid, 'CN' || CAST(provider AS VARCHAR) AS tag, 1 AS weight FROM ev WHERE provider >= 100000"""
+
+AD_SPACE_TAGS_SQL = _TAG_EVENTS + f"""
+SELECT sessionid, CASE WHEN adspacetype <= 9 THEN 'LC0' ELSE 'LC' END || CAST(adspacetype AS VARCHAR) AS tag,
+       1 AS weight FROM ev WHERE adspacetype >= 1
+UNION ALL
+SELECT sessionid, 'LN' || adspacetypename AS tag, 1 AS weight FROM ev
+WHERE adspacetypename IS NOT NULL AND {_NOT_BLANK.format("adspacetypename")}"""

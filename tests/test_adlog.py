@@ -1,3 +1,5 @@
+import pytest
+
 from logweave.plans import adlog
 from oracle import assert_same_rows
 
@@ -15,3 +17,15 @@ def test_funnel_reports_add_up_to_the_same_totals(spark, data_dir):
         df = report(spark, data_dir)
         totals.append(df.groupBy().sum(*cols).first())
     assert all(tuple(t) == tuple(totals[0]) for t in totals)
+
+
+TAG_CASES = [
+    (adlog.tag_location, adlog.LOCATION_TAGS_SQL),
+    (adlog.tag_channel, adlog.CHANNEL_TAGS_SQL),
+    (adlog.tag_ad_space, adlog.AD_SPACE_TAGS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", TAG_CASES, ids=[c[0].__name__ for c in TAG_CASES])
+def test_tags_match_sql(spark, data_dir, query, sql):
+    assert_same_rows(query(spark, data_dir), data_dir, sql)
