@@ -345,3 +345,29 @@ SELECT sessionid, CASE WHEN adspacetype <= 9 THEN 'LC0' ELSE 'LC' END || CAST(ad
 UNION ALL
 SELECT sessionid, 'LN' || adspacetypename AS tag, 1 AS weight FROM ev
 WHERE adspacetypename IS NOT NULL AND {_NOT_BLANK.format("adspacetypename")}"""
+
+_DEVICE_EVENTS = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log),
+ev AS (
+  SELECT f[1] AS sessionid, f[30] AS network, f[28] AS carrier, f[81] AS keywords, f[14] AS appid, f[15] AS appname,
+         coalesce(CASE WHEN regexp_full_match(f[18], '[+-]?[0-9]+') THEN TRY_CAST(f[18] AS INTEGER) END, 0) AS client
+  FROM raw WHERE len(f) >= 85)
+"""
+
+DEVICE_TAGS_SQL = _DEVICE_EVENTS + """
+SELECT sessionid, CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D00010003'
+                  ELSE 'D00010004' END AS tag, 1 AS weight FROM ev
+UNION ALL
+SELECT sessionid, CASE WHEN network = 'Wifi' THEN 'D00020001' WHEN network = '4G' THEN 'D00020002'
+                       WHEN network = '3G' THEN 'D00020003' WHEN network = '2G' THEN 'D00020004'
+                       ELSE 'D00020005' END, 1 FROM ev
+UNION ALL
+SELECT sessionid, CASE WHEN carrier = '移动' THEN 'D00030001' WHEN carrier = '联通' THEN 'D00030002'
+                       WHEN carrier = '电信' THEN 'D00030003' ELSE 'D00030004' END, 1 FROM ev"""
+
+KEYWORD_TAGS_SQL = _DEVICE_EVENTS + """
+SELECT sessionid, 'K' || word AS tag, 1 AS weight
+FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS word FROM ev WHERE keywords IS NOT NULL)
+WHERE length(word) BETWEEN 3 AND 8 AND word NOT IN ('高清在线', '免费观看', '最新版')"""
+
+UNKNOWN_APPS_SQL = _DEVICE_EVENTS + "SELECT appid, appname FROM ev WHERE appname = '未知'"

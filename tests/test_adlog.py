@@ -23,6 +23,9 @@ TAG_CASES = [
     (adlog.tag_location, adlog.LOCATION_TAGS_SQL),
     (adlog.tag_channel, adlog.CHANNEL_TAGS_SQL),
     (adlog.tag_ad_space, adlog.AD_SPACE_TAGS_SQL),
+    (adlog.tag_device, adlog.DEVICE_TAGS_SQL),
+    (adlog.tag_keywords, adlog.KEYWORD_TAGS_SQL),
+    (adlog.filter_unknown_apps, adlog.UNKNOWN_APPS_SQL),
 ]
 
 
