@@ -371,3 +371,25 @@ FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS word FROM ev WHER
 WHERE length(word) BETWEEN 3 AND 8 AND word NOT IN ('高清在线', '免费观看', '最新版')"""
 
 UNKNOWN_APPS_SQL = _DEVICE_EVENTS + "SELECT appid, appname FROM ev WHERE appname = '未知'"
+
+# (prefix, 1-based field) of the device ids in priority order, for the SQL below.
+_ID_FIELDS = [("IM", 47), ("MC", 48), ("OD", 50), ("AD", 51), ("ID", 49), ("IMM", 62), ("MCM", 63),
+              ("ODM", 65), ("ADM", 66), ("IDM", 64), ("IMS", 67), ("MCS", 68), ("ODS", 70), ("ADS", 71),
+              ("IDS", 69)]
+
+PRIMARY_IDS_SQL = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log WHERE len(string_split(line, ',')) >= 85),
+ids AS (SELECT f[1] AS sessionid, coalesce(""" + ", ".join(
+    f"CASE WHEN f[{i}] IS NOT NULL AND {_NOT_BLANK.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
+    for p, i in _ID_FIELDS) + r""") AS user_id FROM raw)
+SELECT sessionid, user_id FROM ids WHERE user_id IS NOT NULL"""
+
+APP_DICTIONARY_SQL = """
+WITH raw AS (SELECT string_split(line, chr(9)) AS f FROM app_dict),
+entries AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS seq,
+         f[5] AS app_id, f[2] AS app_name
+  FROM raw WHERE len(f) >= 5)
+SELECT app_id, app_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY seq DESC NULLS LAST, app_name DESC) AS rn
+  FROM entries) WHERE rn = 1"""

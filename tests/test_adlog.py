@@ -26,6 +26,8 @@ TAG_CASES = [
     (adlog.tag_device, adlog.DEVICE_TAGS_SQL),
     (adlog.tag_keywords, adlog.KEYWORD_TAGS_SQL),
     (adlog.filter_unknown_apps, adlog.UNKNOWN_APPS_SQL),
+    (adlog.user_primary_id, adlog.PRIMARY_IDS_SQL),
+    (adlog.app_dictionary, adlog.APP_DICTIONARY_SQL),
 ]
 
 
