@@ -291,11 +291,11 @@ money AS (
 """
 
 
-def _exact_money_sum(col: str) -> str:
+def _exact_money_sum(col: str, divisor: int = 1000) -> str:
     return f"""CASE WHEN bool_or(isnan({col})) OR (bool_or({col} = 'inf'::DOUBLE) AND bool_or({col} = -'inf'::DOUBLE)) THEN 'nan'::DOUBLE
             WHEN bool_or({col} = 'inf'::DOUBLE) THEN 'inf'::DOUBLE
             WHEN bool_or({col} = -'inf'::DOUBLE) THEN -'inf'::DOUBLE
-            ELSE CAST(sum(CAST(CASE WHEN isfinite({col}) THEN {col} END AS DECIMAL(38, 6))) / 1000 AS DOUBLE) END"""
+            ELSE CAST(sum(CAST(CASE WHEN isfinite({col}) THEN {col} END AS DECIMAL(38, 6))) / {divisor} AS DOUBLE) END"""
 
 
 FUNNEL_BY_GEO_SQL = _FUNNEL_EVENTS + f"""
@@ -393,3 +393,12 @@ entries AS (
 SELECT app_id, app_name FROM (
   SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY seq DESC NULLS LAST, app_name DESC) AS rn
   FROM entries) WHERE rn = 1"""
+
+INGEST_TOTALS_SQL = _FUNNEL_EVENTS + f"""
+SELECT (SELECT count(*) FROM ad_log) AS lines_read, count(*) AS lines_kept,
+       (SELECT count(*) FROM ad_log) - count(*) AS lines_dropped,
+       {_exact_money_sum("winprice", 1)} AS win_price_sum, {_exact_money_sum("adpayment", 1)} AS ad_payment_sum
+FROM money"""
+
+GEO_EVENT_COUNTS_SQL = _FUNNEL_EVENTS + """
+SELECT count(*) AS ct, provincename, cityname FROM money GROUP BY provincename, cityname"""

@@ -28,6 +28,8 @@ TAG_CASES = [
     (adlog.filter_unknown_apps, adlog.UNKNOWN_APPS_SQL),
     (adlog.user_primary_id, adlog.PRIMARY_IDS_SQL),
     (adlog.app_dictionary, adlog.APP_DICTIONARY_SQL),
+    (adlog.ingest_observed_totals, adlog.INGEST_TOTALS_SQL),
+    (adlog.geo_event_counts, adlog.GEO_EVENT_COUNTS_SQL),
 ]
 
 
