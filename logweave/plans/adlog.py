@@ -268,7 +268,9 @@ _FUNNEL_EVENTS = r"""
 WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log),
 kept AS (SELECT f FROM raw WHERE len(f) >= 85),
 ints AS (
-  SELECT f[25] AS provincename, f[26] AS cityname,
+  SELECT f[25] AS provincename, f[26] AS cityname, f[30] AS networkmannername, f[28] AS ispname,
+         coalesce(CASE WHEN regexp_full_match(f[35], '[+-]?[0-9]+') THEN TRY_CAST(f[35] AS INTEGER) END, 0) AS devicetype,
+         coalesce(CASE WHEN regexp_full_match(f[18], '[+-]?[0-9]+') THEN TRY_CAST(f[18] AS INTEGER) END, 0) AS client,
          coalesce(CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END, 0) AS requestmode,
          coalesce(CASE WHEN regexp_full_match(f[36], '[+-]?[0-9]+') THEN TRY_CAST(f[36] AS INTEGER) END, 0) AS processnode,
          coalesce(CASE WHEN regexp_full_match(f[31], '[+-]?[0-9]+') THEN TRY_CAST(f[31] AS INTEGER) END, 0) AS iseffective,
@@ -298,8 +300,11 @@ def _exact_money_sum(col: str, divisor: int = 1000) -> str:
             ELSE CAST(sum(CAST(CASE WHEN isfinite({col}) THEN {col} END AS DECIMAL(38, 6))) / {divisor} AS DOUBLE) END"""
 
 
-FUNNEL_BY_GEO_SQL = _FUNNEL_EVENTS + f"""
-SELECT provincename, cityname,
+def _funnel_sql(dims: str, divisor: int) -> str:
+    """Funnel measures grouped by the comma-separated expressions ``dims`` (each ``expr AS name``)."""
+    keys = ", ".join(d.rsplit(" AS ", 1)[0] for d in dims.split(";"))
+    return _FUNNEL_EVENTS + f"""
+SELECT {", ".join(dims.split(";"))},
        count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS raw_requests,
        count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2) AS valid_requests,
        count(*) FILTER (WHERE requestmode = 1 AND processnode >= 3) AS ad_requests,
@@ -310,9 +315,17 @@ SELECT provincename, cityname,
        count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks,
        count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1)
          / nullif(count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1), 0) AS click_rate,
-       {_exact_money_sum("winprice")} AS win_price,
-       {_exact_money_sum("adpayment")} AS ad_payment
-FROM money GROUP BY provincename, cityname"""
+       {_exact_money_sum("winprice", divisor)} AS win_price,
+       {_exact_money_sum("adpayment", divisor)} AS ad_payment
+FROM money GROUP BY {keys}"""
+
+
+FUNNEL_BY_GEO_SQL = _funnel_sql("provincename AS provincename;cityname AS cityname", 1000)
+FUNNEL_BY_DEVICE_TYPE_SQL = _funnel_sql(
+    "CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END AS device_type", 1)
+FUNNEL_BY_OS_SQL = _funnel_sql("CASE client WHEN 1 THEN 'android' WHEN 2 THEN 'ios' ELSE '其他' END AS os", 1)
+FUNNEL_BY_NETWORK_SQL = _funnel_sql("networkmannername AS networkmannername", 1)
+FUNNEL_BY_CARRIER_SQL = _funnel_sql("ispname AS ispname", 1)
 
 
 # Expected tags as SQL (DuckDB dialect).  Blank is empty or only characters that

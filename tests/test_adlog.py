@@ -19,7 +19,7 @@ def test_funnel_reports_add_up_to_the_same_totals(spark, data_dir):
     assert all(tuple(t) == tuple(totals[0]) for t in totals)
 
 
-TAG_CASES = [
+AD_LOG_CASES = [
     (adlog.tag_location, adlog.LOCATION_TAGS_SQL),
     (adlog.tag_channel, adlog.CHANNEL_TAGS_SQL),
     (adlog.tag_ad_space, adlog.AD_SPACE_TAGS_SQL),
@@ -30,9 +30,13 @@ TAG_CASES = [
     (adlog.app_dictionary, adlog.APP_DICTIONARY_SQL),
     (adlog.ingest_observed_totals, adlog.INGEST_TOTALS_SQL),
     (adlog.geo_event_counts, adlog.GEO_EVENT_COUNTS_SQL),
+    (adlog.funnel_by_device_type, adlog.FUNNEL_BY_DEVICE_TYPE_SQL),
+    (adlog.funnel_by_os, adlog.FUNNEL_BY_OS_SQL),
+    (adlog.funnel_by_network, adlog.FUNNEL_BY_NETWORK_SQL),
+    (adlog.funnel_by_carrier, adlog.FUNNEL_BY_CARRIER_SQL),
 ]
 
 
-@pytest.mark.parametrize("query,sql", TAG_CASES, ids=[c[0].__name__ for c in TAG_CASES])
-def test_tags_match_sql(spark, data_dir, query, sql):
+@pytest.mark.parametrize("query,sql", AD_LOG_CASES, ids=[c[0].__name__ for c in AD_LOG_CASES])
+def test_ad_log_queries_match_sql(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), data_dir, sql)
