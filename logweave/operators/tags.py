@@ -149,12 +149,15 @@ def app_placeholder_tagger(apps: DataFrame, placeholder: str = "其他", prefix:
     """``prefix`` + app name; the placeholder name is replaced by the dictionary name.
 
     The default prefix is the ad-space name prefix, so equal names merge into one tag.  A missing
-    dictionary entry or a blank name gives no tag.
+    dictionary entry for a placeholder, or a blank logged name, gives no tag; a dictionary name is
+    used as published.
     """
     def tagger(events: DataFrame) -> tuple[DataFrame, Column]:
         joined = with_dictionary_name(events, apps)
-        name = F.when(F.col("appname") == placeholder, F.col("_dict_name")).otherwise(F.col("appname"))
-        return joined, optional_tags((not_blank(name), F.concat(F.lit(prefix), name)))
+        is_placeholder = F.col("appname") == placeholder
+        name = F.when(is_placeholder, F.col("_dict_name")).otherwise(F.col("appname"))
+        keep = F.when(is_placeholder, F.col("_dict_name").isNotNull()).otherwise(not_blank("appname"))
+        return joined, optional_tags((F.coalesce(keep, F.lit(False)), F.concat(F.lit(prefix), name)))
     return tagger
 
 

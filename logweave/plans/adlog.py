@@ -415,3 +415,44 @@ FROM money"""
 
 GEO_EVENT_COUNTS_SQL = _FUNNEL_EVENTS + """
 SELECT count(*) AS ct, provincename, cityname FROM money GROUP BY provincename, cityname"""
+
+_ID_LISTS = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log WHERE len(string_split(line, ',')) >= 85),
+listed AS (SELECT f[1] AS sessionid, list_filter([""" + ", ".join(
+    f"CASE WHEN f[{i}] IS NOT NULL AND {_NOT_BLANK.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
+    for p, i in _ID_FIELDS) + r"""], lambda x: x IS NOT NULL) AS ids FROM raw)
+"""
+
+ALL_IDS_SQL = _ID_LISTS + "SELECT sessionid, ids FROM listed WHERE len(ids) > 0"
+
+IDENTITY_EDGES_SQL = _ID_LISTS + """
+SELECT DISTINCT src, dst FROM (SELECT ids[1] AS src, unnest(ids) AS dst FROM listed WHERE len(ids) > 0)"""
+
+LABELLED_DEVICE_TAGS_SQL = _DEVICE_EVENTS + """
+SELECT sessionid, CASE client WHEN 1 THEN '1 Android D00010001' WHEN 2 THEN '2 IOS D00010002'
+                  WHEN 3 THEN '3 WinPhone D00010003' ELSE '_ 其 他 D00010004' END AS tag, 1 AS weight FROM ev
+UNION ALL
+SELECT sessionid, CASE WHEN network = 'Wifi' THEN 'WIFI D00020001' WHEN network = '4G' THEN '4G D00020002'
+                       WHEN network = '3G' THEN '3G D00020003' WHEN network = '2G' THEN '2G D00020004'
+                       ELSE '_ D00020005' END, 1 FROM ev
+UNION ALL
+SELECT sessionid, CASE WHEN carrier = '移动' THEN '移动 D00030001' WHEN carrier = '联通' THEN '联通 D00030002'
+                       WHEN carrier = '电信' THEN '电信 D00030003' ELSE '_ D00030004' END, 1 FROM ev"""
+
+_APP_EVENTS = _DEVICE_EVENTS + """,
+dict AS (""" + APP_DICTIONARY_SQL.replace("WITH raw AS", "WITH dict_raw AS").replace(
+    "FROM raw WHERE", "FROM dict_raw WHERE") + """)
+"""
+
+APP_TAGS_SQL = _APP_EVENTS + f"""
+SELECT e.sessionid, 'APP' || CASE WHEN e.appname IS NOT NULL AND {_NOT_BLANK.format("e.appname")} THEN e.appname
+                                  WHEN d.app_name IS NOT NULL THEN d.app_name ELSE e.appid END AS tag, 1 AS weight
+FROM ev e LEFT JOIN dict d ON d.app_id = e.appid
+WHERE (e.appname IS NOT NULL AND {_NOT_BLANK.format("e.appname")})
+   OR (e.appid IS NOT NULL AND {_NOT_BLANK.format("e.appid")})"""
+
+APP_PLACEHOLDER_TAGS_SQL = _APP_EVENTS + f"""
+SELECT e.sessionid, 'LN' || CASE WHEN e.appname = '其他' THEN d.app_name ELSE e.appname END AS tag, 1 AS weight
+FROM ev e LEFT JOIN dict d ON d.app_id = e.appid
+WHERE (e.appname = '其他' AND d.app_name IS NOT NULL)
+   OR (e.appname <> '其他' AND {_NOT_BLANK.format("e.appname")})"""

@@ -34,6 +34,11 @@ AD_LOG_CASES = [
     (adlog.funnel_by_os, adlog.FUNNEL_BY_OS_SQL),
     (adlog.funnel_by_network, adlog.FUNNEL_BY_NETWORK_SQL),
     (adlog.funnel_by_carrier, adlog.FUNNEL_BY_CARRIER_SQL),
+    (adlog.user_all_ids, adlog.ALL_IDS_SQL),
+    (adlog.identity_edges, adlog.IDENTITY_EDGES_SQL),
+    (adlog.tag_device_labelled, adlog.LABELLED_DEVICE_TAGS_SQL),
+    (adlog.tag_app, adlog.APP_TAGS_SQL),
+    (adlog.tag_app_placeholder, adlog.APP_PLACEHOLDER_TAGS_SQL),
 ]
 
 
