@@ -456,3 +456,21 @@ SELECT e.sessionid, 'LN' || CASE WHEN e.appname = '其他' THEN d.app_name ELSE
 FROM ev e LEFT JOIN dict d ON d.app_id = e.appid
 WHERE (e.appname = '其他' AND d.app_name IS NOT NULL)
    OR (e.appname <> '其他' AND {_NOT_BLANK.format("e.appname")})"""
+
+_POIS = """
+WITH ok AS (SELECT reply FROM geo_replies
+            WHERE json_valid(reply) AND json_type(reply) = 'OBJECT' AND json_extract_string(reply, '$.status') = '1'),
+arrays AS (SELECT json_extract(reply, '$.regeocode.pois') AS arr FROM ok),
+pois AS (SELECT unnest(json_extract(arr, '$[*]')) AS p FROM arrays WHERE json_type(arr) = 'ARRAY')
+"""
+
+POI_TYPE_COUNTS_SQL = _POIS + """
+SELECT part AS poi_type, count(*) AS cnt
+FROM (SELECT unnest(string_split(json_extract_string(p, '$.type'), ';')) AS part FROM pois WHERE json_type(p) = 'OBJECT')
+WHERE part <> '' GROUP BY part"""
+
+POI_BUSINESS_AREA_COUNTS_SQL = _POIS + """
+SELECT json_extract_string(p, '$.businessarea') AS businessarea, count(*) AS cnt FROM pois
+WHERE json_type(p) = 'OBJECT' AND json_type(json_extract(p, '$.businessarea')) = 'VARCHAR'
+  AND json_extract_string(p, '$.businessarea') <> ''
+GROUP BY 1"""

@@ -39,6 +39,8 @@ AD_LOG_CASES = [
     (adlog.tag_device_labelled, adlog.LABELLED_DEVICE_TAGS_SQL),
     (adlog.tag_app, adlog.APP_TAGS_SQL),
     (adlog.tag_app_placeholder, adlog.APP_PLACEHOLDER_TAGS_SQL),
+    (adlog.poi_type_counts, adlog.POI_TYPE_COUNTS_SQL),
+    (adlog.poi_business_area_counts, adlog.POI_BUSINESS_AREA_COUNTS_SQL),
 ]
 
 
