@@ -474,3 +474,16 @@ SELECT json_extract_string(p, '$.businessarea') AS businessarea, count(*) AS cnt
 WHERE json_type(p) = 'OBJECT' AND json_type(json_extract(p, '$.businessarea')) = 'VARCHAR'
   AND json_extract_string(p, '$.businessarea') <> ''
 GROUP BY 1"""
+
+BUSINESS_AREAS_SQL = """
+WITH replies AS (SELECT DISTINCT cell, reply FROM geo_replies),
+parsed AS (
+  SELECT cell, CASE WHEN json_valid(reply) AND json_type(reply) = 'OBJECT'
+                         AND json_extract_string(reply, '$.status') = '1'
+                    THEN json_extract(reply, '$.regeocode.addressComponent.businessAreas') END AS arr
+  FROM replies)
+SELECT cell, CASE WHEN json_type(arr) = 'ARRAY'
+                  THEN list_filter([json_extract_string(e, '$.name') FOR e IN json_extract(arr, '$[*]')
+                                    IF json_type(e) = 'OBJECT'], lambda x: x IS NOT NULL)
+                  ELSE []::VARCHAR[] END AS areas
+FROM parsed"""

@@ -41,6 +41,7 @@ AD_LOG_CASES = [
     (adlog.tag_app_placeholder, adlog.APP_PLACEHOLDER_TAGS_SQL),
     (adlog.poi_type_counts, adlog.POI_TYPE_COUNTS_SQL),
     (adlog.poi_business_area_counts, adlog.POI_BUSINESS_AREA_COUNTS_SQL),
+    (adlog.geocode_business_areas, adlog.BUSINESS_AREAS_SQL),
 ]
 
 
