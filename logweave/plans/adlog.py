@@ -487,3 +487,34 @@ SELECT cell, CASE WHEN json_type(arr) = 'ARRAY'
                                     IF json_type(e) = 'OBJECT'], lambda x: x IS NOT NULL)
                   ELSE []::VARCHAR[] END AS areas
 FROM parsed"""
+
+_DOUBLE_TEXT = r"[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*"
+
+
+def _lenient_double_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{_DOUBLE_TEXT}') THEN coalesce("
+            f"TRY_CAST(regexp_replace(trim({text}, chr(32) || chr(9)), '[fFdD]$', '') AS DOUBLE), "
+            f"CASE WHEN starts_with(trim({text}), '-') THEN -'inf'::DOUBLE ELSE 'inf'::DOUBLE END) ELSE 0 END")
+
+
+GEO_CELLS_SQL = r"""
+WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log WHERE len(string_split(line, ',')) >= 85),
+coords AS (SELECT f[1] AS sessionid, f[23] AS long, f[24] AS lat,
+                  """ + _lenient_double_sql("f[23]") + """ AS lon_d, """ + _lenient_double_sql("f[24]") + r""" AS lat_d
+           FROM raw),
+cells AS (
+  SELECT *, CAST(floor((lon_d + 180) / 360 * 1048576) AS BIGINT) AS qlon,
+            CAST(floor((lat_d + 90) / 180 * 1048576) AS BIGINT) AS qlat
+  FROM coords WHERE NOT isnan(lon_d) AND NOT isnan(lat_d)
+    AND lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54),
+coded AS (
+  SELECT sessionid, long, lat,
+         list_sum([(((qlon >> b) & 1) << (2 * b + 1)) | (((qlat >> b) & 1) << (2 * b)) FOR b IN range(20)]) AS code
+  FROM cells)
+SELECT sessionid, long, lat,
+       array_to_string([substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST(((code >> (35 - 5 * i)) & 31) AS INT) + 1, 1)
+                        FOR i IN range(8)], '') AS cell
+FROM coded
+UNION ALL
+SELECT sessionid, long, lat, NULL AS cell FROM coords
+WHERE isnan(lon_d) OR isnan(lat_d) OR NOT (lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54)"""

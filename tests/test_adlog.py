@@ -42,6 +42,7 @@ AD_LOG_CASES = [
     (adlog.poi_type_counts, adlog.POI_TYPE_COUNTS_SQL),
     (adlog.poi_business_area_counts, adlog.POI_BUSINESS_AREA_COUNTS_SQL),
     (adlog.geocode_business_areas, adlog.BUSINESS_AREAS_SQL),
+    (adlog.geo_cell_assign, adlog.GEO_CELLS_SQL),
 ]
 
 
