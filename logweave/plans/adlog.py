@@ -518,3 +518,14 @@ FROM coded
 UNION ALL
 SELECT sessionid, long, lat, NULL AS cell FROM coords
 WHERE isnan(lon_d) OR isnan(lat_d) OR NOT (lon_d BETWEEN 73 AND 135 AND lat_d BETWEEN 3 AND 54)"""
+
+AREA_CACHE_REFRESH_SQL = """
+WITH used AS (SELECT DISTINCT cell AS geohash FROM (""" + GEO_CELLS_SQL + """) WHERE cell IS NOT NULL),
+areas AS (""" + BUSINESS_AREAS_SQL + """),
+stale AS (SELECT u.geohash FROM used u
+          WHERE NOT EXISTS (SELECT 1 FROM area_cache c WHERE c.geohash = u.geohash
+                            AND c.areas IS NOT NULL AND c.areas <> '')),
+fresh AS (SELECT s.geohash, array_to_string(a.areas, ',') AS areas FROM stale s JOIN areas a ON a.cell = s.geohash)
+SELECT geohash, areas FROM area_cache WHERE geohash NOT IN (SELECT geohash FROM fresh)
+UNION ALL
+SELECT geohash, areas FROM fresh"""

@@ -43,6 +43,7 @@ AD_LOG_CASES = [
     (adlog.poi_business_area_counts, adlog.POI_BUSINESS_AREA_COUNTS_SQL),
     (adlog.geocode_business_areas, adlog.BUSINESS_AREAS_SQL),
     (adlog.geo_cell_assign, adlog.GEO_CELLS_SQL),
+    (adlog.geo_cache_refresh, adlog.AREA_CACHE_REFRESH_SQL),
 ]
 
 
