@@ -529,3 +529,11 @@ fresh AS (SELECT s.geohash, array_to_string(a.areas, ',') AS areas FROM stale s
 SELECT geohash, areas FROM area_cache WHERE geohash NOT IN (SELECT geohash FROM fresh)
 UNION ALL
 SELECT geohash, areas FROM fresh"""
+
+BUSINESS_AREA_TAGS_SQL = """
+WITH cells AS (""" + GEO_CELLS_SQL + """),
+cache AS (""" + AREA_CACHE_REFRESH_SQL + """)
+SELECT sessionid, tag, 1 AS weight FROM (
+  SELECT e.sessionid, unnest(string_split(c.areas, ',')) AS tag
+  FROM cells e JOIN cache c ON c.geohash = e.cell WHERE c.areas IS NOT NULL)
+WHERE tag <> ''"""

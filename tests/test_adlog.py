@@ -44,6 +44,7 @@ AD_LOG_CASES = [
     (adlog.geocode_business_areas, adlog.BUSINESS_AREAS_SQL),
     (adlog.geo_cell_assign, adlog.GEO_CELLS_SQL),
     (adlog.geo_cache_refresh, adlog.AREA_CACHE_REFRESH_SQL),
+    (adlog.tag_business_area, adlog.BUSINESS_AREA_TAGS_SQL),
 ]
 
 
