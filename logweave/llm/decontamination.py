@@ -11,7 +11,6 @@ its own, and a task holds one block at a time.
 
 from __future__ import annotations
 
-import hashlib
 import pickle
 from collections.abc import Iterator
 
@@ -173,8 +172,7 @@ def _benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, phrase_word
 def contamination(text: Column | str, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
                   phrase_words: int = PHRASE_WORDS, block_bytes: int = BLOCK_BYTES) -> Column:
     """What a text column shares with a benchmark, as a struct of ``n_words``, ``n_hit`` (words inside an
-    occurrence of a benchmark phrase), ``n_items`` (items with such phrases), ``items_sha256`` (of their
-    sorted ids, joined by commas), ``spans`` (merged, as word positions ``start`` and ``end``) and
+    occurrence of a benchmark phrase), ``items`` (sorted ids of the items with such phrases), ``spans`` (merged, as word positions ``start`` and ``end``) and
     ``contaminated`` (a twentieth of the words or more is hit).
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.  A null or
@@ -183,8 +181,8 @@ def contamination(text: Column | str, benchmark: DataFrame, item_id: str = "item
     """
     blocks = _benchmark_blocks(benchmark, item_id, item_text, phrase_words, block_bytes)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    fields = [pa.field("n_words", pa.int64()), pa.field("n_hit", pa.int64()), pa.field("n_items", pa.int64()),
-              pa.field("items_sha256", pa.string()), pa.field("spans", span), pa.field("contaminated", pa.bool_())]
+    fields = [pa.field("n_words", pa.int64()), pa.field("n_hit", pa.int64()), pa.field("items", pa.list_(pa.string())),
+              pa.field("spans", span), pa.field("contaminated", pa.bool_())]
 
     def shard(words) -> Iterator[tuple]:
         hashes, n = words.hashes(), len(words.start)
@@ -205,14 +203,13 @@ def contamination(text: Column | str, benchmark: DataFrame, item_id: str = "item
             if total:
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]])))
                 spans = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
-            digest = hashlib.sha256(",".join(sorted(found[t])).encode()).hexdigest()
-            yield len(own), total, len(found[t]), digest, spans, total > 0 and 20 * total >= len(own)
+            yield len(own), total, sorted(found[t]), spans, total > 0 and 20 * total >= len(own)
 
     def search(column: pa.Array) -> pa.Array:
         rows = [row for _, _, words in word_runs(column, PUNCTUATION, run_bytes=SHARD_BYTES) for row in shard(words)]
         columns = list(zip(*rows)) or [()] * len(fields)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
 
-    schema = ("struct<n_words:long,n_hit:long,n_items:long,items_sha256:string,"
+    schema = ("struct<n_words:long,n_hit:long,items:array<string>,"
               "spans:array<struct<start:long,end:long>>,contaminated:boolean>")
     return F.arrow_udf(search, schema).asNondeterministic()(text)
