@@ -74,7 +74,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) ->
                 keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the corpus, so the join is planned as a shuffle at any size.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     found = materialize(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
     both = (pairs.join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
             .join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a"))
