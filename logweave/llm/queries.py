@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from logweave.llm.decontamination import contamination
 from logweave.llm.katz import katz_scores
+from logweave.llm.language import identify_language
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.packing import pack
+from logweave.llm.pages import extract_main_text
+from logweave.llm.repeated_text import remove_repeats
 from logweave.llm.repetition import quality_rules
+from logweave.llm.resampling import resample
+from logweave.llm.toxicity import toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +37,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    held_out = fold("doc_id", 4) == 2
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", labelled).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document consists of benchmark phrases, and which items they come from."""
     found = contamination("text", table(spark, folder, "benchmark")).alias("found")
@@ -40,6 +55,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                     F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), "found.contaminated"))
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return (table(spark, folder, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document and whether it is the one to keep."""
     return near_duplicates(table(spark, folder, "documents"))
@@ -52,6 +73,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                     "sequence_id", "offset"))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document also occurs elsewhere in strings of 400 bytes, and a digest of the rest."""
+    return (remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                    F.sha2("repeats.kept", 256).alias("kept_sha256")))
+
+
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Four fifths of the documents, drawn by how much they resemble the ones labelled as good."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return resample(docs, docs.select("doc_id", "text").join(good, "doc_id").select("text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 3) == 1
+    found = identify_language(docs, ~held_out).alias("found")
+    return (docs.select("doc_id", held_out.alias("held_out"), found)
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Length and repetition measures of each document, and whether it passes the quality rules."""
     return table(spark, folder, "documents").select("doc_id", quality_rules("text").alias("q")).select("doc_id", "q.*")
