@@ -28,6 +28,9 @@ AS_IS, DISGUISED, INSERTED, IGNORED = -0.1, -1.0, -3.0, -14.0
 #: Longest disguised word that is decoded as one; longer ones are decoded in parts of this size.
 LATTICE = 32
 
+#: Bytes of text that a task handles at once.
+RUN = 1 << 20
+
 #: Bytes in a feature string, and the number of hash buckets that features are counted in.
 GRAM, BUCKETS = 5, 1 << 20
 #: Features of the classifier, and labelled rows of each class that it is fitted on.
@@ -183,7 +186,7 @@ def letter_bigrams(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27 * 27, np.int64)
         for batch in batches:
-            for _, _, data, offsets in runs(batch.column(0)):
+            for _, _, data, offsets in runs(batch.column(0), RUN):
                 lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)[data]
                 code = np.where(_LETTER[lower], lower.astype(np.int64) - 97, 26)
                 total += np.bincount(code[:-1] * 27 + code[1:], minlength=27 * 27)
@@ -220,7 +223,7 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
         total = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             y = batch.column(1).to_numpy()
-            for at, _, data, offsets in runs(batch.column(0)):
+            for at, _, data, offsets in runs(batch.column(0), RUN):
                 code = present(data, offsets, bigrams, None)
                 total += np.bincount(y[at + code // BUCKETS] * BUCKETS + code % BUCKETS, minlength=2 * BUCKETS).reshape(2, -1).astype(np.int32)
         some = np.flatnonzero(total.any(axis=0))
@@ -239,7 +242,7 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, data, offsets in runs(batch.column(0)):
+            for at, to, data, offsets in runs(batch.column(0), RUN):
                 code = present(data, offsets, bigrams, chosen)
                 first = np.searchsorted(code // BUCKETS, np.arange(to - at + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(first), pa.array((code % BUCKETS).astype(np.int32)))
@@ -266,7 +269,7 @@ def toxicity(text: Column | str, labelled: DataFrame) -> Column:
     shared = labelled.sparkSession.sparkContext.broadcast(train_toxicity(labelled))
 
     def score(column: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(data, offsets) for _, _, data, offsets in runs(column)]
+        parts = [shared.value.scores(data, offsets) for _, _, data, offsets in runs(column, RUN)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return F.arrow_udf(score, "double").asNondeterministic()(text)
