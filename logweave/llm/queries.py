@@ -21,6 +21,7 @@ from logweave.llm.repeated_text import remove_repeats
 from logweave.llm.repetition import quality_rules
 from logweave.llm.resampling import resample
 from logweave.llm.toxicity import toxicity
+from logweave.session import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,7 +43,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 4) == 2
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    # Stored once for the passes of the training; planned as a shuffle, as the labels grow with the corpus.
+    labelled = materialize(docs.where(~held_out).select("doc_id", "text").join(labels.hint("merge"), "doc_id")
+                           .select("text", "toxic"), "labelled-texts")
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", labelled).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
@@ -84,7 +87,7 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Four fifths of the documents, drawn by how much they resemble the ones labelled as good."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return resample(docs, docs.select("doc_id", "text").join(good, "doc_id").select("text"))
+    return resample(docs, docs.select("doc_id", "text").join(good.hint("merge"), "doc_id").select("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
