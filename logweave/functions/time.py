@@ -9,13 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+#: Epoch milliseconds from 0001-01-02 to 9999-12-30, so that no time zone leaves the calendar.
+FIRST_MS, LAST_MS = -62135510400000, 253402214399999
+
+
+def valid_epoch_ms(epoch_ms: Column) -> Column:
+    """The value if it is a time of the calendar, else NULL (a time in nanoseconds, for example)."""
+    return F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms)
+
+
 def epoch_ms_wall_clock(epoch_ms: Column, tz: str = "UTC") -> Column:
-    """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", epoch_ms, _epoch())
+    """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of epoch milliseconds; NULL outside the years 1 to 9999."""
+    utc = F.timestamp_add("MILLISECOND", valid_epoch_ms(epoch_ms), _epoch())
     return utc if tz.upper() == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 

@@ -62,25 +62,11 @@ def not_blank(c) -> Column:
     return c.isNotNull() & ~c.rlike(BLANK_PATTERN)
 
 
-def exact_sum(c) -> Column:
-    """Sum of a DOUBLE column that does not depend on the order rows are added in.
+def money_sum(c) -> Column:
+    """Sum of a DOUBLE column; amounts of any size count, and NaN and infinities follow IEEE rules."""
+    return F.sum(_col(c))
 
-    Finite values are summed as decimals (exact for the six-decimal money amounts of the logs)
-    and converted to double once; NaN or infinities in the group give the IEEE result.
-    """
-    return exact_sum_divided(c, None)
 
-
-def exact_sum_divided(c, divisor) -> Column:
-    """``exact_sum(c) / divisor``; the division is done on the decimal total before the cast."""
-    c = _col(c)
-    inf = float("inf")
-    finite = F.when(~F.isnan(c) & (c != F.lit(inf)) & (c != F.lit(-inf)), c)
-    total = F.sum(finite.cast("decimal(38,6)"))
-    has_nan = F.max(F.isnan(c).cast("int")) == 1
-    has_pos = F.max((c == F.lit(inf)).cast("int")) == 1
-    has_neg = F.max((c == F.lit(-inf)).cast("int")) == 1
-    return (F.when(has_nan | (has_pos & has_neg), F.lit(float("nan")))
-            .when(has_pos, F.lit(inf))
-            .when(has_neg, F.lit(-inf))
-            .otherwise((total if divisor in (None, 1) else total / F.lit(divisor)).cast("double")))
+def money_sum_divided(c, divisor) -> Column:
+    """``money_sum(c) / divisor``."""
+    return money_sum(c) / F.lit(float(divisor or 1))

@@ -36,15 +36,19 @@ def app_dictionary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return latest_names(dictionary_entries(lines, line_col))
 
 
+def replace_names(base: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``base`` with the names of ``fresh`` for its ids (both ``app_id, app_name``); other ids stay."""
+    kept = base.select("app_id", "app_name").join(fresh.select("app_id"), "app_id", "left_anti")
+    return kept.unionByName(fresh)
+
+
 def upsert_dictionary(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Publish ``updates`` (``seq, app_id, app_name``) onto ``base`` (``app_id, app_name``).
 
     Each id that has updates takes the latest update (greatest ``seq``, then greatest name);
     every other id keeps its base name.
     """
-    fresh = latest_names(updates)
-    kept = base.select("app_id", "app_name").join(fresh.select("app_id"), "app_id", "left_anti")
-    return kept.unionByName(fresh)
+    return replace_names(base, latest_names(updates))
 
 
 def unknown_apps(events: DataFrame, placeholder: str = "未知") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import exact_sum_divided
+from logweave.functions.values import money_sum_divided
 
 FUNNEL_MEASURES = [
     "raw_requests", "valid_requests", "ad_requests", "bids", "win_rate",
@@ -47,8 +47,8 @@ def funnel_measures(money_divisor: float | int | None = None, won_only: bool = F
         impressions.alias("impressions"),
         clicks.alias("clicks"),
         F.try_divide(clicks.cast("double"), impressions).alias("click_rate"),
-        exact_sum_divided(win_price, money_divisor).alias("win_price"),
-        exact_sum_divided(payment, money_divisor).alias("ad_payment"),
+        money_sum_divided(win_price, money_divisor).alias("win_price"),
+        money_sum_divided(payment, money_divisor).alias("ad_payment"),
     ]
 
 

@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from logweave.session import materialize
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised when the star rounds exceed the allowed number of iterations."""
-
-
 def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct undirected edges as ``(lo, hi)`` with ``lo < hi``; self-loops dropped."""
     return (edges.select(F.least(src, dst).alias("lo"), F.greatest(src, dst).alias("hi"))
@@ -61,17 +57,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         src: str = "src", dst: str = "dst", vertex: str = "id",
-                         max_rounds: int = 64) -> DataFrame:
+                         src: str = "src", dst: str = "dst", vertex: str = "id") -> DataFrame:
     """``(id, component)`` for every vertex; the label is the smallest vertex of the component.
 
     Edge direction is ignored and vertices without edges label themselves.  ``vertices``
     (column ``vertex``) adds vertices without edges; every endpoint of ``edges`` (self-loops
     included) is a vertex either way.
-    Raises ``ComponentsDidNotConverge`` after ``max_rounds`` rounds.
+    The edges are computed once, and the rounds go on until no edge changes.
     """
-    current = materialize(_canonical(edges, src, dst), "cc-edges")
-    for _ in range(max_rounds):
+    edges = materialize(edges.select(src, dst).distinct(), "cc-input")
+    current = _canonical(edges, src, dst)
+    while True:
         large = materialize(_large_star(current), "cc-large")
         small = materialize(_small_star(large.select("lo", "hi")), "cc-small")
         changes = (large.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0]
@@ -79,8 +75,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         current = small.select("lo", "hi")
         if changes == 0:
             break
-    else:
-        raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
 
     labels = _smallest_lower_neighbour(current).select(F.col("node").alias("id"), F.col("m").alias("component"))
     ends = current.select(F.col("lo").alias("id")).unionByName(current.select(F.col("hi").alias("id")))

@@ -74,8 +74,3 @@ def identity_edges(events: DataFrame) -> DataFrame:
     ids = with_all_ids(events).select("ids")
     return (ids.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
             .distinct())
-
-
-def identity_vertices(events: DataFrame) -> DataFrame:
-    """Every distinct id seen on an identified event (``id``)."""
-    return with_all_ids(events).select(F.explode("ids").alias("id")).distinct()

@@ -60,8 +60,8 @@ def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
     taggers = compact_profile_taggers(apps) + [T.business_area_tagger(cache)]
     per_user = user_tag_counts(with_geo_cell(events), taggers, user="id")
     if components is None:
-        from logweave.operators.identity import identity_edges, identity_vertices
-        components = connected_components(identity_edges(events), identity_vertices(events))
+        from logweave.operators.identity import identity_edges
+        components = connected_components(identity_edges(events))
     merged = (per_user.join(components, "id")
               .select("component", "tag", "weight"))
     members = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
@@ -83,10 +83,8 @@ def profile_cells(profiles: DataFrame, day: str, user: str = "user",
             .select("row_key", F.lit(family).alias("family"), F.lit(day).alias("qualifier"), "value"))
 
 
-def merge_cells(existing: DataFrame | None, cells: DataFrame) -> DataFrame:
+def merge_cells(existing: DataFrame, cells: DataFrame) -> DataFrame:
     """New cell snapshot: ``cells`` replace the same ``(row_key, family, qualifier)``; others stay."""
-    if existing is None:
-        return cells
     kept = existing.join(cells.select("row_key", "family", "qualifier"),
                          ["row_key", "family", "qualifier"], "left_anti")
     return kept.unionByName(cells)

@@ -12,11 +12,10 @@ import itertools
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def tokens(text: Column) -> Column:
     """The lower-cased tokens of a text, in order.
 
@@ -26,16 +25,13 @@ def tokens(text: Column) -> Column:
     extraction, which is several times slower on long texts.
     """
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{IsHan})", " $1 ")
-    pieces = F.split(spaced, r"[^\p{L}\p{Nd}]+", -1)
+    pieces = F.split(spaced, r"[^\p{L}\p{Nd}\p{IsHan}]+", -1)
     return F.transform(F.filter(pieces, lambda t: t != ""), lambda t: F.lower(t))
 
 
 def query_tokens(text: str) -> list[str]:
-    """Tokens of a short query string, by the same rule (the query is a parameter, not data)."""
-    out = []
-    for m in re.finditer(r"[㐀-䶿一-鿿豈-﫿\U00020000-\U0002ffff]|[^\W_㐀-䶿一-鿿豈-﫿]+", text):
-        out.append(m.group(0).lower())
-    return out
+    """Tokens of a short query string, by the rule for documents."""
+    return SparkSession.active().range(1).select(tokens(F.lit(text))).first()[0]
 
 
 def postings(docs: DataFrame, fields: Sequence[str] = ("text",), key: str = "doc_id") -> DataFrame:
@@ -58,7 +54,7 @@ def _matching(docs: DataFrame, predicate: Column, key: str) -> DataFrame:
 def search_any(docs: DataFrame, text: str, fields: Sequence[str] = ("text",), key: str = "doc_id") -> DataFrame:
     """``(doc_id, hits)``: documents holding any token of ``text`` in any field; ``hits`` is the
     number of such documents.  The total is one aggregated row joined back by broadcast."""
-    wanted = F.array(*[F.lit(t) for t in query_tokens(text)]) if query_tokens(text) else F.array().cast("array<string>")
+    wanted = tokens(F.lit(text))
     cond = F.lit(False)
     for field in fields:
         cond = cond | F.arrays_overlap(tokens(F.col(field)), wanted)

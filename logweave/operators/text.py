@@ -17,7 +17,7 @@ def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def line_tokens(line: Column) -> Column:
     """Tokens of a line split at every single space, trailing empty tokens dropped."""
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

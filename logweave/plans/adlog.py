@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.values import exact_sum
+from logweave.functions.values import money_sum
 from logweave.operators import dictionary, funnel, geo, graph, identity, profiles
 from logweave.operators import tags as T
 from logweave.session import materialize, scratch_path
@@ -38,8 +38,8 @@ def ingest_ad_log(lines: DataFrame, path: str) -> dict:
         observation,
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if("_kept").alias("lines_kept"),
-        exact_sum(F.when(F.col("_kept"), F.col("winprice"))).alias("win_price_sum"),
-        exact_sum(F.when(F.col("_kept"), F.col("adpayment"))).alias("ad_payment_sum"),
+        money_sum(F.when(F.col("_kept"), F.col("winprice"))).alias("win_price_sum"),
+        money_sum(F.when(F.col("_kept"), F.col("adpayment"))).alias("ad_payment_sum"),
     )
     sinks.write_parquet(observed.where("_kept").drop("_kept"), path)
     totals = observation.get
@@ -96,7 +96,7 @@ def geo_counts(events: DataFrame) -> DataFrame:
 
 def geo_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per province and city, also written as JSON folders per province and city."""
-    counts = geo_counts(ad_events(spark, data_dir))
+    counts = materialize(geo_counts(ad_events(spark, data_dir)), "geo-counts")
     sinks.write_json_partitioned(counts, scratch_path(spark, "geo_event_counts"), ["provincename", "cityname"])
     return counts
 
@@ -128,12 +128,14 @@ def app_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.app_dictionary(read_table(spark, data_dir, "app_dict"))
 
 
-def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app dictionary, published as a key-value table (a new snapshot)."""
-    names = app_names(spark, data_dir)
-    path = scratch_path(spark, "app_dictionary")
-    sinks.write_parquet(names, path)
-    return spark.read.parquet(path)
+def app_dictionary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the catalogue onto the key-value table kept in ``folder`` (a new one by default).
+
+    Ids of the catalogue take its latest name; all other ids of the table stay.
+    """
+    entries = dictionary.app_dictionary(read_table(spark, data_dir, "app_dict"))
+    return sinks.publish_snapshot(spark, folder or scratch_path(spark, "app_dictionary"), entries,
+                                  dictionary.replace_names)
 
 
 def _tags(spark: SparkSession, data_dir: str, tagger: T.Tagger) -> DataFrame:
@@ -215,7 +217,7 @@ def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component label (smallest id) of every device id in the identity graph."""
     events = ad_events(spark, data_dir)
-    return graph.connected_components(identity.identity_edges(events), identity.identity_vertices(events))
+    return graph.connected_components(identity.identity_edges(events))
 
 
 def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,8 +228,11 @@ def user_profiles_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_profiles_compact(ad_events(spark, data_dir), app_names(spark, data_dir))
 
 
-def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101") -> DataFrame:
-    """Daily tag profiles per user, also written as one cell per user for ``day``."""
+def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101", folder: str | None = None) -> DataFrame:
+    """Daily tag profiles per user, also kept as one cell per user and day in the table in ``folder``.
+
+    Running a day again replaces its cells of the same users; all other cells stay.
+    """
     events = stored_events(spark, data_dir)
     cells_used = geo.with_geo_cell(events).select("cell")
     cache = materialize(geo.refresh_area_cache(cells_used, read_table(spark, data_dir, "area_cache"),
@@ -235,25 +240,29 @@ def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101
                         "area-cache")
     result = materialize(profiles.user_profiles(events, app_names(spark, data_dir), cache), "profiles")
     cells = profiles.profile_cells(result, day)
-    sinks.write_parquet(profiles.merge_cells(None, cells), scratch_path(spark, "profile_cells"))
+    sinks.publish_snapshot(spark, folder or scratch_path(spark, "profile_cells"), cells, profiles.merge_cells)
     return result
 
 
+#: What tags and geography read from an event, besides its device ids.
+PROFILE_FIELDS = ["adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid", "client",
+                  "networkmannername", "ispname", "keywords", "provincename", "cityname", "long", "lat"]
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed bidding events written once as Parquet below the checkpoint folder.
+    """The fields of bidding events that profiles need, written once as Parquet below the checkpoint folder.
 
     Jobs that read the events several times (identity graph, cache refresh, tagging) read this
     columnar copy, pruned to the columns each step needs, instead of splitting every raw line
     again for each step.
     """
-    return materialize(ad_events(spark, data_dir), "ad-events")
+    return materialize(ad_events(spark, data_dir).select(*PROFILE_FIELDS, *identity.ID_COLUMNS), "ad-events")
 
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles merged across each identity component, with member ids as weight-0 tags."""
     events = stored_events(spark, data_dir)
-    components = graph.connected_components(identity.identity_edges(events),
-                                            identity.identity_vertices(events))
+    components = materialize(graph.connected_components(identity.identity_edges(events)), "components")
     cells = geo.with_geo_cell(events).select("cell")
     cache = materialize(geo.refresh_area_cache(cells, read_table(spark, data_dir, "area_cache"),
                                                geo.business_areas(read_table(spark, data_dir, "geo_replies"))),

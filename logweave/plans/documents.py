@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import documents as D
 from logweave.operators import search as S
 from logweave.operators import text as X
-from logweave.session import scratch_path
+from logweave.session import materialize, scratch_path
 from logweave.sources import sinks
 from logweave.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, also stored as ``word,cnt`` text lines."""
-    counts = X.word_count(_docs(spark, data_dir))
+    counts = materialize(X.word_count(_docs(spark, data_dir)), "word-counts")
     sinks.write_text(counts, scratch_path(spark, "word_count"), "%s,%d", ["word", "cnt"])
     return counts
 

@@ -13,49 +13,99 @@ from pyspark.sql import functions as F
 
 from logweave.functions.values import lenient_double, lenient_int
 
-# The 85 fields of a bidding-log line, in position order (0-based).
+# The 85 fields of a bidding-log line and their types, in position order.
 AD_LOG_FIELDS = [
-    "sessionid", "advertisersid", "adorderid", "adcreativeid", "adplatformproviderid",
-    "sdkversion", "adplatformkey", "putinmodeltype", "requestmode", "adprice",
-    "adppprice", "requestdate", "ip", "appid", "appname",
-    "uuid", "device", "client", "osversion", "density",
-    "pw", "ph", "long", "lat", "provincename",
-    "cityname", "ispid", "ispname", "networkmannerid", "networkmannername",
-    "iseffective", "isbilling", "adspacetype", "adspacetypename", "devicetype",
-    "processnode", "apptype", "district", "paymode", "isbid",
-    "bidprice", "winprice", "iswin", "cur", "rate",
-    "cnywinprice", "imei", "mac", "idfa", "openudid",
-    "androidid", "rtbprovince", "rtbcity", "rtbdistrict", "rtbstreet",
-    "storeurl", "realip", "isqualityapp", "bidfloor", "aw",
-    "ah", "imeimd5", "macmd5", "idfamd5", "openudidmd5",
-    "androididmd5", "imeisha1", "macsha1", "idfasha1", "openudidsha1",
-    "androididsha1", "uuidunknow", "userid", "iptype", "initbidprice",
-    "adpayment", "agentrate", "lomarkrate", "adxrate", "title",
-    "keywords", "tagid", "callbackdate", "channelid", "mediatype",
+    ("sessionid", "string"),
+    ("advertisersid", "int"),
+    ("adorderid", "int"),
+    ("adcreativeid", "int"),
+    ("adplatformproviderid", "int"),
+    ("sdkversion", "string"),
+    ("adplatformkey", "string"),
+    ("putinmodeltype", "int"),
+    ("requestmode", "int"),
+    ("adprice", "double"),
+    ("adppprice", "double"),
+    ("requestdate", "string"),
+    ("ip", "string"),
+    ("appid", "string"),
+    ("appname", "string"),
+    ("uuid", "string"),
+    ("device", "string"),
+    ("client", "int"),
+    ("osversion", "string"),
+    ("density", "string"),
+    ("pw", "int"),
+    ("ph", "int"),
+    ("long", "string"),
+    ("lat", "string"),
+    ("provincename", "string"),
+    ("cityname", "string"),
+    ("ispid", "int"),
+    ("ispname", "string"),
+    ("networkmannerid", "int"),
+    ("networkmannername", "string"),
+    ("iseffective", "int"),
+    ("isbilling", "int"),
+    ("adspacetype", "int"),
+    ("adspacetypename", "string"),
+    ("devicetype", "int"),
+    ("processnode", "int"),
+    ("apptype", "int"),
+    ("district", "string"),
+    ("paymode", "int"),
+    ("isbid", "int"),
+    ("bidprice", "double"),
+    ("winprice", "double"),
+    ("iswin", "int"),
+    ("cur", "string"),
+    ("rate", "double"),
+    ("cnywinprice", "double"),
+    ("imei", "string"),
+    ("mac", "string"),
+    ("idfa", "string"),
+    ("openudid", "string"),
+    ("androidid", "string"),
+    ("rtbprovince", "string"),
+    ("rtbcity", "string"),
+    ("rtbdistrict", "string"),
+    ("rtbstreet", "string"),
+    ("storeurl", "string"),
+    ("realip", "string"),
+    ("isqualityapp", "int"),
+    ("bidfloor", "double"),
+    ("aw", "int"),
+    ("ah", "int"),
+    ("imeimd5", "string"),
+    ("macmd5", "string"),
+    ("idfamd5", "string"),
+    ("openudidmd5", "string"),
+    ("androididmd5", "string"),
+    ("imeisha1", "string"),
+    ("macsha1", "string"),
+    ("idfasha1", "string"),
+    ("openudidsha1", "string"),
+    ("androididsha1", "string"),
+    ("uuidunknow", "string"),
+    ("userid", "string"),
+    ("iptype", "int"),
+    ("initbidprice", "double"),
+    ("adpayment", "double"),
+    ("agentrate", "double"),
+    ("lomarkrate", "double"),
+    ("adxrate", "double"),
+    ("title", "string"),
+    ("keywords", "string"),
+    ("tagid", "string"),
+    ("callbackdate", "string"),
+    ("channelid", "string"),
+    ("mediatype", "int"),
 ]
 
-# Positions typed as 32-bit integers and as doubles; every other field stays text.
-AD_LOG_INT_POSITIONS = frozenset(
-    [1, 2, 3, 4, 7, 8, 17, 20, 21, 26, 28, 30, 31, 32, 34, 35, 36, 38, 39, 42, 57, 59, 60, 73, 84])
-AD_LOG_DOUBLE_POSITIONS = frozenset([9, 10, 40, 41, 44, 45, 58, 74, 75, 76, 77, 78])
-
 AD_LOG_FIELD_COUNT = len(AD_LOG_FIELDS)
 
 
-def ad_log_type(position: int) -> str:
-    if position in AD_LOG_INT_POSITIONS:
-        return "int"
-    if position in AD_LOG_DOUBLE_POSITIONS:
-        return "double"
-    return "string"
-
-
-def ad_log_schema_ddl() -> str:
-    return ", ".join(f"`{name}` {ad_log_type(i)}" for i, name in enumerate(AD_LOG_FIELDS))
-
-
-def _typed(field: Column, position: int) -> Column:
-    kind = ad_log_type(position)
+def _typed(field: Column, kind: str) -> Column:
     if kind == "int":
         return lenient_int(field)
     if kind == "double":
@@ -63,15 +113,9 @@ def _typed(field: Column, position: int) -> Column:
     return field
 
 
-def split_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the field array ``_f`` and its size ``_n`` to raw lines (kept or not)."""
-    fields = F.split(F.col(line_col), ",", -1)
-    return lines.select(fields.alias("_f")).select("_f", F.size("_f").alias("_n"))
-
-
 def typed_fields(fields: Column) -> list[Column]:
     """The 85 typed, named columns read from a field array."""
-    return [_typed(F.get(fields, i), i).alias(name) for i, name in enumerate(AD_LOG_FIELDS)]
+    return [_typed(F.get(fields, i), kind).alias(name) for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
 
 
 def field_count(line: Column) -> Column:

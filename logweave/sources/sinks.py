@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,8 +15,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def write_json_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
-    """JSON lines, one folder per distinct value of the ``by`` columns."""
-    df.write.mode(mode).partitionBy(*by).json(path)
+    """JSON lines, one folder (``<column>_folder=<value>``) per distinct value of the ``by`` columns.
+
+    The columns themselves stay in the files: a folder name cannot tell an empty value from NULL.
+    """
+    folders = {f"{c}_folder": F.col(c) for c in by}
+    df.withColumns(folders).write.mode(mode).partitionBy(*folders).json(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -32,10 +37,28 @@ def write_partitioned_sorted(df: DataFrame, path: str, key: str, order, mode: st
                              fmt: str = "json") -> None:
     """One folder per distinct ``key`` holding only its rows, each file sorted by ``order``.
 
-    Rows are clustered by key and sorted within each task; the writer then opens one file per
-    key and task.  Hot keys do not need a single task: ``repartition`` by key plus a sort key
-    spreads rows of one key over the partitions AQE assigns, and each file stays sorted.
+    Rows are rebalanced by key, so that a key has few files while adaptive execution still splits the rows
+    of a hot key over several tasks.
     """
     orders = order if isinstance(order, (list, tuple)) else [order]
-    (df.repartition(key).sortWithinPartitions(key, *orders)
+    (df.hint("rebalance", key).sortWithinPartitions(key, *orders)
      .write.mode(mode).partitionBy(key).format(fmt).save(path))
+
+
+def publish_snapshot(spark: SparkSession, folder: str, rows: DataFrame,
+                     merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Publish ``rows`` onto the table kept in ``folder`` and return the table's new state.
+
+    The state is ``merge(current state, rows)``, or ``rows`` for a new table.  It is written as a version
+    of its own, so readers of the version before are not disturbed and a failed write changes nothing.
+    """
+    last = -1
+    try:
+        last = spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    state = rows if last < 0 else merge(spark.read.parquet(f"{folder}/version={last}"), rows)
+    target = f"{folder}/version={last + 1}"
+    state.write.parquet(target)
+    return spark.read.parquet(target)

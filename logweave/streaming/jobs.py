@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
+from logweave.functions.time import valid_epoch_ms
 from logweave.sources.logs import parse_delimited
 from logweave.operators.text import line_tokens
 
@@ -66,7 +66,7 @@ def window_counts(rows: DataFrame, time_col: str, key: str, length: str = "10 se
 
 def with_event_time(clicks: DataFrame) -> DataFrame:
     """Clicks with a valid epoch time and their event time ``ts`` (TIMESTAMP)."""
-    return (clicks.where(F.col("epoch_ms").isNotNull())
+    return (clicks.where(valid_epoch_ms(F.col("epoch_ms")).isNotNull())
             .withColumn("ts", F.timestamp_millis(F.col("epoch_ms"))))
 
 
@@ -110,14 +110,10 @@ def start(stream: DataFrame, checkpoint: str, sink: Callable, output_mode: str =
     return writer.start()
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to consume its input, re-raising any failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_done(query: StreamingQuery, poll_s: float = 60) -> None:
+    """Wait, however long it takes, for an ``availableNow`` query to consume its input; failures are raised."""
+    while not query.awaitTermination(poll_s):
+        pass
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -137,14 +133,13 @@ def merge_counts_sink(path: str, keys: str | list[str], then: Callable[[DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
+        merged = batch
         if batch_id > 0:
-            try:
-                previous = spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
-            except AnalysisException:
-                previous = None
-        merged = batch if previous is None else (
-            previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*previous.columns)))
+            # A missing snapshot raises: going on without it would lose every count seen so far.
+            previous = spark.read.parquet(f"{path}/batch_id={batch_id - 1}").alias("old")
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            merged = (previous.join(batch.select(*keys).alias("new"), same, "left_anti")
+                      .unionByName(batch.select(*previous.columns)))
         target = f"{path}/batch_id={batch_id}"
         merged.write.mode("overwrite").parquet(target)
         if then is not None:

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.10e}")
+        return float(f"{v:.10g}")
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):
@@ -41,7 +41,7 @@ def _norm(v):
 
 def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> None:
     """The Spark frame equals the SQL result as a multiset (or a list when ``ordered``),
-    column by column in the SQL's column order; floats compare to 6 places."""
+    column by column in the SQL's column order; floats compare to ten digits."""
     cols, expected = duckdb_rows(data_dir, sql)
     got = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
