@@ -8,7 +8,9 @@ so each parse is guarded by the exact grammar first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Patterns end in \z, not $, so a trailing line break cannot slip through.
@@ -45,6 +47,19 @@ def lenient_double(c, default: float | None = 0.0) -> Column:
     return parsed if default is None else F.coalesce(parsed, F.lit(default))
 
 
+def lenient_as(c, kind: str) -> Column:
+    """Text read as ``int`` or ``double`` (bad text gives 0); any other kind leaves it as it is."""
+    if kind == "int":
+        return lenient_int(c)
+    return lenient_double(c) if kind == "double" else _col(c)
+
+
+def typed_table(rows: DataFrame, fields: Iterable[tuple[str, str]]) -> DataFrame:
+    """A table of text columns with the names in ``fields`` read as their kinds; other columns stay text."""
+    kinds = dict(fields)
+    return rows.select(*(lenient_as(rows[f"`{c}`"], kinds.get(c, "string")).alias(c) for c in rows.columns))
+
+
 def digits_to_long(c) -> Column:
     """BIGINT when the text is all ASCII digits (and fits), else NULL."""
     c = _col(c)

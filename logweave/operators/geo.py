@@ -78,8 +78,8 @@ def business_areas(replies: DataFrame, cell: str = "cell", reply: str = "reply")
     objects = _objects(doc, "$.regeocode.addressComponent.businessAreas")
     names = F.array_compact(F.transform(objects, lambda e: F.try_variant_get(e, "$.name", "string")))
     areas = F.when(doc.isNotNull() & _status_ok(doc), names).otherwise(F.array().cast("array<string>"))
-    return (replies.dropDuplicates([cell])
-            .select(F.col(cell).alias("cell"), areas.alias("areas")))
+    # The names are taken out first, so that whole replies are never shuffled.
+    return replies.select(F.col(cell).alias("cell"), areas.alias("areas")).dropDuplicates(["cell"])
 
 
 def poi_values(replies: DataFrame, reply: str = "reply") -> DataFrame:

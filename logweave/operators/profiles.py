@@ -25,31 +25,34 @@ def user_tag_counts(events: DataFrame, taggers: Sequence[T.Tagger], user: str =
     return rows.groupBy(user, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-def daily_profile_taggers(apps: DataFrame, cache: DataFrame) -> list[T.Tagger]:
+def daily_profile_taggers(apps: DataFrame, cache: DataFrame, stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> list[T.Tagger]:
     """Ad space, app placeholder, channel, labelled device, keywords, location with blanks,
     business area."""
     return [T.ad_space_tagger, T.app_placeholder_tagger(apps), T.channel_tagger,
-            T.device_labelled_tagger, T.keyword_tagger, T.location_with_blanks_tagger,
+            T.device_labelled_tagger, T.keyword_tagger_without(stopwords), T.location_with_blanks_tagger,
             T.business_area_tagger(cache)]
 
 
-def compact_profile_taggers(apps: DataFrame) -> list[T.Tagger]:
+def compact_profile_taggers(apps: DataFrame, stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> list[T.Tagger]:
     """Ad space, app, keywords, device and location without blanks."""
-    return [T.ad_space_tagger, T.app_tagger(apps), T.keyword_tagger, T.device_tagger,
+    return [T.ad_space_tagger, T.app_tagger(apps), T.keyword_tagger_without(stopwords), T.device_tagger,
             T.location_tagger]
 
 
-def user_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame) -> DataFrame:
+def user_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
+                  stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> DataFrame:
     """Daily profile tags per user (needs the refreshed area ``cache``)."""
-    return user_tag_counts(with_geo_cell(events), daily_profile_taggers(apps, cache))
+    return user_tag_counts(with_geo_cell(events), daily_profile_taggers(apps, cache, stopwords))
 
 
-def user_profiles_compact(events: DataFrame, apps: DataFrame) -> DataFrame:
-    return user_tag_counts(events, compact_profile_taggers(apps))
+def user_profiles_compact(events: DataFrame, apps: DataFrame,
+                          stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> DataFrame:
+    return user_tag_counts(events, compact_profile_taggers(apps, stopwords))
 
 
 def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
-                     components: DataFrame | None = None) -> DataFrame:
+                     components: DataFrame | None = None,
+                     stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> DataFrame:
     """``(component, tag, weight)``: profiles merged over identity components.
 
     Each event's tags (compact taggers plus business areas) are first summed per primary id,
@@ -57,7 +60,7 @@ def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
     id of a component is also listed as a tag of weight 0 (adding to a real tag of the same
     text).  ``components`` is ``(id, component)``; it is computed from the events when omitted.
     """
-    taggers = compact_profile_taggers(apps) + [T.business_area_tagger(cache)]
+    taggers = compact_profile_taggers(apps, stopwords) + [T.business_area_tagger(cache)]
     per_user = user_tag_counts(with_geo_cell(events), taggers, user="id")
     if components is None:
         from logweave.operators.identity import identity_edges

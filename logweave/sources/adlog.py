@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import lenient_double, lenient_int
+from logweave.functions.values import lenient_as
 
 # The 85 fields of a bidding-log line and their types, in position order.
 AD_LOG_FIELDS = [
@@ -105,17 +105,9 @@ AD_LOG_FIELDS = [
 AD_LOG_FIELD_COUNT = len(AD_LOG_FIELDS)
 
 
-def _typed(field: Column, kind: str) -> Column:
-    if kind == "int":
-        return lenient_int(field)
-    if kind == "double":
-        return lenient_double(field)
-    return field
-
-
 def typed_fields(fields: Column) -> list[Column]:
     """The 85 typed, named columns read from a field array."""
-    return [_typed(F.get(fields, i), kind).alias(name) for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
+    return [lenient_as(F.get(fields, i), kind).alias(name) for i, (name, kind) in enumerate(AD_LOG_FIELDS)]
 
 
 def field_count(line: Column) -> Column:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from logweave.streaming import jobs
 
 LINE_SCHEMA = "line STRING"
+#: Most files that one micro-batch takes; its tasks follow the size of the files.
+FILES_PER_BATCH = 1000
 
 
 def _lines(spark: SparkSession, source: str, fmt: str, files_per_batch: int) -> tuple[DataFrame, str]:
@@ -39,7 +41,7 @@ def _run(stream: DataFrame, workdir: str, sink, mode: str = "update") -> None:
 
 
 def running_ad_counts(spark: SparkSession, source: str, workdir: str, fmt: str = "parquet",
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``(ad_id, cnt)`` over every line consumed so far; state is kept in the checkpoint and
     never expires.  Restartable: a second call with the same ``workdir`` continues the count."""
     out = f"{workdir}/counts"
@@ -49,7 +51,7 @@ def running_ad_counts(spark: SparkSession, source: str, workdir: str, fmt: str =
 
 
 def windowed_province_counts(spark: SparkSession, source: str, workdir: str, length: str = "10 seconds",
-                             fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                             fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``(window_start, window_end, province, cnt)`` over tumbling event-time windows aligned to
     the epoch.  Without a watermark late lines still land in their own window (state grows
     with the number of windows; pass a watermark to ``jobs.window_counts`` to bound it)."""
@@ -61,7 +63,7 @@ def windowed_province_counts(spark: SparkSession, source: str, workdir: str, len
 
 
 def live_leaderboard(spark: SparkSession, source: str, workdir: str, n: int = 5, fmt: str = "parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``(ad_id, cnt, rank)``: after every micro-batch the top ``n`` ads by running count (ties
     to the smaller ad id) are stored; the latest board is returned."""
     counts_out, board_out = f"{workdir}/counts", f"{workdir}/board"
@@ -86,7 +88,7 @@ def per_batch_word_counts(spark: SparkSession, source: str, workdir: str, fmt: s
 
 
 def per_batch_transform(spark: SparkSession, source: str, workdir: str, fn: Callable[[DataFrame], DataFrame],
-                        fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                        fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Apply a batch operator ``fn`` to the parsed clicks of each micro-batch and store its result
     under the batch id; a replayed batch overwrites its own folder, so the store is idempotent.
     Returns every stored batch result with its ``batch_id``."""

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions.time import day_of
-from logweave.functions.values import money_sum, money_sum_divided
+from logweave.functions.values import money_sum, money_sum_divided, typed_table
 from logweave.operators.dictionary import replace_names
 from logweave.operators.profiles import merge_cells
 from logweave.operators.search import query_tokens
+from logweave.operators.tags import keyword_tags, stopword_list
 from logweave.operators.text import line_tokens
 from logweave.operators.weblogs import url_host
 from logweave.sources.sinks import publish_snapshot, write_json_partitioned
@@ -67,3 +68,19 @@ def test_broker_records_decode(spark):
     record = spark.createDataFrame([(bytearray(b"7"), bytearray(b"x\ty"), "t", 0, 1)],
                                    "key binary, value binary, topic string, partition int, offset long")
     assert tuple(decode_records(record).first()) == ("7", "x\ty", "t", 0, 1)
+
+
+def test_text_table_read_by_schema(spark):
+    rows = spark.createDataFrame([("7", "1.5", "7"), ("7.0", "x", None), (None, " 2 ", "")], "n string, `d.x` string, s string")
+    typed = typed_table(rows, [("n", "int"), ("d.x", "double"), ("absent", "int")])
+    assert [tuple(r) for r in typed.collect()] == [(7, 1.5, "7"), (0, 0.0, None), (0, 2.0, "")]
+
+
+def test_stop_words_from_a_table(spark):
+    stop = stopword_list(spark.createDataFrame([("abc",), ("abc",), (None,)], "word string"))
+    events = spark.createDataFrame([("abc|abcd|ABC|ab",), (None,)], "keywords string")
+    tags = [r[0] for r in events.select(keyword_tags(stop)["tag"]).collect()]
+    assert stop == ["abc"] and tags == [["Kabcd", "KABC"], None]
+    assert events.select(keyword_tags([])["tag"]).first()[0] == ["Kabc", "Kabcd", "KABC"]
+    with pytest.raises(ValueError):
+        stopword_list(spark.createDataFrame([("a",), ("b",)], "word string"), most=1)
