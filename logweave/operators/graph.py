@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import materialize
+from logweave.session import materialize, scratch_tables
 
 
 def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -63,28 +63,30 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     Edge direction is ignored and vertices without edges label themselves.  ``vertices``
     (column ``vertex``) adds vertices without edges; every endpoint of ``edges`` (self-loops
     included) is a vertex either way.
-    The edges are computed once, and the rounds go on until no edge changes.
+    The edges are computed once, and the rounds go on until no edge changes.  The result is stored;
+    the tables of the rounds are deleted.
     """
-    edges = materialize(edges.select(src, dst).distinct(), "cc-input")
-    current = _canonical(edges, src, dst)
-    while True:
-        large = materialize(_large_star(current), "cc-large")
-        small = materialize(_small_star(large.select("lo", "hi")), "cc-small")
-        changes = (large.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0]
-                   + small.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0])
-        current = small.select("lo", "hi")
-        if changes == 0:
-            break
-
-    labels = _smallest_lower_neighbour(current).select(F.col("node").alias("id"), F.col("m").alias("component"))
-    ends = current.select(F.col("lo").alias("id")).unionByName(current.select(F.col("hi").alias("id")))
-    ends = (ends.unionByName(edges.select(F.col(src).alias("id")))
-            .unionByName(edges.select(F.col(dst).alias("id"))))
-    if vertices is not None:
-        ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
-    ids = ends.where(F.col("id").isNotNull()).distinct()
-    return (ids.join(labels, "id", "left")
-            .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+    with scratch_tables(edges.sparkSession):
+        edges = materialize(edges.select(src, dst).distinct(), "cc-input")
+        current = _canonical(edges, src, dst)
+        while True:
+            large = materialize(_large_star(current), "cc-large")
+            small = materialize(_small_star(large.select("lo", "hi")), "cc-small")
+            changes = (large.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0]
+                       + small.agg(F.coalesce(F.sum("changed"), F.lit(0))).first()[0])
+            current = small.select("lo", "hi")
+            if changes == 0:
+                break
+
+        labels = _smallest_lower_neighbour(current).select(F.col("node").alias("id"), F.col("m").alias("component"))
+        ends = current.select(F.col("lo").alias("id")).unionByName(current.select(F.col("hi").alias("id")))
+        ends = (ends.unionByName(edges.select(F.col(src).alias("id")))
+                .unionByName(edges.select(F.col(dst).alias("id"))))
+        if vertices is not None:
+            ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
+        ids = ends.where(F.col("id").isNotNull()).distinct()
+        found = ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+        return materialize(found, "components", keep=True)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.functions.values import money_sum
 from logweave.operators import dictionary, funnel, geo, graph, identity, profiles
 from logweave.operators import tags as T
-from logweave.session import materialize, scratch_path
+from logweave.session import materialize, scratch_path, scratch_tables
 from logweave.sources import sinks
 from logweave.sources.adlog import AD_LOG_FIELD_COUNT, field_count, parse_ad_log, typed_fields
 from logweave.sources.tables import read_table
@@ -233,15 +233,16 @@ def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101
 
     Running a day again replaces its cells of the same users; all other cells stay.
     """
-    events = stored_events(spark, data_dir)
-    cells_used = geo.with_geo_cell(events).select("cell")
-    cache = materialize(geo.refresh_area_cache(cells_used, read_table(spark, data_dir, "area_cache"),
-                                               geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
-                        "area-cache")
-    result = materialize(profiles.user_profiles(events, app_names(spark, data_dir), cache), "profiles")
-    cells = profiles.profile_cells(result, day)
-    sinks.publish_snapshot(spark, folder or scratch_path(spark, "profile_cells"), cells, profiles.merge_cells)
-    return result
+    with scratch_tables(spark):
+        events = stored_events(spark, data_dir)
+        cells_used = geo.with_geo_cell(events).select("cell")
+        cache = materialize(geo.refresh_area_cache(cells_used, read_table(spark, data_dir, "area_cache"),
+                                                   geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
+                            "area-cache")
+        result = materialize(profiles.user_profiles(events, app_names(spark, data_dir), cache), "profiles", keep=True)
+        cells = profiles.profile_cells(result, day)
+        sinks.publish_snapshot(spark, folder or scratch_path(spark, "profile_cells"), cells, profiles.merge_cells)
+        return result
 
 
 #: What tags and geography read from an event, besides its device ids.
@@ -261,13 +262,15 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles merged across each identity component, with member ids as weight-0 tags."""
-    events = stored_events(spark, data_dir)
-    components = materialize(graph.connected_components(identity.identity_edges(events)), "components")
-    cells = geo.with_geo_cell(events).select("cell")
-    cache = materialize(geo.refresh_area_cache(cells, read_table(spark, data_dir, "area_cache"),
-                                               geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
-                        "area-cache")
-    return profiles.unified_profiles(events, app_names(spark, data_dir), cache, components)
+    with scratch_tables(spark):
+        events = stored_events(spark, data_dir)
+        components = graph.connected_components(identity.identity_edges(events))
+        cells = geo.with_geo_cell(events).select("cell")
+        cache = materialize(geo.refresh_area_cache(cells, read_table(spark, data_dir, "area_cache"),
+                                                   geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
+                            "area-cache")
+        found = profiles.unified_profiles(events, app_names(spark, data_dir), cache, components)
+        return materialize(found, "unified-profiles", keep=True)
 
 
 # Reference SQL (DuckDB dialect) for the funnel per province and city; the tests compare the

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and coalesces or splits
 # shuffle partitions from runtime statistics (including skewed join keys), and a UTC session
@@ -59,13 +62,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+#: Paths that ``materialize`` wrote in the open ``scratch_tables`` blocks, outermost first.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_tables", default=())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside this block at its end, except kept ones.
+
+    Whatever leaves the block must be stored with ``keep=True``, as other frames may still read
+    the deleted tables.
+    """
+    made: list[str] = []
+    token = _blocks.set((*_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the frame only once (a reliable
     RDD checkpoint of an unpersisted frame runs its plan a second time to write it), and the
-    files survive the loss of any executor.
+    files survive the loss of any executor.  They stay until the innermost ``scratch_tables``
+    block ends; with ``keep`` they outlive it and belong to the block around it, if there is one.
     """
     path = scratch_path(df.sparkSession, name)
+    blocks = _blocks.get()[:-1] if keep else _blocks.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,9 +1,12 @@
 """Identity graph: components against a union-find over the same edges."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from logweave.operators.graph import component_members, connected_components
 from logweave.plans import adlog
+from logweave.session import checkpoint_dir, materialize, scratch_tables
 
 
 def _union_find(pairs, nodes):
@@ -54,3 +57,16 @@ def test_primary_id_is_first_of_all_ids(spark, data_dir):
     b = sorted((r.sessionid, r.ids[0]) for r in every.collect())
     assert a == b
     assert every.where(F.size("ids") == 0).count() == 0
+
+
+def test_tables_of_the_rounds_are_deleted(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    found = connected_components(edges)
+    assert [p.name.split("-")[0] for p in set(folder.iterdir()) - before] == ["components"]
+    with scratch_tables(spark):
+        inner = materialize(found, "inner")
+        outer = materialize(inner, "outer", keep=True)
+    assert outer.count() == 3
+    assert {p.name.split("-")[0] for p in set(folder.iterdir()) - before} == {"components", "outer"}
