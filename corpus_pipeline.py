@@ -15,7 +15,7 @@ from logweave.llm.packing import pack
 from logweave.llm.queries import table, tokenizer_file
 from logweave.llm.repeated_text import remove_repeats
 from logweave.llm.repetition import quality_rules
-from logweave.session import materialize
+from logweave.session import materialize, scratch_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,5 +63,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        with scratch_tables(spark):
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logweave.llm.shingles import band_keys, one_permutation_signatures, shingle_sets
 from logweave.llm.words import mix, word_runs
 from logweave.operators.graph import connected_components
-from logweave.session import materialize
+from logweave.session import materialize, scratch_tables
 
 #: Bands and signature columns in each: a pair with similarity 0.75 shares a bucket with probability 0.9999.
 BANDS, ROWS = 48, 6
@@ -89,37 +89,39 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ASCII white space, A-Z in lower case; a text of fewer words is one shingle).  ``component_id`` is the
     smallest id that a document reaches over links, itself included, and ``kept`` marks that document.
     Null and empty texts have no shingles and no links.  Rows that share an id are one document; rows
-    without an id have no component and are kept.
+    without an id have no component and are kept.  The result is stored; tables in between are deleted.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sketch = materialize(sketches(texts, "doc_id", "text"), "sketches")
-    filled = sketch.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    first = filled.groupBy("copy_key", "n_shingles").agg(F.min("doc_id").alias("first"))
-    # Links of copies to the first of them; the join is on a hot key for large groups, which is split.
-    links = materialize(filled.select("doc_id", "copy_key", "n_shingles").join(first, ["copy_key", "n_shingles"])
-                        .where(F.col("doc_id") != F.col("first"))
-                        .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
-    members = (filled.join(first.select("copy_key", F.col("first").alias("doc_id")), ["copy_key", "doc_id"], "left_semi")
-               .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
-    groups = None
-    while True:
-        centre = (members.groupBy("band").agg(F.min(F.struct("doc_id", "n")).alias("c"), F.max("doc_id").alias("last"))
-                  .where(F.col("c.doc_id") < F.col("last")).select("band", "c"))
-        members = materialize(members.select("band", "doc_id", "n").join(centre, "band")
-                              .where(F.col("doc_id") != F.col("c.doc_id")), "buckets")
-        alike = 100 * F.least("n", "c.n") >= PERCENT * F.greatest("n", "c.n")
-        pairs = members.where(alike).select(F.col("c.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        if groups is not None:
-            of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
-            pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                     .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
-        new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
-        done = new.isEmpty()
-        if not done or groups is None:
-            links = links.unionByName(new)
-            groups = materialize(connected_components(links, src="a", dst="b"), "groups")
-        if done:
-            break
-    return (sketch.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    with scratch_tables(docs.sparkSession):
+        texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+        sketch = materialize(sketches(texts, "doc_id", "text"), "sketches")
+        filled = sketch.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        first = filled.groupBy("copy_key", "n_shingles").agg(F.min("doc_id").alias("first"))
+        # Links of copies to the first of them; the join is on a hot key for large groups, which is split.
+        links = materialize(filled.select("doc_id", "copy_key", "n_shingles").join(first, ["copy_key", "n_shingles"])
+                            .where(F.col("doc_id") != F.col("first"))
+                            .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
+        members = (filled.join(first.select("copy_key", F.col("first").alias("doc_id")), ["copy_key", "doc_id"], "left_semi")
+                   .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
+        groups = None
+        while True:
+            centre = (members.groupBy("band").agg(F.min(F.struct("doc_id", "n")).alias("c"), F.max("doc_id").alias("last"))
+                      .where(F.col("c.doc_id") < F.col("last")).select("band", "c"))
+            members = materialize(members.select("band", "doc_id", "n").join(centre, "band")
+                                  .where(F.col("doc_id") != F.col("c.doc_id")), "buckets")
+            alike = 100 * F.least("n", "c.n") >= PERCENT * F.greatest("n", "c.n")
+            pairs = members.where(alike).select(F.col("c.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+            if groups is not None:
+                of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+                pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                         .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
+            new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
+            done = new.isEmpty()
+            if not done or groups is None:
+                links = links.unionByName(new)
+                groups = connected_components(links, src="a", dst="b")
+            if done:
+                break
+        found = (sketch.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                 .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+                 .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+        return materialize(found, "near-duplicates", keep=True)
