@@ -9,7 +9,7 @@ from logweave.plans import adlog
 from logweave.session import checkpoint_dir, materialize, scratch_tables
 
 
-def _union_find(pairs, nodes):
+def union_find(pairs, nodes):
     parent = {n: n for n in nodes}
 
     def find(x):
@@ -28,11 +28,11 @@ def _union_find(pairs, nodes):
     return {n: min(members) for members in groups.values() for n in members}
 
 
-def test_components_match_union_find(spark, data_dir):
+def test_components_matchunion_find(spark, data_dir):
     edges = [(r.src, r.dst) for r in adlog.identity_edges(spark, data_dir).collect()]
     got = {r.id: r.component for r in adlog.connected_components(spark, data_dir).collect()}
     nodes = {n for e in edges for n in e if n is not None} | set(got)
-    assert got == _union_find([e for e in edges if None not in e], nodes)
+    assert got == union_find([e for e in edges if None not in e], nodes)
 
 
 def test_components_of_made_up_graph(spark):
