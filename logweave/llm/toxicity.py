@@ -68,13 +68,15 @@ def restore(observed: np.ndarray, lengths: np.ndarray, bigrams: np.ndarray) -> l
     back = np.zeros((width, n, 27), np.int8)
     repeated = np.zeros((n, width), bool)
     repeated[:, 1:] = observed[:, 1:] == observed[:, :-1]
-    every = np.arange(27)
     for t in range(width):
         live = t < lengths
         emit = CHANNEL[observed[:, t]]
-        step = best[:, :, None] + bigrams[None]
-        source = step.argmax(axis=1)
-        letter = np.take_along_axis(step, source[:, None], axis=1)[:, 0] + emit
+        letter, source = best[:, :1] + bigrams[0], np.zeros((n, 27), np.int8)
+        for a in range(1, 27):
+            step = best[:, a:a + 1] + bigrams[a]
+            np.copyto(source, a, where=step > letter)
+            np.maximum(letter, step, out=letter)
+        letter += emit
         letter[:, 26] = _NEVER
         # No letter: a mark, or one more of a repeated character.
         silent = best + np.where(repeated[:, t], AS_IS, emit[:, 26])[:, None]
@@ -116,15 +118,18 @@ def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes
     thrice[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     odd = inside(~letter, a, b) + inside(thrice, a, np.maximum(a, b))
     plain = inside(data >= 0x80, words.start, words.end) == 0
-    for i in np.flatnonzero(has & plain & (odd > 0) & (inside(letter, a, b) > 0)).tolist():
-        yield words.text[i], data[a[i]:b[i]].tobytes()
+    raw = data.tobytes()
+    odd_ones = np.flatnonzero(has & plain & (odd > 0) & (inside(letter, a, b) > 0))
+    for text, i, j in zip(words.text[odd_ones].tolist(), a[odd_ones].tolist(), b[odd_ones].tolist()):
+        yield text, raw[i:j]
     single = has & (b - a == 1) & ((letter | (CHANNEL[data, :26] > _NEVER).any(axis=1))[np.minimum(a, len(data) - 1)] if len(data) else has)
     edge = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
-    for i, j in edge.reshape(-1, 2).tolist():
+    rows = edge.reshape(-1, 2)
+    for i, j in rows[rows[:, 1] - rows[:, 0] >= 3].tolist():
         while j - i >= 3:
             stop = i + int(np.searchsorted(words.text[i:j], words.text[i], "right"))
             if stop - i >= 3:
-                yield words.text[i], data[a[i:stop]].tobytes()
+                yield int(words.text[i]), data[a[i:stop]].tobytes()
             i = stop
 
 
@@ -165,7 +170,8 @@ def present(data: np.ndarray, offsets: np.ndarray, bigrams: np.ndarray, chosen:
     if chosen is not None:
         bucket = chosen[bucket]
         text, bucket = text[bucket >= 0], bucket[bucket >= 0]
-    return np.unique(text * BUCKETS + bucket)
+    code = np.sort(text * BUCKETS + bucket)
+    return code[np.diff(code, prepend=-1) > 0]
 
 
 @dataclass
