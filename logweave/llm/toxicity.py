@@ -36,6 +36,7 @@ GRAM, BUCKETS = 5, 1 << 20
 #: Features of the classifier, and labelled rows of each class that it is fitted on.
 FEATURES, SAMPLE_ROWS = 512, 4000
 
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LETTER = np.array([97 <= b <= 122 for b in range(256)])
 _MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _NEVER = -1e9
@@ -94,7 +95,7 @@ def restore(observed: np.ndarray, lengths: np.ndarray, bigrams: np.ndarray) -> l
 
 
 def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes]]:
-    """``(text, observed)`` for words in disguised spelling; ``words`` are split at white space.
+    """``(text, observed)`` for words in disguised spelling; ``data`` is in lower case, ``words`` are split at white space.
 
     These are ASCII words with a letter that also hold a look-alike or a mark between letters, or one letter
     three times in a row, and rows of three or more single letters, which are read as one word.
@@ -135,6 +136,7 @@ def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes
 
 def _restored(data: np.ndarray, offsets: np.ndarray, bigrams: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
     """``(text, bytes, offsets)`` of the restored words, each between spaces."""
+    data = _LOWER[data]
     found = list(disguised_words(data, split(data, offsets, WHITE_SPACE, lower=False)))
     parts = [(t, w[i:i + LATTICE]) for t, w in found for i in range(0, len(w), LATTICE)]
     known = sorted({w for _, w in parts}, key=len)
@@ -151,7 +153,7 @@ def _restored(data: np.ndarray, offsets: np.ndarray, bigrams: np.ndarray) -> tup
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(text, bucket)`` of every string of ``GRAM`` bytes, with all marks turned into spaces."""
-    lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)[data]
+    lower = _LOWER[data]
     lower = np.where(_MARK[lower], np.uint8(32), lower)
     padded = np.concatenate([lower, np.zeros(8, np.uint8)])
     code = np.ndarray(len(data), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * GRAM) - 1)
@@ -193,7 +195,7 @@ def letter_bigrams(texts: DataFrame) -> np.ndarray:
         total = np.zeros(27 * 27, np.int64)
         for batch in batches:
             for _, _, data, offsets in runs(batch.column(0), RUN):
-                lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)[data]
+                lower = _LOWER[data]
                 code = np.where(_LETTER[lower], lower.astype(np.int64) - 97, 26)
                 total += np.bincount(code[:-1] * 27 + code[1:], minlength=27 * 27)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(27 * 27)), pa.array(total)], names=["pair", "n"])
