@@ -3,20 +3,24 @@
 Counting and scoring are Spark jobs over partitioned count tables:
 
 1. every task counts the words of its training texts; the sums are written as a table of word counts;
-2. word pairs are counted among the frequent words, and summed in the same way;
+2. all word pairs are counted and summed in the same way, and give every word its backoff weight;
 3. every task scores its texts with the frequent words and pairs, whose number is bounded because each
-   of them makes up a fixed part of the corpus, and asks the table of word counts for all other words by
-   a join on the word's hash.  No hot word takes part in that join.
+   of them makes up a fixed part of the corpus, and asks the tables for all other words and pairs by a
+   join.  No hot word or pair takes part in that join.
 
-Counts up to five are discounted by Good-Turing estimates.  What the discounts (and the pairs left out)
-set free goes to the next lower order, through backoff weights that make the probabilities of all known
-words, the end of the text and "any unknown word" add up to exactly one after every context.
+Counts up to five are discounted by Good-Turing estimates.  What the discounts set free goes to the next
+lower order, through backoff weights that make the probabilities of all known words, the end of the text
+and "any unknown word" add up to exactly one after every context.
+
+Each token of a text is a word once and a context once, so a text's score is the sum of its tokens'
+unigram scores and backoff weights, and of what each known pair gains over backing off.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +33,14 @@ from logweave.session import materialize
 
 #: A word is frequent if it makes up this part of all training tokens; there are at most 1 / part such words.
 FREQUENT_WORD = 1e-6
-#: Pairs are kept if both words and the pair itself make up this part of all training tokens.
-FREQUENT_PAIR = 1e-5
+#: A pair is frequent if it makes up this part of all training tokens.
+FREQUENT_PAIR = 1e-6
 #: Largest count that is discounted.
 DISCOUNTED = 5
 #: The hash that stands for the end of a text, and for the place before its first word.
 END = np.int64(0x5BD1E995)
+#: Set in the ids of rare words and of pairs with one, which are hashes; the other ids are small numbers.
+RARE = np.int64(-1 << 63)
 
 
 def good_turing(count_of_counts: dict[int, int], largest: int = DISCOUNTED) -> np.ndarray:
@@ -59,7 +65,9 @@ class KatzModel:
     """What every task needs to score texts: totals, discounts, frequent words and pairs.
 
     ``words`` (sorted hashes), ``word_counts`` and ``backoff`` (log10 weight after the word) belong
-    together, as do ``pairs`` (sorted pair hashes) and ``pair_scores`` (log10 probabilities).
+    together, as do ``pairs`` (sorted pair ids) and ``gains`` (log10 of the pair's probability over that of
+    backing off).  ``rest`` has all other words and pairs, as ``(id, n, score)``: a word's count, and by how
+    much its unigram score and backoff weight exceed an unknown word's; or a pair's gain, without a count.
     """
 
     tokens: int
@@ -70,7 +78,8 @@ class KatzModel:
     word_counts: np.ndarray
     backoff: np.ndarray
     pairs: np.ndarray
-    pair_scores: np.ndarray
+    gains: np.ndarray
+    rest: DataFrame | None = None
 
     def unigram(self, count: np.ndarray) -> np.ndarray:
         """log10 probability of words with these counts; a count of 0 is any unknown word."""
@@ -81,10 +90,6 @@ class KatzModel:
         return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
 
 
-def pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context.view(np.uint64) * np.uint64(3) + mix(word.view(np.uint64))).view(np.int64)
-
-
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(place, known)`` of keys in a sorted table."""
     if not len(table):
@@ -93,6 +98,18 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, table[place] == keys
 
 
+def word_ids(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The place of each word in the sorted hashes ``frequent``, or its hash marked as rare."""
+    place, known = find(frequent, words)
+    return np.where(known, place, words | RARE)
+
+
+def pair_ids(context: np.ndarray, word: np.ndarray, frequent: int) -> np.ndarray:
+    """One id for each pair of word ids; ``frequent`` is the number of frequent words."""
+    mixed = mix(context.view(np.uint64) * np.uint64(3) + mix(word.view(np.uint64))).view(np.int64)
+    return np.where((context >= 0) & (word >= 0), context * np.int64(frequent) + word, mixed | RARE)
+
+
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(token, context, first)``: each text's word hashes and END, with the token before each."""
     n = len(words.start)
@@ -119,16 +136,14 @@ def word_count_table(texts: DataFrame) -> DataFrame:
 
 
 def pair_count_table(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(context, word, n)`` for neighbours that are both in the sorted array ``frequent``."""
+    """``(context, word, n)`` for all neighbours, as ids by the sorted array ``frequent``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(words: Words):
-        table = shared.value
         token, context, _ = tokens_of(words)
-        (a, a_known), (b, b_known) = find(table, context), find(table, token)
-        both = a_known & b_known
-        pair, n = np.unique(a[both] * np.int64(len(table)) + b[both], return_counts=True)
-        return table[pair // max(1, len(table))], table[pair % max(1, len(table))], n
+        token, context = word_ids(shared.value, token), word_ids(shared.value, context)
+        _, at, n = np.unique(pair_ids(context, token, len(shared.value)), return_index=True, return_counts=True)
+        return context[at], token[at], n
 
     return _counts(texts, count, "context long, word long, n long")
 
@@ -138,6 +153,19 @@ def _count_of_counts(table: DataFrame) -> dict[int, int]:
     return {row[0]: row[1] for row in rows}
 
 
+def _discounted(n: Column, ratio: np.ndarray) -> Column:
+    ratios = F.array(*(F.lit(float(r)) for r in ratio))
+    return n * F.when(n <= DISCOUNTED, F.element_at(ratios, F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)).otherwise(1.0)
+
+
+def _with_word(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Join ``words`` to the word ids in a column; the frequent ones, a bounded number, are broadcast."""
+    words = words.withColumnRenamed("id", column)
+    frequent = F.col(column) >= 0
+    return (pairs.where(frequent).join(F.broadcast(words.where(frequent)), column)
+            .unionByName(pairs.where(~frequent).join(words.where(~frequent).hint("merge"), column)))
+
+
 def fit(texts: DataFrame, frequent_word: float = FREQUENT_WORD,
         frequent_pair: float = FREQUENT_PAIR) -> tuple[KatzModel, DataFrame]:
     """The model of a one-column frame of texts, and its full table of word counts."""
@@ -146,30 +174,50 @@ def fit(texts: DataFrame, frequent_word: float = FREQUENT_WORD,
     of_words = _count_of_counts(table)
     ratio = good_turing(of_words)
     freed = sum((1 - ratio[r]) * r * of_words.get(r, 0) for r in range(1, DISCOUNTED + 1))
-    top = table.where(F.col("n") >= frequent_word * tokens).toArrow()
+    frequent = F.col("n") >= frequent_word * tokens
+    top = table.where(frequent).toArrow()
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
     model = KatzModel(tokens, types, ratio, (freed + 1) / (tokens + 1), words, n, np.zeros(len(words)),
                       np.zeros(0, np.int64), np.zeros(0))
-    _add_pairs(model, texts, frequent_pair)
+    numbered = texts.sparkSession.createDataFrame(pa.table({"id": np.arange(len(words)), "n": n}), "id long, n long")
+    rare = table.where(~frequent).select(F.col("word").bitwiseOR(F.lit(int(RARE))).alias("id"), "n")
+    _add_pairs(model, texts, numbered.unionByName(rare), frequent_pair * tokens)
     return model, table
 
 
-def _add_pairs(model: KatzModel, texts: DataFrame, frequent_pair: float) -> None:
-    least = frequent_pair * model.tokens
-    table = materialize(pair_count_table(texts, model.words[model.word_counts >= least]), "pair-counts")
-    ratio = good_turing(_count_of_counts(table))
-    kept = table.where(F.col("n") >= least).toArrow()
-    context, word, n = (kept[c].to_numpy() for c in ("context", "word", "n"))
-    at, _ = find(model.words, context)
-    p = discounted(n, ratio) / (model.word_counts[at] + 1) if len(n) else np.zeros(0)
-    lower = 10 ** model.unigram(model.word_counts[find(model.words, word)[0]]) if len(n) else p
+def _add_pairs(model: KatzModel, texts: DataFrame, words: DataFrame, least: float) -> None:
+    """Fill in the backoff weights, pairs and ``rest``; ``words`` has the id and count of every word."""
+    pairs = materialize(pair_count_table(texts, model.words), "pair-counts")
+    ratio = good_turing(_count_of_counts(pairs))
+    unigram = _discounted(F.col("n"), model.ratio) / F.lit(float(model.tokens + 1))
+    seen = (_with_word(pairs.withColumnRenamed("n", "times"), "word", words.select("id", unigram.alias("lower")))
+            .groupBy(F.col("context").alias("id")).agg(F.sum(_discounted(F.col("times"), ratio)).alias("kept"), F.sum("lower").alias("lower")))
+    backoff = F.log10((1 - F.col("kept") / (F.col("n") + 1)) / (1 - F.col("lower")))
+    words = materialize(words.join(seen.hint("merge"), "id")
+                        .select("id", "n", F.log10(unigram).alias("unigram"), backoff.alias("backoff")), "backoff-weights")
+    top = words.where("id >= 0").select("id", "backoff").toArrow()
+    model.backoff[top["id"].to_numpy()] = top["backoff"].to_numpy()
+
     size = len(model.words)
-    model.backoff = np.log10((1 - np.bincount(at, p, size)) / (1 - np.bincount(at, lower, size)))
-    pairs = pair_hash(context, word)
-    order = np.argsort(pairs)
-    model.pairs, model.pair_scores = pairs[order], np.log10(p[order])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pair_ids(batch.column(0).to_numpy(), batch.column(1).to_numpy(), size)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(2)], names=["id", "score"])
+
+    def gains(some: DataFrame) -> DataFrame:
+        some = _with_word(some.withColumnRenamed("n", "times"), "word", words.select("id", "unigram"))
+        some = _with_word(some, "context", words.select("id", "n", "backoff"))
+        gain = F.log10(_discounted(F.col("times"), ratio) / (F.col("n") + 1)) - F.col("backoff") - F.col("unigram")
+        return some.select("context", "word", gain.alias("score")).mapInArrow(name, "id long, score double")
+
+    top = gains(pairs.where(F.col("n") >= least)).toArrow()
+    order = np.argsort(top["id"].to_numpy())
+    model.pairs, model.gains = top["id"].to_numpy()[order], top["score"].to_numpy()[order]
+    model.rest = (words.where("id < 0").select("id", "n", (F.col("unigram") + F.col("backoff") - math.log10(model.unknown)).alias("score"))
+                  .unionByName(gains(pairs.where(F.col("n") < least)).withColumn("n", F.lit(None).cast("long"))))
 
 
 def katz_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text",
@@ -181,55 +229,46 @@ def katz_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     ``base_score`` (add-0.1 unigrams) and ``score`` (this model), both as log10 probabilities.  Null and
     empty texts consist of the end alone; rows with repeated or null ids are scored one by one.
     """
-    model, counts = fit(docs.where(train).select(text), frequent_word, frequent_pair)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, _ = fit(docs.where(train).select(text), frequent_word, frequent_pair)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rest=None))
     id_type = docs.schema[doc_id].dataType.simpleString()
-    names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+    own = f"doc_id: {id_type}, n_tokens: long, n_known: long, base_score: double, score: double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, row = shared.value, np.int64(TaskContext.get().partitionId()) << 33
         for batch in batches:
             for begin, to, words in word_runs(batch.column(1)):
                 token, context, first = tokens_of(words)
-                text_of = np.repeat(np.arange(to - begin), np.diff(first))
-                place, frequent = find(m.words, token)
-                before, has_weight = find(m.words, context)
-                pair, seen = find(m.pairs, pair_hash(context, token))
-                count = np.where(frequent, m.word_counts[place], 0) if len(m.words) else np.zeros(len(token), np.int64)
-                weight = np.where(has_weight, m.backoff[before], 0.0) if len(m.words) else np.zeros(len(token))
-                score = weight + np.where(frequent, m.unigram(count), 0.0)
-                if len(m.pairs):
-                    score = np.where(seen, m.pair_scores[pair], score)
-                sums = [np.add.reduceat(v, first[:-1]) for v in (frequent.astype(np.int64), np.where(frequent, m.additive(count), 0.0), score)]
-                ids, n = row + np.arange(to - begin), to - begin
-                # A text's own row: its key is no word's, and spreads over all tasks of the join.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), batch.column(0).slice(begin, n), pa.array(mix(ids.astype(np.uint64)).view(np.int64)),
-                     pa.array(np.zeros(n, np.int64)), pa.array(np.diff(first)), *map(pa.array, sums)], names=names)
-                rare = ~frequent
-                code = np.stack([text_of[rare], token[rare]])
-                order = np.lexsort(code)
-                code = code[:, order]
-                new = np.flatnonzero(np.concatenate([[True], (code[:, 1:] != code[:, :-1]).any(axis=0)])[:code.shape[1]])
-                times = np.diff(np.append(new, code.shape[1]))
-                none = [pa.nulls(len(new), t) for t in (batch.schema.field(0).type,)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[code[0, new]]), none[0], pa.array(code[1, new]), pa.array(times),
-                     *(pa.nulls(len(new), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
+                word = word_ids(m.words, token)
+                pair = pair_ids(word_ids(m.words, context), word, len(m.words))
+                frequent, (place, seen) = word >= 0, find(m.pairs, pair)
+                # Words that are not frequent count as unknown until the join.
+                count = np.zeros(len(token), np.int64)
+                count[frequent] = m.word_counts[word[frequent]]
+                base, score = m.additive(count), m.unigram(count)
+                score[frequent] += m.backoff[word[frequent]]
+                score[seen] += m.gains[place[seen]]
+                sums = [np.add.reduceat(v, first[:-1]) for v in (frequent.astype(np.int64), base, score)]
+                n = to - begin
+                ids, text_of = row + np.arange(n), np.repeat(np.arange(n), np.diff(first))
+                # A text's own row: its id is no word's, and spreads over all tasks of the join.
+                texts = pa.StructArray.from_arrays([batch.column(0).slice(begin, n), pa.array(np.diff(first)), *map(pa.array, sums)],
+                                                   names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64) | RARE), texts],
+                                                 names=["row", "id", "own"])
+                asked = np.concatenate([word[~frequent], pair[~seen]])
+                of = np.concatenate([text_of[~frequent], text_of[~seen]])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[of]), pa.array(asked), pa.nulls(len(of), texts.type)],
+                                                 names=["row", "id", "own"])
                 row += n
 
-    asked = docs.select(doc_id, text).mapInArrow(
-        run, f"row long, doc_id {id_type}, word long, times long, n_tokens long, n_known long, base_score double, score double")
-    n = F.coalesce("n", F.lit(0))
-    ratio = F.element_at(F.array(*(F.lit(float(r)) for r in model.ratio)), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
-    unigram = F.when(n == 0, model.unknown).otherwise(
-        F.when(n <= DISCOUNTED, ratio).otherwise(1.0) * n / F.lit(float(model.tokens + 1)))
-    additive = (n + 0.1) / F.lit(model.tokens + 0.1 * (model.types + 1))
-    joined = asked.join(counts, "word", "left").select(
-        "row", "doc_id", "n_tokens",
-        F.coalesce("n_known", F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.coalesce("base_score", F.col("times") * F.log10(additive)).alias("base_score"),
-        F.coalesce("score", F.col("times") * F.log10(unigram)).alias("score"))
+    asked = docs.select(doc_id, text).mapInArrow(run, f"row long, id long, own struct<{own}>")
+    n = F.col("n")
+    joined = asked.join(model.rest, "id", "left").select(
+        "row", "own.doc_id", "own.n_tokens",
+        F.coalesce("own.n_known", n.isNotNull().cast("long")).alias("n_known"),
+        F.coalesce("own.base_score", F.log10((n + 0.1) / 0.1), F.lit(0.0)).alias("base_score"),
+        F.coalesce("own.score", "score", F.lit(0.0)).alias("score"))
     return (joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
                                       *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
             .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logweave.llm import repeated_text
 from logweave.llm.decontamination import contamination
-from logweave.llm.katz import END, fit, katz_scores
+from logweave.llm.katz import END, fit, good_turing, katz_scores
 from logweave.llm.language import identify_language
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.packing import closest_fill, load_tokenizer, pack
@@ -134,6 +134,38 @@ def test_katz_probabilities(spark, docs):
     assert END in p
 
 
+def test_katz_keeps_all_pairs(spark):
+    """Pairs that are seen once in a large table count, whichever words and pairs are looked up by a join."""
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], range(1, 301), k=3000)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "w1 w2 new w3", "w2 w2"])), "doc_id long, text string")
+    tokens = [[None, *t.split(), None] for t in texts]
+    one = Counter(w for t in tokens for w in t[1:])
+    two = Counter(p for t in tokens for p in zip(t, t[1:]))
+    ratio, pair_ratio = (good_turing(Counter(c.values())) for c in (one, two))
+    cut = lambda n, r: n * (r[n] if n < len(r) else 1)
+    total = sum(one.values())
+    low = {w: cut(n, ratio) / (total + 1) for w, n in one.items()}
+    kept, seen = Counter(), Counter()
+    for (a, b), n in two.items():
+        kept[a] += cut(n, pair_ratio) / (one[a] + 1)
+        seen[a] += low[b]
+
+    def p(a, b):
+        if (a, b) in two:
+            return cut(two[a, b], pair_ratio) / (one[a] + 1)
+        return low.get(b, 1 - sum(low.values())) * (1 - kept[a]) / (1 - seen[a])
+
+    assert min(two.values()) == 1
+    for a in ("w1", None):
+        assert sum(p(a, b) for b in [*one, "unknown"]) == pytest.approx(1)
+    for limits in ({}, {"frequent_word": 4e-3, "frequent_pair": 1e-4}, {"frequent_word": 1.0}):
+        found = katz_scores(docs, F.col("doc_id") < len(texts), **limits).collect()
+        for r, text in zip(sorted(found), [*texts, "w1 w2 new w3", "w2 w2"], strict=True):
+            t = [None, *text.split(), None]
+            assert r.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(t, t[1:])))
+
+
 def test_language_and_resampling(spark):
     # Invented languages that differ in their letters.
     rng = random.Random(5)
