@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose text is never shown as text, or belongs to a form's controls.
-DROPPED = ("script", "style", "noscript", "template", "title", "textarea", "select", "button", "iframe", "svg", "object")
+#: Elements of raw text that is never shown as text; without an end tag they run to the end of the page.
+RAW = ("script", "style", "noscript", "title", "textarea", "iframe")
+#: Other elements whose text is not the page's own; without an end tag they count as empty.
+HIDDEN = {"template", "select", "button", "svg", "object"}
 #: Elements that frame other blocks.
 FRAMES = {"article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl", "table",
           "menu", "dialog", "figure", "fieldset", "details", "body"}
@@ -33,7 +35,7 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisi
                    "social", "copyright", "pagination", "pager", "toolbar", "form", "contentinfo", "complementary"}
 CONTENT_WORDS = {"article", "content", "main", "post", "entry", "story", "body", "text"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<drop>" + "|".join(DROPPED) + r")\b[^>]*>.*?(?:</(?P=drop)\s*>|\Z)"
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<drop>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=drop)\s*>|\Z)|<option\b[^>]*>[^<]*"
                     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>])*?)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -110,6 +112,20 @@ def default_tree():
     return grow_tree(np.concatenate(table), label)
 
 
+def hidden_spans(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each hidden element that has an end tag ends, by the place where it begins."""
+    spans, begun = {}, {tag: [] for tag in HIDDEN}
+    for token in tokens:
+        tag = (token["tag"] or "").lower()
+        if tag in HIDDEN:
+            if not token["end"]:
+                if not (tag == "svg" and token["more"].endswith("/")):
+                    begun[tag].append(token.start())
+            elif begun[tag]:
+                spans[begun[tag].pop()] = token.end()
+    return spans
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """``(text, words, linked words, furniture, content)`` of each block with text, in page order."""
     blocks, parts = [], []  # parts: (text, linked)
@@ -122,10 +138,14 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             blocks.append((text, text.count(" ") + 1, sum(len(t.split()) for t, link in parts if link), *frames[-1][1:]))
         parts.clear()
 
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    hidden = hidden_spans(tokens)
+    for token in tokens:
+        if token.start() < at:
+            continue
         if token.start() > at:
             parts.append((html.unescape(page[at:token.start()]), linked))
-        at = token.end()
+        at = hidden.get(token.start(), token.end())
         tag = (token["tag"] or "").lower()
         if tag == "a":
             linked = not token["end"]

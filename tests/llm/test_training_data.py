@@ -18,7 +18,7 @@ from logweave.llm.katz import END, fit, good_turing, katz_scores
 from logweave.llm.language import identify_language
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.packing import closest_fill, load_tokenizer, pack
-from logweave.llm.pages import extract_main_text
+from logweave.llm.pages import default_tree, extract_main_text, main_text
 from logweave.llm.queries import tokenizer_file
 from logweave.llm.repetition import quality_rules
 from logweave.llm.resampling import resample
@@ -194,6 +194,20 @@ def test_page_text(spark):
     assert [r[0] for r in rows.select(extract_main_text("html")).collect()] == ["Head&line Some bold text More", "", ""]
 
 
+def article(*sizes):
+    """An invented article and its text, with a paragraph of each size."""
+    parts = [" ".join(made_up(size, size)) for size in sizes]
+    return "".join(f"<p>{part}</p>" for part in parts), " ".join(parts)
+
+
+@pytest.mark.parametrize("page", [
+    "<article><svg viewBox='0'/>{}</article><svg><text>x</text></svg>", "<article><button>{}</article>",
+    "<select><option>One<option>Two<article>{}</article><select><option>x</select>", "<article>{}<svg><text>x</text></svg></article><object>"])
+def test_page_text_after_elements_without_end(page):
+    html, text = article(40, 25, 60)
+    assert main_text(page.format(html), default_tree()) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == repeated_text.remove_repeats(none).count() == pack(none, tokenizer_file()).count() == 0
