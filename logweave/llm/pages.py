@@ -1,7 +1,7 @@
 """Main text of web pages, from flat text blocks and a decision tree.
 
 A page becomes a flat list of text blocks.  Each is described by its number of words and share of linked
-words, by those of the blocks before and after it, and by whether its surroundings name themselves as
+words, by those of the blocks before and after it, and by how far its surroundings name themselves as
 page furniture or as content.  A small decision tree, grown here from the labelled blocks below, tells
 main text from the rest.
 """
@@ -26,7 +26,7 @@ FRAMES = {"article", "main", "section", "div", "nav", "header", "footer", "aside
 #: Elements that begin or end a block without framing others.
 BREAKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "hr", "br",
           "caption", "figcaption", "address", "legend", "summary", "html", "head", "option", "center"}
-FURNITURE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+FURNITURE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog"}
 #: Words of class, id and role attributes that mark furniture, and content.
 FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo", "promotion", "nav",
                    "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "sidebar", "aside", "widget",
@@ -34,44 +34,113 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisi
                    "search", "comment", "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "share", "sharing",
                    "social", "copyright", "pagination", "pager", "toolbar", "form", "contentinfo", "complementary"}
 CONTENT_WORDS = {"article", "content", "main", "post", "entry", "story", "body", "text"}
+#: Words of names that say what a frame holds among other things (has-sidebar), and that do so beside a content word.
+HOLDING_WORDS, WRAPPING_WORDS = {"has", "with", "no", "without"}, {"wrap", "wrapper", "container", "layout"}
+#: Furniture that is itself made of articles: an article in it is no main text.
+LISTING_WORDS = {"comment", "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "ad", "ads", "advert", "adverts",
+                 "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion"}
+#: How surely a block is furniture by its surroundings: perhaps (in a form, which may span the page), by name, for good.
+PERHAPS, NAMED, LISTED = 1, 2, 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<drop>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=drop)\s*>|\Z)|<option\b[^>]*>[^<]*"
                     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>])*?)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
-#: Labelled blocks of pages that name none of their parts: main text or not; words and share of linked words;
-#: the same of the block before and of the block after.
+#: Labelled blocks: main text or not; words and share of linked words; the same of the block before and of the
+#: block after; how surely furniture, and whether content, by the names around it.
 LABELLED_BLOCKS = """
-main words linked before linked after linked
-1 8 0.0 2 1.0 70 0.0
-1 7 0.0 2 1.0 110 0.0
-1 5 0.0 85 0.0 64 0.0
-1 2 0.0 60 0.0 55 0.0
-1 9 0.0 40 0.1 70 0.0
-1 6 0.0 0 0.0 35 0.0
-1 22 0.0 3 0.0 33 0.0
-1 30 0.0 1 1.0 25 0.0
-1 45 0.2 30 0.0 12 0.0
-1 90 0.0 8 0.0 3 0.0
-1 120 0.0 6 0.0 95 0.0
-1 60 0.1 75 0.0 40 0.0
-1 28 0.0 90 0.0 4 1.0
-1 200 0.0 0 0.0 0 0.0
-0 1 1.0 0 0.0 1 1.0
-0 1 1.0 1 1.0 1 1.0
-0 2 1.0 1 1.0 9 0.0
-0 2 1.0 2 1.0 90 0.0
-0 4 1.0 60 0.0 3 1.0
-0 14 0.9 5 1.0 12 0.9
-0 30 0.8 20 0.9 3 1.0
-0 40 0.9 80 0.0 90 0.0
-0 6 0.0 4 1.0 3 0.0
-0 5 0.0 3 1.0 2 1.0
-0 8 0.0 70 0.0 0 0.0
-0 6 0.0 50 0.0 0 0.0
-0 3 0.0 2 1.0 5 0.0
-0 1 0.0 1 0.0 2 0.0
+main words linked before linked after linked furniture content
+1 8 0.0 2 1.0 70 0.0 0 0
+1 7 0.0 2 1.0 110 0.0 0 0
+1 5 0.0 85 0.0 64 0.0 0 0
+1 2 0.0 60 0.0 55 0.0 0 0
+1 9 0.0 40 0.1 70 0.0 0 0
+1 6 0.0 0 0.0 35 0.0 0 0
+1 22 0.0 3 0.0 33 0.0 0 0
+1 30 0.0 1 1.0 25 0.0 0 0
+1 45 0.2 30 0.0 12 0.0 0 0
+1 90 0.0 8 0.0 3 0.0 0 0
+1 120 0.0 6 0.0 95 0.0 0 0
+1 60 0.1 75 0.0 40 0.0 0 0
+1 28 0.0 90 0.0 4 1.0 0 0
+1 200 0.0 0 0.0 0 0.0 0 0
+0 1 1.0 0 0.0 1 1.0 0 0
+0 1 1.0 1 1.0 1 1.0 0 0
+0 2 1.0 1 1.0 9 0.0 0 0
+0 2 1.0 2 1.0 90 0.0 0 0
+0 4 1.0 60 0.0 3 1.0 0 0
+0 14 0.9 5 1.0 12 0.9 0 0
+0 30 0.8 20 0.9 3 1.0 0 0
+0 40 0.9 80 0.0 90 0.0 0 0
+0 6 0.0 4 1.0 3 0.0 0 0
+0 5 0.0 3 1.0 2 1.0 0 0
+0 8 0.0 70 0.0 0 0.0 0 0
+0 6 0.0 50 0.0 0 0.0 0 0
+0 3 0.0 2 1.0 5 0.0 0 0
+0 1 0.0 1 0.0 2 0.0 0 0
+1 8 0.0 2 1.0 70 0.0 0 1
+1 1 0.0 1 1.0 3 0.0 0 1
+1 2 0.0 0 0.0 40 0.0 0 1
+1 1 0.0 3 0.0 2 0.0 0 1
+1 3 0.0 60 0.0 0 0.0 0 1
+1 5 0.0 4 0.0 1 1.0 0 1
+1 12 0.0 30 0.0 8 0.0 0 1
+1 25 0.3 30 0.0 28 0.1 0 1
+1 60 0.1 75 0.0 40 0.0 0 1
+1 150 0.0 9 0.0 120 0.0 0 1
+1 9 1.0 0 0.0 80 0.0 0 1
+1 7 1.0 2 0.0 45 0.0 0 1
+0 1 1.0 0 0.0 1 1.0 0 1
+0 1 1.0 1 1.0 1 1.0 0 1
+0 2 1.0 1 1.0 2 1.0 0 1
+0 3 1.0 2 1.0 9 0.0 0 1
+0 2 1.0 2 1.0 90 0.0 0 1
+0 8 1.0 7 1.0 9 1.0 0 1
+0 2 1.0 60 0.0 3 1.0 0 1
+0 7 1.0 50 0.0 8 1.0 0 1
+1 80 0.0 60 0.0 90 0.0 1 0
+1 45 0.0 70 0.0 50 0.0 1 0
+1 8 0.0 2 1.0 70 0.0 1 0
+0 2 0.0 0 0.0 1 0.0 1 0
+0 3 0.0 2 0.0 4 0.0 1 0
+0 6 0.0 4 1.0 3 0.0 1 0
+0 1 1.0 1 1.0 1 1.0 1 0
+1 40 0.0 50 0.0 60 0.0 1 1
+1 6 0.0 0 0.0 30 0.0 1 1
+0 2 1.0 1 1.0 2 1.0 1 1
+0 12 0.0 1 1.0 9 0.0 2 0
+0 1 1.0 1 1.0 1 1.0 2 0
+0 9 0.0 12 0.0 70 0.0 2 0
+0 25 0.1 2 1.0 8 0.0 2 0
+0 4 0.0 70 0.0 0 0.0 2 0
+0 30 0.0 90 0.0 3 0.0 2 0
+0 45 0.0 3 0.5 40 0.0 2 0
+0 60 0.0 3 0.0 1 1.0 2 0
+0 130 0.0 3 0.5 1 1.0 2 0
+1 120 0.0 90 0.0 110 0.0 2 0
+1 90 0.0 140 0.0 80 0.0 2 0
+1 160 0.1 85 0.0 100 0.0 2 0
+0 12 0.0 40 0.0 3 0.0 3 0
+0 70 0.0 60 0.0 80 0.0 3 0
+0 120 0.0 90 0.0 110 0.0 3 0
+0 160 0.0 120 0.0 95 0.0 3 0
+0 12 0.0 1 1.0 9 0.0 2 1
+0 1 1.0 1 1.0 1 1.0 2 1
+0 9 0.0 12 0.0 70 0.0 2 1
+0 25 0.1 2 1.0 8 0.0 2 1
+0 4 0.0 70 0.0 0 0.0 2 1
+0 30 0.0 90 0.0 3 0.0 2 1
+0 45 0.0 3 0.5 40 0.0 2 1
+0 60 0.0 3 0.0 1 1.0 2 1
+0 130 0.0 3 0.5 1 1.0 2 1
+1 120 0.0 90 0.0 110 0.0 2 1
+1 90 0.0 140 0.0 80 0.0 2 1
+1 160 0.1 85 0.0 100 0.0 2 1
+0 12 0.0 40 0.0 3 0.0 3 1
+0 70 0.0 60 0.0 80 0.0 3 1
+0 120 0.0 90 0.0 110 0.0 3 1
+0 160 0.0 120 0.0 95 0.0 3 1
 """
 
 
@@ -101,15 +170,9 @@ def decide(tree, row: list[float]) -> bool:
 
 
 def default_tree():
-    """The tree grown from the labelled blocks.
-
-    Where a page does name its parts, the name settles the label whatever the block's size: each labelled
-    block counts again as furniture (never main text) and as content (always main text).
-    """
+    """The tree grown from the labelled blocks."""
     rows = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()[1:]], float)
-    table = [np.column_stack([rows[:, 1:], np.full((len(rows), 2), named)]) for named in ((0, 0), (1, 0), (1, 1), (0, 1))]
-    label = np.concatenate([rows[:, 0], np.zeros(2 * len(rows)), np.ones(len(rows))])
-    return grow_tree(np.concatenate(table), label)
+    return grow_tree(rows[:, 1:], rows[:, 0])
 
 
 def hidden_spans(tokens: list[re.Match]) -> dict[int, int]:
@@ -126,10 +189,30 @@ def hidden_spans(tokens: list[re.Match]) -> dict[int, int]:
     return spans
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
+def furniture_by_name(tag: str, more: str, furniture: int, content: bool) -> tuple[int, bool]:
+    """How surely an element inside such surroundings is furniture, and whether it is content."""
+    own = tag in ("article", "main")
+    if own and furniture < LISTED:
+        furniture = 0
+    for name in " ".join("".join(found) for found in _NAMES.findall(more)).lower().split():
+        words = set(_WORD.findall(name))
+        holds = words & HOLDING_WORDS or words & WRAPPING_WORDS and words & CONTENT_WORDS
+        if words & FURNITURE_WORDS and not (own or holds or "header" in words and content):
+            furniture = max(furniture, LISTED if words & LISTING_WORDS else NAMED)
+        content |= bool(words & CONTENT_WORDS)
+    if tag in FURNITURE_ELEMENTS:
+        furniture = LISTED
+    elif tag == "header" and not content:
+        furniture = max(furniture, NAMED)
+    elif tag == "form":
+        furniture = max(furniture, PERHAPS)
+    return furniture, content or own
+
+
+def text_blocks(page: str) -> list[tuple[str, int, int, int, bool]]:
     """``(text, words, linked words, furniture, content)`` of each block with text, in page order."""
     blocks, parts = [], []  # parts: (text, linked)
-    frames = [("", False, False)]  # (element, furniture, content), the innermost last
+    frames = [("", 0, False)]  # (element, furniture, content), the innermost last
     linked, at = False, 0
 
     def finish() -> None:
@@ -159,12 +242,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                         break
             elif not token["more"].endswith("/"):
                 _, furniture, content = frames[-1]
-                names = {w for found in _NAMES.findall(token["more"]) for w in _WORD.findall("".join(found).lower())}
-                page_header = tag == "header" and not content
                 if tag != "body":
-                    named = bool(names & FURNITURE_WORDS) and not (tag in ("article", "main") or "header" in names and content)
-                    furniture |= tag in FURNITURE_ELEMENTS or page_header or named
-                    content |= tag in ("article", "main") or bool(names & CONTENT_WORDS)
+                    furniture, content = furniture_by_name(tag, token["more"], furniture, content)
                 frames.append((tag, furniture, content))
         elif tag in BREAKS:
             finish()

@@ -208,6 +208,14 @@ def test_page_text_after_elements_without_end(page):
     assert main_text(page.format(html), default_tree()) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article>{}</article></div>", "<div class='has-sidebar'>{}</div>", "<form action=/>{}</form>",
+    "<div class=sidebar><main>{}</main></div>", "<div id='main-wrapper'>" + "<ul>" + "<li><a href=/>Link</a></li>" * 5 + "</ul>{}</div>"])
+def test_page_text_weighs_names_and_densities(page):
+    html, text = article(40, 25, 60)
+    assert main_text(page.format(html), default_tree()) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == repeated_text.remove_repeats(none).count() == pack(none, tokenizer_file()).count() == 0
