@@ -9,6 +9,7 @@ strings, trained here on labelled rows, scores it.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,6 +58,40 @@ def _channel() -> np.ndarray:
 CHANNEL = _channel()
 
 
+def _plain_marks() -> np.ndarray:
+    """What stands for each character up to U+FFFF: a space for punctuation and symbols, an apostrophe for those within words."""
+    table = np.zeros(1 << 16, np.uint8)
+    for code in range(0x80, 1 << 16):
+        kind = unicodedata.category(chr(code))
+        if kind == "Cf" or chr(code) in "\u2018\u2019\u201b\uff07":
+            table[code] = ord("'")
+        elif kind[0] in "PSZ":
+            table[code] = ord(" ")
+    return table
+
+
+PLAIN_MARKS = _plain_marks()
+
+
+def with_plain_marks(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with every byte of non-ASCII punctuation, symbols and emoji replaced by an ASCII mark."""
+    out = data.copy()
+    for lead, bits, size in ((0xC0, 0x1F, 2), (0xE0, 0x0F, 3)):
+        at = np.flatnonzero((data[:len(data) - size + 1] & ~np.uint8(bits)) == lead) if len(data) >= size else np.zeros(0, np.int64)
+        code = (data[at] & bits).astype(np.int64)
+        for j in range(1, size):
+            code = code << 6 | data[at + j] & 0x3F
+        mark = PLAIN_MARKS[code]
+        at, mark = at[mark > 0], mark[mark > 0]
+        for j in range(size):
+            out[at + j] = mark
+    at = np.flatnonzero(data[:-3] == 0xF0)
+    at = at[data[at + 1] == 0x9F]
+    for j in range(4):
+        out[at + j] = ord(" ")
+    return out
+
+
 def restore(observed: np.ndarray, lengths: np.ndarray, bigrams: np.ndarray) -> list[bytes]:
     """The likeliest letters behind rows of observed bytes (runs of one byte count as one or two letters).
 
@@ -103,7 +138,7 @@ def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes
     total = lambda flags: np.concatenate([[0], np.cumsum(flags)])
     inside = lambda flags, a, b: (lambda c: c[b] - c[a])(total(flags))
     letter, mark = _LETTER[data], _MARK[data]
-    # Marks at the edges are ordinary punctuation; one look-alike symbol may still begin or end a word.
+    # Marks at the edges are ordinary punctuation, but look-alike symbols next to the rest may belong to the word.
     core = split(data, words.text_start, PUNCTUATION, lower=False)
     begin = np.searchsorted(core.start, words.start)
     end = np.searchsorted(core.end, words.end, "right")
@@ -112,9 +147,15 @@ def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes
     b = np.where(has, core.end[np.maximum(end - 1, 0)], words.start) if len(core.start) else words.start
     stand_in = np.zeros(256, bool)
     stand_in[[ord(c) for c in LOOK_ALIKES if not c.isdigit()]] = True
-    one_before = (a - words.start == 1) & stand_in[data[words.start]]
-    one_after = (words.end - b == 1) & stand_in[data[words.end - 1]] & (data[words.end - 1] != ord("!"))
-    a, b = np.where(one_before & has, a - 1, a), np.where(one_after & has, b + 1, b)
+    if has.any():
+        place = np.arange(len(data))
+        # The last place up to each one without a look-alike symbol, and without an exclamation mark.
+        other, no_call = (np.maximum.accumulate(np.where(flags, place, -1)) for flags in (~stand_in[data], data != ord("!")))
+        following = np.append(np.flatnonzero(~stand_in[data]), len(data))
+        before = np.where(a > 0, other[np.maximum(a, 1) - 1] + 1, 0)
+        after = np.minimum(following[np.searchsorted(following, b)], words.end)
+        after = np.maximum(b, no_call[np.maximum(after, 1) - 1] + 1)
+        a, b = np.where(has, np.maximum(before, words.start), a), np.where(has, after, b)
     thrice = np.zeros(len(data), bool)
     thrice[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     odd = inside(~letter, a, b) + inside(thrice, a, np.maximum(a, b))
@@ -136,7 +177,7 @@ def disguised_words(data: np.ndarray, words: Words) -> Iterator[tuple[int, bytes
 
 def _restored(data: np.ndarray, offsets: np.ndarray, bigrams: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
     """``(text, bytes, offsets)`` of the restored words, each between spaces."""
-    data = _LOWER[data]
+    data = with_plain_marks(_LOWER[data])
     found = list(disguised_words(data, split(data, offsets, WHITE_SPACE, lower=False)))
     parts = [(t, w[i:i + LATTICE]) for t, w in found for i in range(0, len(w), LATTICE)]
     known = sorted({w for _, w in parts}, key=len)

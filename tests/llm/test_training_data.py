@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from logweave.llm.pages import default_tree, extract_main_text, main_text
 from logweave.llm.queries import tokenizer_file
 from logweave.llm.repetition import quality_rules
 from logweave.llm.resampling import resample
-from logweave.llm.toxicity import toxicity
+from logweave.llm.toxicity import disguised_words, toxicity, with_plain_marks
+from logweave.llm.words import WHITE_SPACE, column_bytes, split
 
 SCHEMA = "doc_id long, text string, row string, n int"
 
@@ -194,6 +196,15 @@ def test_page_text(spark):
     assert [r[0] for r in rows.select(extract_main_text("html")).collect()] == ["Head&line Some bold text More", "", ""]
 
 
+def test_disguised_words_beside_symbols():
+    # Invented words: look-alike symbols at their edges, and punctuation outside ASCII around them.
+    texts = ["@$$orb", '"$orbit', "\u201cz0rbit\u201d", "fine\u2014z0rbit\u2026", "z0rbit\U0001F600", "zorba$$!!", "zorbit!!!", "\u201czorbit\u201d", "zörbit"]
+    data, offsets = column_bytes(pa.array(texts))
+    data = with_plain_marks(data)
+    found = list(disguised_words(data, split(data, offsets, WHITE_SPACE, lower=False)))
+    assert found == [(0, b"@$$orb"), (1, b"$orbit"), (2, b"z0rbit"), (3, b"z0rbit"), (4, b"z0rbit"), (5, b"zorba$$")]
+
+
 def article(*sizes):
     """An invented article and its text, with a paragraph of each size."""
     parts = [" ".join(made_up(size, size)) for size in sizes]
