@@ -3,7 +3,9 @@
 Documents whose signatures agree in a whole band share a bucket.  A bucket proposes only the pairs of its
 smallest document with the others, so the number of pairs grows with its size and not with the square.
 Pairs are confirmed on the full shingle sets.  Documents that are not yet connected with their bucket's
-centre form a new star around the next one, until a round confirms no further link.
+centre form a new star around the next one, until a round confirms no further link.  Documents that then
+still share a bucket with another component are compared through their rarest shingles: two texts that are
+alike enough have one of those in common, so no link among them is missed, however large the bucket.
 
 Exact copies are joined before by a hash of their shingle set and take no part in the buckets, so a group
 of copies of any size costs one row each.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.shingles import band_keys, one_permutation_signatures, shingle_sets
@@ -82,6 +84,41 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) ->
     return both.select("a", "b", "a_text", "b_text").mapInArrow(run, f"a {id_type}, b {id_type}").distinct()
 
 
+def rare_shingle_pairs(texts: DataFrame, groups: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs ``(a, b)`` of different components in ``(doc_id, text)`` that share one of their rarest shingles.
+
+    Of texts with a similarity of ``percent`` or more, each has a shared shingle among its rarest ones, as
+    many as it could lack and one more.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, to, words in word_runs(batch.column(1)):
+                hashes, first = shingle_sets(words)
+                n = np.diff(first)
+                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
+                of = np.repeat(np.arange(to - begin), n)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(begin, to - begin).take(pa.array(of)), pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)[of]),
+                     pa.array(n[of]), pa.array(hashes.view(np.int64))], names=["doc_id", "copy_key", "n", "shingle"])
+
+    # Rows that share an id may have different texts, which the key tells apart.
+    sets = materialize(texts.mapInArrow(run, f"doc_id {id_type}, copy_key long, n long, shingle long").distinct(), "shingles")
+    common = sets.groupBy("shingle").agg(F.count("*").alias("times"))
+    place = F.row_number().over(Window.partitionBy("doc_id", "copy_key").orderBy("times", "shingle"))
+    rarest = (sets.join(common, "shingle").withColumn("place", place)
+              .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("times") > 1))
+              .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
+    rarest = materialize(rarest, "rarest-shingles")
+    one, two = rarest.alias("one"), rarest.alias("two")
+    return (one.join(two, "shingle")
+            .where((F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
+                   & (100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n")))
+            .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -121,6 +158,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 groups = connected_components(links, src="a", dst="b")
             if done:
                 break
+        part = F.coalesce("component", "doc_id")
+        left = members.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        mixed = left.groupBy("band").agg(F.min(part).alias("least"), F.max(part).alias("most")).where("least < most")
+        open_ones = materialize(left.join(mixed, "band", "left_semi").select("doc_id").distinct(), "uncompared")
+        if not open_ones.isEmpty():
+            pairs = rare_shingle_pairs(texts.join(open_ones.hint("merge"), "doc_id", "left_semi"), groups)
+            new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
+            if not new.isEmpty():
+                groups = connected_components(links.unionByName(new), src="a", dst="b")
         found = (sketch.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
                  .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

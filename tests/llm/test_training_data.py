@@ -95,6 +95,19 @@ def test_near_duplicates(docs):
     assert all(r.kept for r in found if r.doc_id is None)
 
 
+def test_near_duplicates_behind_unlike_ones(spark):
+    """Two alike texts are linked though smaller, less similar ones sit in all of their buckets."""
+    rng, form = random.Random(3), [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(150):
+        cut = rng.randrange(340)
+        texts.append(form[:cut] + [f"own{i}x{j}" for j in range(40)] + form[cut + 60:])
+    texts += [form + [f"{name}{j}" for j in range(55)] for name in ("one", "two")]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found[151] == found[150] == 150
+
+
 @pytest.mark.parametrize("part", [1000, 1])
 def test_repeated_text(docs, monkeypatch, part):
     monkeypatch.setattr(repeated_text, "PART", part)
