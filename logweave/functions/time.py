@@ -40,3 +40,15 @@ def hour_of(epoch_ms: Column, tz: str = "UTC") -> Column:
 
 def day_of(epoch_ms: Column, tz: str = "UTC") -> Column:
     return F.date_format(epoch_ms_wall_clock(epoch_ms, tz), "yyyy-MM-dd")
+
+
+def wall_clock(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as ``TIMESTAMP_NTZ``; NULL in any other form or for a time that does not exist."""
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
+
+
+def compact_wall_clock(text: Column) -> Column:
+    """The time ``yyyyMMddHHmmss`` that a text begins with, as ``TIMESTAMP_NTZ``; NULL if there is none."""
+    return wall_clock(F.regexp_replace(F.substring(text, 1, 14), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$",
+                                       "$1-$2-$3 $4:$5:$6"))

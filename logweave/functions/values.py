@@ -21,6 +21,8 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
     r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 )
+# A decimal number with optional sign, fraction and exponent.
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
 # "Blank" is empty or only whitespace, as Character.isWhitespace defines it (space, tab, line
 # breaks, ideographic space and the other Unicode separators that are not non-breaking).
@@ -47,6 +49,13 @@ def lenient_double(c, default: float | None = 0.0) -> Column:
     return parsed if default is None else F.coalesce(parsed, F.lit(default))
 
 
+def finite_double(c) -> Column:
+    """A finite decimal number, with spaces or tabs around it at most, as DOUBLE; NULL for any other text."""
+    c = _col(c)
+    number = F.when(c.rlike(NUMBER_PATTERN), F.trim(F.replace(c, F.lit("\t"), F.lit(" "))).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def lenient_as(c, kind: str) -> Column:
     """Text read as ``int`` or ``double`` (bad text gives 0); any other kind leaves it as it is."""
     if kind == "int":

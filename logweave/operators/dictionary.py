@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import INT_PATTERN
+from logweave.functions.values import INT_PATTERN, not_blank
+
+
+#: Names that the log writes for apps that it does not know.
+PLACEHOLDERS = ["其他", "未知"]
 
 
 def dictionary_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -54,3 +60,15 @@ def upsert_dictionary(base: DataFrame, updates: DataFrame) -> DataFrame:
 def unknown_apps(events: DataFrame, placeholder: str = "未知") -> DataFrame:
     """``(appid, appname)`` of every event whose app name is exactly the unknown placeholder."""
     return events.where(F.col("appname") == placeholder).select("appid", "appname")
+
+
+def names_from_log(events: DataFrame, base: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
+    """``(app_id, app_name)`` for apps of the log that ``base`` has no name for.
+
+    An app takes the name that most of its events carry, the smallest on a tie; blank names and placeholders
+    do not count.  Names are counted before the shuffle and before they meet the dictionary.
+    """
+    named = events.where(not_blank("appid") & not_blank("appname") & ~F.col("appname").isin(list(placeholders)))
+    votes = named.groupBy("appid", "appname").agg(F.count("*").alias("times"))
+    best = votes.groupBy(F.col("appid").alias("app_id")).agg(F.min_by("appname", F.struct(-F.col("times"), "appname")).alias("app_name"))
+    return best.join(base.where(not_blank("app_name")), "app_id", "left_anti")

@@ -19,6 +19,8 @@ ID_PRIORITY = [
     ("imeisha1", "IMS"), ("macsha1", "MCS"), ("openudidsha1", "ODS"), ("androididsha1", "ADS"),
     ("idfasha1", "IDS"),
 ]
+#: The ids that are not hashes; each has two hash columns, its name followed by ``md5`` and ``sha1``.
+PLAIN_IDS = ["imei", "mac", "idfa", "openudid", "androidid"]
 ID_COLUMNS = [name for name, _ in ID_PRIORITY]
 
 
@@ -26,6 +28,11 @@ def _prefixed(name: str, prefix: str) -> Column:
     return F.when(not_blank(name), F.concat(F.lit(f"{prefix}: "), F.col(name)))
 
 
+def without_junk_imei(events: DataFrame) -> DataFrame:
+    """Events whose ``imei`` is blank where it consists of zeros only: a fault that would join strangers."""
+    return events.withColumn("imei", F.when(F.col("imei").rlike(r"^0+\z"), "").otherwise(F.col("imei")))
+
+
 def has_any_id() -> Column:
     """True when at least one of the 15 id fields is not blank."""
     cond = F.lit(False)
@@ -74,3 +81,27 @@ def identity_edges(events: DataFrame) -> DataFrame:
     ids = with_all_ids(events).select("ids")
     return (ids.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
             .distinct())
+
+
+def match_hashed_ids(events: DataFrame) -> DataFrame:
+    """``(field, hashed_id, plain_id, events, regained)``: the device behind each hashed id of the log.
+
+    A hashed id belongs to the plain id of its own kind whose MD5 or SHA-1 it is, from any event;
+    ``regained`` counts the events that have only hashes but whose device is now known.  Hashed ids are
+    compared in lower case.  Ids are counted and made distinct before they are matched.
+    """
+    plain = PLAIN_IDS
+    lower = lambda c: F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    hashes = F.array(*(F.struct(F.lit(f"{kind}{hashed}").alias("field"), lower(F.col(f"{kind}{hashed}")).alias("hashed_id"))
+                       for kind in plain for hashed in ("md5", "sha1")))
+    anonymous = ~F.greatest(*(not_blank(kind) for kind in plain))
+    hashed = (events.select(anonymous.alias("anonymous"), F.inline(hashes)).where(not_blank("hashed_id"))
+              .groupBy("field", "hashed_id").agg(F.count("*").alias("events"), F.count_if("anonymous").alias("regained")))
+    known = (events.select(F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("plain_id")) for kind in plain))))
+             .where(not_blank("plain_id")).distinct())
+    known = known.select("plain_id", F.inline(F.array(
+        F.struct(F.concat("kind", F.lit("md5")).alias("field"), F.md5("plain_id").alias("hashed_id")),
+        F.struct(F.concat("kind", F.lit("sha1")).alias("field"), F.sha1("plain_id").alias("hashed_id")))))
+    return hashed.join(known, ["field", "hashed_id"], "left").select(
+        "field", "hashed_id", "plain_id", "events",
+        F.when(F.col("plain_id").isNotNull(), F.col("regained")).otherwise(0).alias("regained"))

@@ -13,16 +13,16 @@ from logweave.operators.graph import connected_components
 from logweave.operators.identity import all_ids, identified, primary_id
 
 
-def user_tag_counts(events: DataFrame, taggers: Sequence[T.Tagger], user: str = "user") -> DataFrame:
-    """``(user, tag, weight)``: tag weights summed per primary id.
+def user_tag_counts(events: DataFrame, taggers: Sequence[T.Tagger], user: str = "user", by: Sequence[str] = ()) -> DataFrame:
+    """``(user, tag, weight)``: tag weights summed per primary id, and per value of the columns ``by``.
 
     Tags are aggregated per ``(user, tag)`` with map-side partial sums, so a user with a third
     of all events (a shared junk id) contributes one row per distinct tag and task to the
     shuffle, never its raw events.
     """
     users = identified(events).withColumn(user, primary_id())
-    rows = T.tag_rows(users, taggers, keys=[user])
-    return rows.groupBy(user, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    rows = T.tag_rows(users, taggers, keys=[*by, user])
+    return rows.groupBy(*by, user, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
 def daily_profile_taggers(apps: DataFrame, cache: DataFrame, stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> list[T.Tagger]:
@@ -40,9 +40,9 @@ def compact_profile_taggers(apps: DataFrame, stopwords: Sequence[str] = T.DEFAUL
 
 
 def user_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
-                  stopwords: Sequence[str] = T.DEFAULT_STOPWORDS) -> DataFrame:
-    """Daily profile tags per user (needs the refreshed area ``cache``)."""
-    return user_tag_counts(with_geo_cell(events), daily_profile_taggers(apps, cache, stopwords))
+                  stopwords: Sequence[str] = T.DEFAULT_STOPWORDS, by: Sequence[str] = ()) -> DataFrame:
+    """Daily profile tags per user (needs the refreshed area ``cache``), and per value of the columns ``by``."""
+    return user_tag_counts(with_geo_cell(events), daily_profile_taggers(apps, cache, stopwords), by=by)
 
 
 def user_profiles_compact(events: DataFrame, apps: DataFrame,

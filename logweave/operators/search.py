@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.session import materialize
+
 
 def tokens(text: Column) -> Column:
     """The lower-cased tokens of a text, in order.
@@ -53,15 +55,13 @@ def _matching(docs: DataFrame, predicate: Column, key: str) -> DataFrame:
 
 def search_any(docs: DataFrame, text: str, fields: Sequence[str] = ("text",), key: str = "doc_id") -> DataFrame:
     """``(doc_id, hits)``: documents holding any token of ``text`` in any field; ``hits`` is the
-    number of such documents.  The total is one aggregated row joined back by broadcast."""
+    number of such documents.  The matching ids are stored once, then counted and returned."""
     wanted = tokens(F.lit(text))
     cond = F.lit(False)
     for field in fields:
         cond = cond | F.arrays_overlap(tokens(F.col(field)), wanted)
-    matches = _matching(docs, cond, key).withColumnRenamed(key, "doc_id")
-    total = matches.agg(F.count("*").alias("hits")).withColumn("_one", F.lit(1))
-    return (matches.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("doc_id", "hits"))
+    matches = materialize(_matching(docs, cond, key).withColumnRenamed(key, "doc_id"), "matches")
+    return matches.withColumn("hits", F.lit(matches.count()).cast("bigint"))
 
 
 def search_term(docs: DataFrame, field: str, term: str, key: str = "doc_id") -> DataFrame:

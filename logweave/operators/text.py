@@ -24,9 +24,9 @@ def line_tokens(line: Column) -> Column:
 
 
 def word_count(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, cnt)`` over all lines, most frequent first (case and punctuation kept)."""
+    """``(word, cnt)`` over all lines (case and punctuation kept)."""
     tokens = text_lines(docs, text).select(F.explode(line_tokens(F.col("line"))).alias("word"))
-    return tokens.groupBy("word").agg(F.count("*").alias("cnt")).orderBy(F.desc("cnt"))
+    return tokens.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
 def max_words(docs: DataFrame, text: str = "text") -> DataFrame:

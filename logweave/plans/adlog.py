@@ -351,15 +351,15 @@ ev AS (
   FROM raw WHERE len(f) >= 85)
 """
 
-_NOT_BLANK = (r"NOT regexp_full_match({0}, '[\t\n\x0B\f\r\x1C-\x1F \x{{1680}}\x{{2000}}-\x{{2006}}"
+NOT_BLANK_SQL = (r"NOT regexp_full_match({0}, '[\t\n\x0B\f\r\x1C-\x1F \x{{1680}}\x{{2000}}-\x{{2006}}"
               r"\x{{2008}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{205F}}\x{{3000}}]*')")
 
 LOCATION_TAGS_SQL = _TAG_EVENTS + f"""
 SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ev
-WHERE provincename IS NOT NULL AND {_NOT_BLANK.format("provincename")}
+WHERE provincename IS NOT NULL AND {NOT_BLANK_SQL.format("provincename")}
 UNION ALL
 SELECT sessionid, 'ZC' || cityname AS tag, 1 AS weight FROM ev
-WHERE cityname IS NOT NULL AND {_NOT_BLANK.format("cityname")}"""
+WHERE cityname IS NOT NULL AND {NOT_BLANK_SQL.format("cityname")}"""
 
 CHANNEL_TAGS_SQL = _TAG_EVENTS + """
 SELECT sessionid, 'CN' || CAST(provider AS VARCHAR) AS tag, 1 AS weight FROM ev WHERE provider >= 100000"""
@@ -369,7 +369,7 @@ SELECT sessionid, CASE WHEN adspacetype <= 9 THEN 'LC0' ELSE 'LC' END || CAST(ad
        1 AS weight FROM ev WHERE adspacetype >= 1
 UNION ALL
 SELECT sessionid, 'LN' || adspacetypename AS tag, 1 AS weight FROM ev
-WHERE adspacetypename IS NOT NULL AND {_NOT_BLANK.format("adspacetypename")}"""
+WHERE adspacetypename IS NOT NULL AND {NOT_BLANK_SQL.format("adspacetypename")}"""
 
 _DEVICE_EVENTS = r"""
 WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log),
@@ -398,15 +398,15 @@ WHERE length(word) BETWEEN 3 AND 8 AND word NOT IN ('高清在线', '免费观
 UNKNOWN_APPS_SQL = _DEVICE_EVENTS + "SELECT appid, appname FROM ev WHERE appname = '未知'"
 
 # (prefix, 1-based field) of the device ids in priority order, for the SQL below.
-_ID_FIELDS = [("IM", 47), ("MC", 48), ("OD", 50), ("AD", 51), ("ID", 49), ("IMM", 62), ("MCM", 63),
+ID_FIELDS = [("IM", 47), ("MC", 48), ("OD", 50), ("AD", 51), ("ID", 49), ("IMM", 62), ("MCM", 63),
               ("ODM", 65), ("ADM", 66), ("IDM", 64), ("IMS", 67), ("MCS", 68), ("ODS", 70), ("ADS", 71),
               ("IDS", 69)]
 
 PRIMARY_IDS_SQL = r"""
 WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log WHERE len(string_split(line, ',')) >= 85),
 ids AS (SELECT f[1] AS sessionid, coalesce(""" + ", ".join(
-    f"CASE WHEN f[{i}] IS NOT NULL AND {_NOT_BLANK.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
-    for p, i in _ID_FIELDS) + r""") AS user_id FROM raw)
+    f"CASE WHEN f[{i}] IS NOT NULL AND {NOT_BLANK_SQL.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
+    for p, i in ID_FIELDS) + r""") AS user_id FROM raw)
 SELECT sessionid, user_id FROM ids WHERE user_id IS NOT NULL"""
 
 APP_DICTIONARY_SQL = """
@@ -431,8 +431,8 @@ SELECT count(*) AS ct, provincename, cityname FROM money GROUP BY provincename,
 _ID_LISTS = r"""
 WITH raw AS (SELECT string_split(line, ',') AS f FROM ad_log WHERE len(string_split(line, ',')) >= 85),
 listed AS (SELECT f[1] AS sessionid, list_filter([""" + ", ".join(
-    f"CASE WHEN f[{i}] IS NOT NULL AND {_NOT_BLANK.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
-    for p, i in _ID_FIELDS) + r"""], lambda x: x IS NOT NULL) AS ids FROM raw)
+    f"CASE WHEN f[{i}] IS NOT NULL AND {NOT_BLANK_SQL.format(f'f[{i}]')} THEN '{p}: ' || f[{i}] END"
+    for p, i in ID_FIELDS) + r"""], lambda x: x IS NOT NULL) AS ids FROM raw)
 """
 
 ALL_IDS_SQL = _ID_LISTS + "SELECT sessionid, ids FROM listed WHERE len(ids) > 0"
@@ -457,17 +457,17 @@ dict AS (""" + APP_DICTIONARY_SQL.replace("WITH raw AS", "WITH dict_raw AS").rep
 """
 
 APP_TAGS_SQL = _APP_EVENTS + f"""
-SELECT e.sessionid, 'APP' || CASE WHEN e.appname IS NOT NULL AND {_NOT_BLANK.format("e.appname")} THEN e.appname
+SELECT e.sessionid, 'APP' || CASE WHEN e.appname IS NOT NULL AND {NOT_BLANK_SQL.format("e.appname")} THEN e.appname
                                   WHEN d.app_name IS NOT NULL THEN d.app_name ELSE e.appid END AS tag, 1 AS weight
 FROM ev e LEFT JOIN dict d ON d.app_id = e.appid
-WHERE (e.appname IS NOT NULL AND {_NOT_BLANK.format("e.appname")})
-   OR (e.appid IS NOT NULL AND {_NOT_BLANK.format("e.appid")})"""
+WHERE (e.appname IS NOT NULL AND {NOT_BLANK_SQL.format("e.appname")})
+   OR (e.appid IS NOT NULL AND {NOT_BLANK_SQL.format("e.appid")})"""
 
 APP_PLACEHOLDER_TAGS_SQL = _APP_EVENTS + f"""
 SELECT e.sessionid, 'LN' || CASE WHEN e.appname = '其他' THEN d.app_name ELSE e.appname END AS tag, 1 AS weight
 FROM ev e LEFT JOIN dict d ON d.app_id = e.appid
 WHERE (e.appname = '其他' AND d.app_name IS NOT NULL)
-   OR (e.appname <> '其他' AND {_NOT_BLANK.format("e.appname")})"""
+   OR (e.appname <> '其他' AND {NOT_BLANK_SQL.format("e.appname")})"""
 
 _POIS = """
 WITH ok AS (SELECT reply FROM geo_replies

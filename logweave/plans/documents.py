@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.operators import documents as D
 from logweave.operators import search as S
@@ -16,11 +17,13 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts, also stored as ``word,cnt`` text lines."""
+def word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Word counts, most frequent first, also stored as ``word,cnt`` text lines below ``folder``."""
     counts = materialize(X.word_count(_docs(spark, data_dir)), "word-counts")
-    sinks.write_text(counts, scratch_path(spark, "word_count"), "%s,%d", ["word", "cnt"])
-    return counts
+    # Rows read back from several files come in any order, so the stored counts are sorted again.
+    ordered = counts.orderBy(F.desc("cnt"))
+    sinks.write_text(ordered, folder or scratch_path(spark, "word_count"), "%s,%d", ["word", "cnt"])
+    return ordered
 
 
 def max_words_per_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams that count every record once keep state on disk instead of in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -84,17 +87,19 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+def materialize(df: DataFrame, name: str, keep: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the frame only once (a reliable
     RDD checkpoint of an unpersisted frame runs its plan a second time to write it), and the
     files survive the loss of any executor.  They stay until the innermost ``scratch_tables``
     block ends; with ``keep`` they outlive it and belong to the block around it, if there is one.
+    The columns ``by`` become folders, so that a filter on them reads only its own files.
     """
     path = scratch_path(df.sparkSession, name)
     blocks = _blocks.get()[:-1] if keep else _blocks.get()
     if blocks:
         blocks[-1].append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    reader = df.sparkSession.read.schema(df.schema) if by else df.sparkSession.read
+    return reader.parquet(path).select(*df.columns) if by else reader.parquet(path)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,20 +44,36 @@ def write_partitioned_sorted(df: DataFrame, path: str, key: str, order, mode: st
      .write.mode(mode).partitionBy(key).format(fmt).save(path))
 
 
+def numbered_folders(spark: SparkSession, folder: str, name: str) -> dict[int, bool]:
+    """The folders ``<name>=<number>`` in a folder by number, each with whether its write was finished."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = {}
+    for status in files.listStatus(path):
+        label, _, number = status.getPath().getName().partition("=")
+        if label == name and number.isdigit():
+            found[int(number)] = files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return dict(sorted(found.items()))
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the last finished version of a kept table; None if there is none."""
+    finished = [n for n, done in numbered_folders(spark, folder, "version").items() if done]
+    return f"{folder}/version={finished[-1]}" if finished else None
+
+
 def publish_snapshot(spark: SparkSession, folder: str, rows: DataFrame,
                      merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Publish ``rows`` onto the table kept in ``folder`` and return the table's new state.
 
     The state is ``merge(current state, rows)``, or ``rows`` for a new table.  It is written as a version
-    of its own, so readers of the version before are not disturbed and a failed write changes nothing.
+    of its own, so readers of the version before are not disturbed, and a write that breaks off changes
+    nothing: its folder stays unused.
     """
-    last = -1
-    try:
-        last = spark.read.parquet(folder).agg(F.max("version")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    state = rows if last < 0 else merge(spark.read.parquet(f"{folder}/version={last}"), rows)
-    target = f"{folder}/version={last + 1}"
+    last = latest_version(spark, folder)
+    state = rows if last is None else merge(spark.read.parquet(last), rows)
+    target = f"{folder}/version={max(numbered_folders(spark, folder, 'version'), default=-1) + 1}"
     state.write.parquet(target)
     return spark.read.parquet(target)

@@ -46,8 +46,8 @@ def running_ad_counts(spark: SparkSession, source: str, workdir: str, fmt: str =
     never expires.  Restartable: a second call with the same ``workdir`` continues the count."""
     out = f"{workdir}/counts"
     counts = jobs.running_counts(_clicks(spark, source, fmt, files_per_batch), "ad_id")
-    _run(counts, workdir, jobs.merge_counts_sink(out, "ad_id"))
-    return jobs.latest_snapshot(spark, out).select("ad_id", "cnt")
+    _run(counts, workdir, jobs.changed_rows_sink(out, "ad_id"))
+    return jobs.latest_rows(spark, out, ["ad_id"], counts.schema)
 
 
 def windowed_province_counts(spark: SparkSession, source: str, workdir: str, length: str = "10 seconds",
@@ -58,22 +58,19 @@ def windowed_province_counts(spark: SparkSession, source: str, workdir: str, len
     out = f"{workdir}/windows"
     clicks = jobs.with_event_time(_clicks(spark, source, fmt, files_per_batch))
     counts = jobs.window_counts(clicks, "ts", "province", length)
-    _run(counts, workdir, jobs.merge_counts_sink(out, ["window_start", "province"]))
-    return jobs.latest_snapshot(spark, out).select("window_start", "window_end", "province", "cnt")
+    keys = ["window_start", "province"]
+    _run(counts, workdir, jobs.changed_rows_sink(out, keys))
+    return jobs.latest_rows(spark, out, keys, counts.schema).select("window_start", "window_end", "province", "cnt")
 
 
 def live_leaderboard(spark: SparkSession, source: str, workdir: str, n: int = 5, fmt: str = "parquet",
                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``(ad_id, cnt, rank)``: after every micro-batch the top ``n`` ads by running count (ties
     to the smaller ad id) are stored; the latest board is returned."""
-    counts_out, board_out = f"{workdir}/counts", f"{workdir}/board"
-
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        jobs.leaderboard(snapshot, "ad_id", n).write.mode("overwrite").parquet(f"{board_out}/batch_id={batch_id}")
-
+    out = f"{workdir}/board"
     counts = jobs.running_counts(_clicks(spark, source, fmt, files_per_batch), "ad_id")
-    _run(counts, workdir, jobs.merge_counts_sink(counts_out, "ad_id", then=publish))
-    return jobs.latest_snapshot(spark, board_out).select("ad_id", "cnt", F.col("rank").cast("int"))
+    _run(counts, workdir, jobs.leaderboard_sink(out, "ad_id", n))
+    return jobs.latest_snapshot(spark, out, "ad_id string, cnt bigint, rank int").select("ad_id", "cnt", F.col("rank").cast("int"))
 
 
 def per_batch_word_counts(spark: SparkSession, source: str, workdir: str, fmt: str = "parquet",

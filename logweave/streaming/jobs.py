@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logweave.functions.time import valid_epoch_ms
 from logweave.sources.logs import parse_delimited
+from logweave.sources.sinks import numbered_folders
 from logweave.operators.text import line_tokens
 
 
@@ -116,32 +118,71 @@ def run_until_done(query: StreamingQuery, poll_s: float = 60) -> None:
         pass
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The output of the highest batch id written by ``snapshot_sink``."""
-    last = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{path}/batch_id={last}")
+def _last_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest batch id below ``path`` whose write was finished; None before the first."""
+    return max((n for n, done in numbered_folders(spark, path, "batch_id").items() if done), default=None)
 
 
-def merge_counts_sink(path: str, keys: str | list[str], then: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function for ``update`` mode: merge the batch's updated counts into the
-    previous snapshot (updated keys replace their old rows) and write the result as the batch's
-    snapshot.  Suits key sets too large to rewrite from state in ``complete`` mode.
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The output of the last batch written below ``path``; no rows if nothing was written yet."""
+    last = _last_batch(spark, path)
+    return spark.createDataFrame([], schema) if last is None else spark.read.parquet(f"{path}/batch_id={last}")
 
-    ``then(snapshot, batch_id)`` runs on the freshly written snapshot (e.g. a leaderboard).
+
+#: Every so many batches the whole result is written, all others write what has changed.
+COMPACT_EVERY = 50
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+                upto: int | None = None) -> DataFrame:
+    """The last row of each key in the batches that ``changed_rows_sink`` wrote below ``path``.
+
+    Only the last whole result and the changes after it are read.  A batch that is missing among them raises.
+    """
+    last = _last_batch(spark, path) if upto is None else upto
+    if last is None:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/batch_id={n}" for n in range(last - last % COMPACT_EVERY, last + 1)]
+    rows = (spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
+            .option("basePath", path).parquet(*folders))
+    return _last_per_key(rows, keys, schema.names, "batch_id")
+
+
+def _last_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
+    values = F.struct(*(c for c in columns if c not in keys))
+    return rows.groupBy(*keys).agg(F.max_by(values, order).alias("_v")).select(*keys, "_v.*").select(*columns)
+
+
+def changed_rows_sink(path: str, keys: str | Sequence[str]):
+    """A ``foreachBatch`` function for ``update`` mode: each batch stores the rows that it changed.
+
+    ``latest_rows`` puts the current result together.  A replayed batch overwrites its own folder.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = batch
+        rows = batch
+        if batch_id > 0:
+            # A missing batch raises: going on without it would lose every count seen so far.
+            before = latest_rows(batch.sparkSession, path, keys, batch.schema, batch_id - 1)
+            if batch_id % COMPACT_EVERY == 0:
+                both = before.withColumn("_n", F.lit(0)).unionByName(batch.withColumn("_n", F.lit(1)))
+                rows = _last_per_key(both, keys, batch.columns, "_n")
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def leaderboard_sink(path: str, key: str, n: int = 5):
+    """A ``foreachBatch`` function for ``update`` mode that stores the top ``n`` keys after each batch.
+
+    Counts only grow, so a key of the new board was on the board before or has changed in this batch; no
+    other counts are needed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_n", F.lit(1))
         if batch_id > 0:
-            # A missing snapshot raises: going on without it would lose every count seen so far.
-            previous = spark.read.parquet(f"{path}/batch_id={batch_id - 1}").alias("old")
-            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-            merged = (previous.join(batch.select(*keys).alias("new"), same, "left_anti")
-                      .unionByName(batch.select(*previous.columns)))
-        target = f"{path}/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        if then is not None:
-            then(spark.read.parquet(target), batch_id)
+            before = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id - 1}").select(*batch.columns)
+            rows = rows.unionByName(before.withColumn("_n", F.lit(0)))
+        board = leaderboard(_last_per_key(rows, [key], batch.columns, "_n"), key, n)
+        board.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write

@@ -26,6 +26,19 @@ def test_corpus_queries_match_sql(spark, data_dir, query, sql):
     assert_same_rows(query(spark, data_dir), data_dir, sql)
 
 
+def test_word_count_is_ordered_over_several_files(spark, data_dir, tmp_path):
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")  # one task for each stored file
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = [r.cnt for r in documents.word_count(spark, data_dir, str(tmp_path / "out")).collect()]
+        assert counts == sorted(counts, reverse=True)
+        lines = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
+        assert sorted(int(line.rpartition(",")[2]) for line in lines) == sorted(counts)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 _TOKEN = regex.compile(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{Nd}])+")
 
 

@@ -11,8 +11,9 @@ from logweave.operators.search import query_tokens
 from logweave.operators.tags import keyword_tags, stopword_list
 from logweave.operators.text import line_tokens
 from logweave.operators.weblogs import url_host
+from logweave.sources.jdbc import column_types
 from logweave.sources.sinks import publish_snapshot, write_json_partitioned
-from logweave.streaming.jobs import decode_records, merge_counts_sink
+from logweave.streaming.jobs import decode_records, changed_rows_sink
 
 
 def test_money_of_any_size(spark):
@@ -49,6 +50,21 @@ def test_kept_tables_merge(spark, tmp_path):
     assert sorted(r["value"] for r in again.collect()) == ["x", "z"]
 
 
+def test_kept_tables_after_an_empty_and_a_broken_off_write(spark, tmp_path):
+    names = lambda *rows: spark.createDataFrame(rows, "app_id string, app_name string")
+    publish_snapshot(spark, str(tmp_path), names(), replace_names)
+    publish_snapshot(spark, str(tmp_path), names(("1", "a")), replace_names)
+    (tmp_path / "version=2").mkdir()  # what a write leaves that breaks off
+    again = publish_snapshot(spark, str(tmp_path), names(("2", "b")), replace_names)
+    assert sorted(map(tuple, again.collect())) == [("1", "a"), ("2", "b")]
+    assert (tmp_path / "version=3" / "_SUCCESS").exists()
+
+
+def test_explicit_column_types(spark):
+    rows = spark.createDataFrame([("a", 1, 2)], "day string, `n x` bigint, d int")
+    assert column_types(rows, "jdbc:other:x") == "`day` VARCHAR(255), `n x` BIGINT, `d` INT"
+
+
 def test_folders_keep_empty_values(spark, tmp_path):
     write_json_partitioned(spark.createDataFrame([("", 1)], "k string, n int"), f"{tmp_path}/j", ["k"])
     assert spark.read.json(f"{tmp_path}/j").select("k").first()[0] == ""
@@ -56,7 +72,7 @@ def test_folders_keep_empty_values(spark, tmp_path):
 
 def test_missing_counts_raise_and_null_keys_merge(spark, tmp_path):
     rows = lambda n: spark.createDataFrame([(None, n), ("a", n)], "k string, cnt long")
-    sink = merge_counts_sink(str(tmp_path / "s"), "k")
+    sink = changed_rows_sink(str(tmp_path / "s"), "k")
     with pytest.raises(Exception):
         sink(rows(1), 5)
     sink(rows(1), 0)
