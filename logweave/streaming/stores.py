@@ -57,7 +57,7 @@ def store_decoded(records: DataFrame, workdir: str, topics: Sequence[str] = CLIC
     out = f"{workdir}/records"
     decoded = jobs.decode_records(records.where(F.col("topic").isin(list(topics))))
     jobs.run_until_done(jobs.start(decoded, f"{workdir}/checkpoint", jobs.snapshot_sink(out), output_mode="append"))
-    return decoded.sparkSession.read.schema(decoded.schema).parquet(out)
+    return decoded.sparkSession.read.parquet(out).select(*decoded.columns)
 
 
 def store_clicks(records: DataFrame, workdir: str, topics: Sequence[str] = CLICK_TOPICS) -> tuple[DataFrame, DataFrame]:
