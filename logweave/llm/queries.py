@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.decontamination import contamination
+from logweave.llm.infilling import fill_in_middle, restore
 from logweave.llm.katz import katz_scores
 from logweave.llm.language import identify_language
+from logweave.llm.manifest import fold as fold_proof
+from logweave.llm.manifest import leaf_digest, merkle_manifest, siblings
 from logweave.llm.near_duplicates import near_duplicates
+from logweave.llm.neighbours import best_matches
 from logweave.llm.packing import pack
 from logweave.llm.pages import extract_main_text
 from logweave.llm.repeated_text import remove_repeats
@@ -110,3 +114,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = katz_scores(docs, fold("doc_id", 10) != 0)
     return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for each document, and whether it still holds after line feeds were lost in half of them."""
+    docs = table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    harmed = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", leaf_digest([F.col(c) for c in (*fields, "text")]).alias("leaf"),
+                         leaf_digest([*(F.col(c) for c in fields), harmed]).alias("found"))
+    proven = merkle_manifest(leaves).withColumn("folded_root", fold_proof(F.col("row.found"), F.col("proof")))
+    return proven.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, with digests of the example and of the text rebuilt from it."""
+    docs = table(spark, folder, "documents").select("doc_id", fill_in_middle("text", "doc_id").alias("fim"))
+    return docs.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars", F.sha2("fim.output", 256).alias("output_sha256"),
+                       F.sha2(restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one, among all others."""
+    return best_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
