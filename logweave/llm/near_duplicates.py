@@ -1,11 +1,11 @@
 """Near-duplicate groups by MinHash: one-permutation signatures, banded buckets, star-shaped candidates.
 
-Documents whose signatures agree in a whole band share a bucket.  A bucket proposes only the pairs of its
-smallest document with the others, so the number of pairs grows with its size and not with the square.
-Pairs are confirmed on the full shingle sets.  Documents that are not yet connected with their bucket's
-centre form a new star around the next one, until a round confirms no further link.  Documents that then
-still share a bucket with another component are compared through their rarest shingles: two texts that are
-alike enough have one of those in common, so no link among them is missed, however large the bucket.
+Documents whose signatures agree in a whole band share a bucket.  A bucket proposes only the pairs of one
+document, its centre, with the others, so the number of pairs grows with its size and not with the square.
+The centre is the document that shares the most buckets with others: edited copies resemble their original
+more than each other.  Pairs are confirmed on the full shingle sets.  Documents that still share a bucket
+with another component are dealt into finer buckets by fresh hashes, each with a star of its own, until fresh
+buckets find no further link.
 
 Exact copies are joined before by a hash of their shingle set and take no part in the buckets, so a group
 of copies of any size costs one row each.
@@ -21,29 +21,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.shingles import band_keys, one_permutation_signatures, shingle_sets
+from logweave.llm.shingles import band_keys, one_permutation_signatures, reseeded, shingle_sets
 from logweave.llm.words import mix, word_runs
 from logweave.operators.graph import connected_components
 from logweave.session import materialize, scratch_tables
 
 #: Bands and signature columns in each: a pair with similarity 0.75 shares a bucket with probability 0.9999.
 BANDS, ROWS = 48, 6
+#: Bands and columns of the finer buckets: a pair with similarity 0.75 shares one with probability 0.999.
+FINE_BANDS, FINE_ROWS = 120, 10
 #: Least similarity of linked documents, in percent.
 PERCENT = 75
 
 
-def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(doc_id, n_shingles, copy_key, bands)`` of every row; equal shingle sets have equal copy keys."""
+def sketches(docs: DataFrame, doc_id: str, text: str, bands_of: int = BANDS, rows: int = ROWS, seed: int = 0) -> DataFrame:
+    """``(doc_id, n_shingles, copy_key, bands)`` of every row; equal shingle sets have equal copy keys.
+
+    Each ``seed`` gives bands of its own.
+    """
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, to, words in word_runs(batch.column(1)):
                 hashes, first = shingle_sets(words)
-                bands = band_keys(one_permutation_signatures(hashes, first, BANDS * ROWS), ROWS).view(np.int64)
+                drawn, begin_of = reseeded(hashes, first, seed)
+                bands = band_keys(one_permutation_signatures(drawn, begin_of, bands_of * rows), rows).view(np.int64)
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
                 key = mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
-                offsets = pa.array(np.arange(to - begin + 1, dtype=np.int32) * BANDS)
+                offsets = pa.array(np.arange(to - begin + 1, dtype=np.int32) * bands_of)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, to - begin), pa.array(np.diff(first)), pa.array(key),
                      pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
@@ -119,14 +125,31 @@ def rare_shingle_pairs(texts: DataFrame, groups: DataFrame, percent: int = PERCE
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def star_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each bucket's centre with its other members, from ``(doc_id, n, band)``.
+
+    ``n`` is the number of shingles; pairs whose sizes differ too much to be alike are left out.
+    """
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(members.join(sizes, "band"), "buckets")
+    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    centre = (shared.join(met, "doc_id").groupBy("band")
+              .agg(F.min(F.struct(-F.col("met"), "doc_id", "n")).alias("c")).select("band", "c.doc_id", "c.n").toDF("band", "centre", "centre_n"))
+    alike = 100 * F.least("n", "centre_n") >= PERCENT * F.greatest("n", "centre_n")
+    return (shared.join(centre, "band").where((F.col("doc_id") != F.col("centre")) & alike)
+            .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct())
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", exact: bool = False) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Documents are linked when 75 % or more of their united five-word shingles are shared (words split at
     ASCII white space, A-Z in lower case; a text of fewer words is one shingle).  ``component_id`` is the
     smallest id that a document reaches over links, itself included, and ``kept`` marks that document.
     Null and empty texts have no shingles and no links.  Rows that share an id are one document; rows
-    without an id have no component and are kept.  The result is stored; tables in between are deleted.
+    without an id have no component and are kept.  ``exact`` also compares the documents that share a rare
+    shingle with another component, which misses no link, but whose cost can grow with the square of a
+    family of related texts.  The result is stored; tables in between are deleted.
     """
     with scratch_tables(docs.sparkSession):
         texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -139,34 +162,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                             .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
         members = (filled.join(first.select("copy_key", F.col("first").alias("doc_id")), ["copy_key", "doc_id"], "left_semi")
                    .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
-        groups = None
+        members = materialize(members, "members")
+        groups, seed = None, 0
         while True:
-            centre = (members.groupBy("band").agg(F.min(F.struct("doc_id", "n")).alias("c"), F.max("doc_id").alias("last"))
-                      .where(F.col("c.doc_id") < F.col("last")).select("band", "c"))
-            members = materialize(members.select("band", "doc_id", "n").join(centre, "band")
-                                  .where(F.col("doc_id") != F.col("c.doc_id")), "buckets")
-            alike = 100 * F.least("n", "c.n") >= PERCENT * F.greatest("n", "c.n")
-            pairs = members.where(alike).select(F.col("c.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+            pairs = star_pairs(members)
             if groups is not None:
                 of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
                 pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
                          .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
             new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
-            done = new.isEmpty()
-            if not done or groups is None:
+            found = not new.isEmpty()
+            if found or groups is None:
                 links = links.unionByName(new)
                 groups = connected_components(links, src="a", dst="b")
-            if done:
+            if seed and not found:
+                break
+            part = F.coalesce("component", "doc_id")
+            left = members.select("band", "doc_id", "n").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            mixed = left.groupBy("band").agg(F.min(part).alias("least"), F.max(part).alias("most")).where("least < most")
+            open_ones = materialize(left.join(mixed, "band", "left_semi").select("doc_id").distinct(), "uncompared")
+            if open_ones.isEmpty():
                 break
-        part = F.coalesce("component", "doc_id")
-        left = members.select("band", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        mixed = left.groupBy("band").agg(F.min(part).alias("least"), F.max(part).alias("most")).where("least < most")
-        open_ones = materialize(left.join(mixed, "band", "left_semi").select("doc_id").distinct(), "uncompared")
-        if not open_ones.isEmpty():
-            pairs = rare_shingle_pairs(texts.join(open_ones.hint("merge"), "doc_id", "left_semi"), groups)
+            seed += 1
+            fresh = sketches(texts.join(open_ones.hint("merge"), "doc_id", "left_semi"), "doc_id", "text", FINE_BANDS, FINE_ROWS, seed)
+            members = materialize(fresh.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")), "members")
+        if exact:
+            pairs = rare_shingle_pairs(texts, groups)
             new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
-            if not new.isEmpty():
-                groups = connected_components(links.unionByName(new), src="a", dst="b")
+            groups = connected_components(links.unionByName(new), src="a", dst="b")
         found = (sketch.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
                  .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -33,6 +33,15 @@ def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarr
     return code, np.searchsorted(text, np.arange(n + 1))
 
 
+def reseeded(hashes: np.ndarray, first: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets with other hashes, one family for each ``seed``; seed 0 leaves them as they are."""
+    if seed:
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        hashes = mix(hashes + np.uint64(seed * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+        hashes = hashes[np.lexsort((hashes, text))]
+    return hashes, first
+
+
 def one_permutation_signatures(hashes: np.ndarray, first: np.ndarray, bins: int) -> np.ndarray:
     """One row of ``bins`` minima per set, from a single hash of each element.
 
