@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.words import Words, column_bytes, split, word_runs
+from logweave.llm.words import lowest_hashes, Words, column_bytes, split, word_runs
 
 #: Units in each direction.
 HIDDEN = 12
@@ -136,8 +136,10 @@ def train_tagger(docs: DataFrame, train: Column, text: str, lang: str) -> tuple[
     """A network and its languages, from a bounded sample of the rows for which ``train`` is true."""
     # A hash of the text picks the rows, so that the sample is the same in every run.
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (docs.where(train).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-            .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = (docs.where(train).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+             .where(F.col("lang").isNotNull() & F.col("text").isNotNull()))
+    rows = (known.join(known.groupBy("lang").agg(F.count("*").alias("n")), "lang")
+            .where(lowest_hashes("text", SAMPLE_ROWS, F.col("n")))
             .withColumn("row", F.row_number().over(pick)).where(F.col("row") <= SAMPLE_ROWS)
             .select("lang", F.array_join(F.slice(F.shuffle(F.split("text", r"\s+"), 7), 1, SAMPLE_WORDS), " ").alias("text"))
             .orderBy("lang", "text").toArrow())

@@ -27,16 +27,21 @@ GATHER = 16384
 #: Bytes of tokens in one batch of the result.
 BATCH_BYTES = 16 << 20
 
+#: Where a text contains this mark, it becomes the special token.
+END_OF_TEXT = "<|endoftext|>"
 #: How the byte-level BPE vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_tokenizer(path: str):
-    """The byte-level BPE tokenizer of a rank file (a base64 token and its id on each line)."""
+    """The byte-level BPE tokenizer of a rank file (a base64 token and its id on each line).
+
+    Its one special token, the mark between texts, has the id after all others.
+    """
     import tiktoken
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -120,7 +125,7 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out, waiting, n_waiting = load_tokenizer(tokenizer_file).encode_ordinary, None, {}, 0
+        encode, out, waiting, n_waiting = load_tokenizer(tokenizer_file).encode, None, {}, 0
 
         def fill(last: bool) -> None:
             """Pack what waits; remainders that fill no window wait on, or are cut if they are the last."""
@@ -147,7 +152,7 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
                                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("tokens", pa.binary())])
                 out = _Sequences(schema, capacity)
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = array("I", encode(body.as_py() or ""))
+                tokens = array("I", encode(body.as_py() or "", allowed_special="all"))
                 tokens.append(END)
                 total = len(tokens)
                 whole = total - total % capacity

@@ -32,18 +32,21 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisi
                    "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "sidebar", "aside", "widget",
                    "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login",
                    "search", "comment", "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "share", "sharing",
-                   "social", "copyright", "pagination", "pager", "toolbar", "form", "contentinfo", "complementary"}
+                   "social", "copyright", "pagination", "pager", "toolbar", "contentinfo", "complementary"}
 CONTENT_WORDS = {"article", "content", "main", "post", "entry", "story", "body", "text"}
-#: Words of names that say what a frame holds among other things (has-sidebar), and that do so beside a content word.
-HOLDING_WORDS, WRAPPING_WORDS = {"has", "with", "no", "without"}, {"wrap", "wrapper", "container", "layout"}
+#: Words of names that say what a frame or page holds or allows (has-sidebar, comments-open, search-page), and that
+#: do so beside a content word.
+HOLDING_WORDS, WRAPPING_WORDS = {"has", "with", "no", "without", "page", "open", "closed", "enabled", "disabled"}, {"wrap", "wrapper", "container", "layout"}
 #: Furniture that is itself made of articles: an article in it is no main text.
 LISTING_WORDS = {"comment", "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "ad", "ads", "advert", "adverts",
                  "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion"}
 #: How surely a block is furniture by its surroundings: perhaps (in a form, which may span the page), by name, for good.
 PERHAPS, NAMED, LISTED = 1, 2, 3
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<drop>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=drop)\s*>|\Z)|<option\b[^>]*>[^<]*"
-                    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>])*?)>""", re.S | re.I)
+#: Possessive parts leave one way to match, and a tag or comment without an end runs to the end of the page, so
+#: that the time to read a page grows with its length alone.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<drop>" + "|".join(RAW) + r")\b[^>]*+(?:>.*?(?:</(?P=drop)\s*>|\Z)|\Z)"
+                    r"""|<option\b[^>]*+>[^<]*|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?>"[^"]*+"|'[^']*+'|[^>])*+)(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -57,6 +60,10 @@ main words linked before linked after linked furniture content
 1 2 0.0 60 0.0 55 0.0 0 0
 1 9 0.0 40 0.1 70 0.0 0 0
 1 6 0.0 0 0.0 35 0.0 0 0
+1 7 0.0 8 0.0 7 0.0 0 0
+1 6 0.0 9 0.0 8 0.0 0 0
+1 9 0.0 6 0.0 6 0.0 0 0
+1 8 0.0 7 0.0 0 0.0 0 0
 1 22 0.0 3 0.0 33 0.0 0 0
 1 30 0.0 1 1.0 25 0.0 0 0
 1 45 0.2 30 0.0 12 0.0 0 0

@@ -3,8 +3,8 @@
 A suffix array puts equal strings side by side, but no task can hold the whole corpus, so the text is first
 dealt out in a way that keeps equal strings together:
 
-1. Every window of ``LENGTH`` bytes is represented by an anchor, the smallest hash among the ``GRAM``-byte
-   strings in it.  Equal windows have equal anchors.  Neighbouring windows mostly share theirs, so a text has
+1. Every window of the given length is represented by an anchor, the smallest hash among the strings of half
+   that length in it.  Equal windows have equal anchors.  Neighbouring windows mostly share theirs, so a text has
    one row for about every hundred bytes.
 2. Where an anchor's whole surroundings (all bytes of its windows) occur twice, all its windows are repeated;
    that takes a count and no text.  Copies of any number end here.
@@ -17,6 +17,7 @@ dealt out in a way that keeps equal strings together:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ from logweave.session import materialize
 
 #: Bytes of a string that may occur only once.
 LENGTH = 400
-#: Bytes of the strings that anchors are chosen from.
-GRAM = 200
 #: Surroundings of one anchor that are sorted together, and bytes in one suffix array.
 PART, SORT_BYTES = 1000, 1 << 20
 
@@ -61,22 +60,23 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor, surroundings, first, last)`` for one text: hashes, and the starts of the windows they serve."""
-    if len(data) < LENGTH:
+    part = length // 2
+    if len(data) < length:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    n = len(data) - GRAM + 1
+    n = len(data) - part + 1
     ranges = RangeHash(data)
     at = np.arange(n)
-    gram = ranges(at, at + GRAM)
+    gram = ranges(at, at + part)
     bits = np.uint64(int(n).bit_length())
     order = (gram >> bits << bits) | at.astype(np.uint64)  # equal strings: the first one
-    chosen = (_smallest(order, LENGTH - GRAM + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    chosen = (_smallest(order, length - part + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     last = np.append(first[1:], len(chosen)) - 1
     chosen = chosen[first]
-    around = mix(ranges(first, last + LENGTH) + (chosen - first).astype(np.uint64))
+    around = mix(ranges(first, last + length) + (chosen - first).astype(np.uint64))
     return gram[chosen].view(np.int64), around.view(np.int64), first, last
 
 
@@ -125,18 +125,18 @@ def two_stage_order(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def repeated_windows(data: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """Which window starts, among ``usable`` ones, have the same ``LENGTH`` bytes as another of them."""
-    order = two_stage_order(data, LENGTH)
+def repeated_windows(data: np.ndarray, usable: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Which window starts, among ``usable`` ones, have the same ``length`` bytes as another of them."""
+    order = two_stage_order(data, length)
     order = order[usable[order]]
-    code = RangeHash(data)(order, order + LENGTH)
+    code = RangeHash(data)(order, order + length)
     same = code[1:] == code[:-1]  # neighbours with a common prefix of the full length
     out = np.zeros(len(data), bool)
     out[order[1:][same]] = out[order[:-1][same]] = True
     return out
 
 
-def _sort_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows ``(anchor, part, parts, text_key, first, piece)``, grouped, to repeated windows and unsettled ones."""
     names = ["text_key", "first", "last", "window"]
 
@@ -148,14 +148,14 @@ def _sort_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(b"".join(pieces), np.uint8)
         row = np.repeat(np.arange(len(rows)), size)
         place = np.arange(len(data)) - begin[row]
-        usable = place + LENGTH <= size[row]
-        hit = repeated_windows(data, usable)
+        usable = place + length <= size[row]
+        hit = repeated_windows(data, usable, length)
         # Spans of neighbouring hits; the last bytes of a piece start no window, so none crosses pieces.
         step = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
         low, high = np.flatnonzero(step > 0), np.flatnonzero(step < 0) - 1
         # An anchor in several parts: one of each different window speaks for its part.
         open_ = np.flatnonzero(usable & (parts[row] > 1))
-        code, one = np.unique(RangeHash(data)(open_, open_ + LENGTH), return_index=True)
+        code, one = np.unique(RangeHash(data)(open_, open_ + length), return_index=True)
         low, high = np.concatenate([low, open_[one]]), np.concatenate([high, open_[one]])
         window = pa.array(np.concatenate([np.zeros(len(low) - len(code), np.int64), code.view(np.int64)]),
                           mask=np.arange(len(low)) < len(low) - len(code))
@@ -175,19 +175,19 @@ def _sort_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(waiting)
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     names = ["text_key", "anchor", "around", "first", "last"]
     for batch in batches:
         key = batch.column(0).to_numpy()
         for begin, to, data, offsets in runs(batch.column(1)):
-            found = [anchors(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            found = [anchors(data[a:b], length) for a, b in zip(offsets[:-1], offsets[1:])]
             owner = np.repeat(key[begin:to], [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(owner), *(pa.array(np.concatenate(c)) for c in zip(*found))], names=names)
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(text_key, first, last)``: starts of repeated windows in the texts of a frame ``(text_key, text)``."""
-    rows = materialize(texts.mapInArrow(_anchor_rows, "text_key long, anchor long, around long, first long, last long"), "anchors")
+    rows = materialize(texts.mapInArrow(partial(_anchor_rows, length=length), "text_key long, anchor long, around long, first long, last long"), "anchors")
     around = rows.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last")).alias("one"))
     around = materialize(around, "surroundings")
     several = around.groupBy("anchor").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
@@ -195,28 +195,29 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("variants") / PART)
     open_ = (around.join(several, "anchor")
              .select("anchor", F.pmod("around", parts).alias("part"), parts.alias("parts"), "one.*"))
-    first, length = F.col("first").cast("int"), (F.col("last") - F.col("first") + LENGTH).cast("int")
+    first, size = F.col("first").cast("int"), (F.col("last") - F.col("first") + length).cast("int")
     pieces = (open_.join(texts, "text_key")
-              .select("anchor", "part", "parts", "text_key", "first", F.substring(F.col("text").cast("binary"), first + 1, length).alias("piece"))
+              .select("anchor", "part", "parts", "text_key", "first", F.substring(F.col("text").cast("binary"), first + 1, size).alias("piece"))
               .dropDuplicates(["anchor", "part", "text_key", "first"])
               .repartition("anchor", "part").sortWithinPartitions("anchor", "part"))
-    found = materialize(pieces.mapInArrow(_sort_parts, "text_key long, first long, last long, window long"), "sorted-parts")
+    found = materialize(pieces.mapInArrow(partial(_sort_parts, length=length), "text_key long, first long, last long, window long"), "sorted-parts")
     windows = found.where(F.col("window").isNotNull())
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("window")
     return (settled.unionByName(found.where(F.col("window").isNull()).drop("window"))
             .unionByName(windows.join(twice, "window").drop("window")).distinct())
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False, length: int = LENGTH) -> DataFrame:
     """All rows and columns of ``docs`` with a struct column ``repeats``.
 
-    Every byte of the UTF-8 text that lies in a string of 400 bytes which also starts anywhere else, in the
+    Every byte of the UTF-8 text that lies in a string of ``length`` bytes which also starts anywhere else, in the
     same text or in another, is removed; strings are judged on the input.  ``repeats`` holds ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes; with ``as_text`` that is
-    a string, without characters of which only a part is left.  Null texts count as empty; texts under 400 bytes and unique texts stay whole; copies lose all their bytes.
+    a string, without characters of which only a part is left.  Null texts count as empty; shorter and unique
+    texts stay whole; copies lose all their bytes.  A column ``repeats`` of ``docs`` is replaced.
     """
     key, kind = F.xxhash64(F.coalesce(F.col(text), F.lit(""))), pa.string() if as_text else pa.binary()
-    spans = (repeated_spans(docs.select(key.alias("text_key"), F.col(text).alias("text")))
+    spans = (repeated_spans(docs.select(key.alias("text_key"), F.col(text).alias("text")), length)
              .groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("windows")))
 
     def cut(column: pa.Array, windows: pa.Array) -> pa.Array:
@@ -226,7 +227,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -
             own, gone = data[a:b], np.zeros(b - a, bool)
             if found.is_valid and len(found):
                 first, last = (found.values.field(i).to_numpy() for i in (0, 1))
-                gone = covered(first, last - first + LENGTH, b - a)
+                gone = covered(first, last - first + length, b - a)
             edges = int((np.diff(np.concatenate([[False], gone]).astype(np.int8)) > 0).sum())
             kept = own[~gone].tobytes()
             out.append((b - a, int(gone.sum()), edges, kept.decode("utf-8", "ignore") if as_text else kept))
@@ -236,4 +237,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -
 
     schema = f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{kind}>"
     marked = docs.select(F.struct("*").alias("row"), key.alias("text_key")).join(spans, "text_key", "left")
-    return marked.select("row.*", F.arrow_udf(cut, schema).asNondeterministic()(F.col("row")[text], "windows").alias("repeats"))
+    return marked.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "repeats"), F.arrow_udf(cut, schema).asNondeterministic()(F.col("row")[text], "windows").alias("repeats"))

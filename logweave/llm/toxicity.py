@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.words import PUNCTUATION, WHITE_SPACE, Words, mix, runs, split
+from logweave.llm.words import lowest_hashes, PUNCTUATION, WHITE_SPACE, Words, mix, runs, split
 
 #: Letters that a character may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -297,7 +297,8 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
                 lists = pa.ListArray.from_arrays(pa.array(first), pa.array((code % BUCKETS).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, to - at), lists], names=["y", "f"])
 
-    part = [rows.where(F.col("y") == y).orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS) for y in (0, 1)]
+    part = [rows.where((F.col("y") == y) & lowest_hashes("text", SAMPLE_ROWS, F.lit(n.get(y, 0)))).orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS)
+            for y in (0, 1)]
     sample = part[0].unionByName(part[1]).mapInArrow(features, "y int, f array<int>").toArrow()
     x, y = np.zeros((len(sample), max(1, len(top))), np.float32), sample["y"].to_numpy().astype(np.float32)
     lists = sample["f"].combine_chunks()

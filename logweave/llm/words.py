@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes that separate words: the ASCII white space characters.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
@@ -26,6 +28,15 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def lowest_hashes(text: str, wanted: int, n: Column) -> Column:
+    """True for about four times ``wanted`` of ``n`` rows, those whose text has the lowest hashes.
+
+    Picking ``wanted`` rows by their hash then moves a bounded number of texts, however many there are.
+    """
+    share = F.least(F.lit(1.0), 4.0 * wanted / F.greatest(n, F.lit(1)))
+    return F.xxhash64(text).cast("double") <= share * 2.0 ** 64 - 2.0 ** 63
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit mixer (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * _M1

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -108,16 +109,20 @@ def test_near_duplicates_behind_unlike_ones(spark):
     assert found[151] == found[150] == 150
 
 
-@pytest.mark.parametrize("part", [1000, 1])
-def test_repeated_text(docs, monkeypatch, part):
+def test_near_duplicates_with_exact_search(docs):
+    assert sorted(near_duplicates(docs, exact=True).collect(), key=str) == sorted(near_duplicates(docs).collect(), key=str)
+
+
+@pytest.mark.parametrize("part,length", [(1000, 400), (1, 400), (1000, 160), (1, 25)])
+def test_repeated_text(docs, monkeypatch, part, length):
     monkeypatch.setattr(repeated_text, "PART", part)
     texts = [(r.text or "").encode() for r in docs.collect()]
-    seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
-    for row in repeated_text.remove_repeats(docs).collect():
+    seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    for row in repeated_text.remove_repeats(docs, length=length).collect():
         t, gone = (row.text or "").encode(), set()
-        for i in range(len(t) - 399):
-            if seen[t[i:i + 400]] > 1:
-                gone.update(range(i, i + 400))
+        for i in range(len(t) - length + 1):
+            if seen[t[i:i + length]] > 1:
+                gone.update(range(i, i + length))
         assert (row.repeats.n_bytes, row.repeats.n_removed) == (len(t), len(gone)) and row.n in (1, None)
         assert row.repeats.kept == bytes(b for i, b in enumerate(t) if i not in gone)
 
@@ -136,6 +141,23 @@ def test_packing(docs):
             assert b"".join(p for _, p in pieces) == np.array(encode(doc.text or "") + [0], "<u4").tobytes()
 
 
+def test_packed_ids_are_those_of_the_tokenizers_library(spark):
+    """Also where a text holds the mark between texts; each sequence is filled without gaps."""
+    from tokenizers import Tokenizer
+    texts = ["a<|endoftext|>b", "<|endoftext|>", " <|ENDOFTEXT|> <|endoftext|", "don't  stop\n\n 1234 ünï 漢字 \U0001F600\t.", " ".join(made_up(6, 3000)), ""]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = pack(frame, tokenizer_file()).collect()
+    for i, text in enumerate(texts):
+        ids = np.array(library.encode(text, add_special_tokens=False).ids + [0], "<u4")
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert b"".join(bytes(r.tokens) for r in pieces) == ids.tobytes() and {r.doc_tokens for r in pieces} == {len(ids)}
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+
+
 def test_katz_probabilities(spark, docs):
     model, counts = fit(docs.select("text"), frequent_pair=1e-3)
     p = {r.word: 10 ** float(model.unigram(np.array([r.n]))[0]) for r in counts.collect()}
@@ -240,9 +262,32 @@ def test_page_text_weighs_names_and_densities(page):
     assert main_text(page.format(html), default_tree()) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='long-form'>{}</div>", "<div id='content' class='comments-open'>{}</div>", "<div class='search-page'>{}</div>"])
+def test_page_text_in_frames_with_misleading_names(page):
+    html, text = article(25, 45, 30)
+    assert main_text(page.format(html), default_tree()) == text
+
+
+def test_short_paragraphs_without_names_are_text():
+    html, text = article(6, 9, 7, 8)
+    assert main_text(f"<html><body>{html}</body></html>", default_tree()) == text
+
+
+@pytest.mark.parametrize("end", ["<a " + " ".join(f'd{i}="{i}"' for i in range(1000)), "<a <b " * 20000, '<a x="' * 20000, "<script " * 20000, "<!" * 20000])
+def test_pages_that_end_inside_a_tag_take_no_time(end):
+    html, text = article(40, 25, 60)
+    begin = time.perf_counter()
+    assert main_text(html + end, default_tree()) == text
+    assert time.perf_counter() - begin < 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == repeated_text.remove_repeats(none).count() == pack(none, tokenizer_file()).count() == 0
+    assert none.select(quality_rules("text"), contamination("text", none.select(F.col("row").alias("item_id"), "text"))).count() == 0
+    assert none.select(extract_main_text("text"), toxicity("text", none.select("text", F.col("n").alias("toxic")))).count() == 0
+    assert none.select(identify_language(none.withColumn("lang", F.col("row")), F.lit(True))).count() == 0
     assert katz_scores(none, F.lit(True)).count() == resample(none, none.select("text")).count() == 0
 
 
