@@ -17,6 +17,9 @@ from logweave.llm.repeated_text import remove_repeats
 from logweave.llm.repetition import quality_rules
 from logweave.session import materialize, scratch_tables
 
+#: Bytes of a string that may occur only once: a passage of fifty short words, or of thirty long ones.
+REPEAT_BYTES = 160
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short (so also null texts) or repeat themselves."""
@@ -31,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once out of the texts; no document is dropped."""
-    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "text"), as_text=True)
+    """Cut strings of 160 bytes that occur more than once out of the texts; no document is dropped."""
+    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "text"), as_text=True, length=REPEAT_BYTES)
     rest = F.when(F.col("row.text").isNotNull(), F.col("repeats.kept"))
     new = {"text": rest, "n_chars": F.char_length(rest).cast("long")}
     return cut.select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns))
