@@ -4,8 +4,7 @@ Documents whose signatures agree in a whole band share a bucket.  A bucket propo
 document, its centre, with the others, so the number of pairs grows with its size and not with the square.
 The centre is the document that shares the most buckets with others: edited copies resemble their original
 more than each other.  Pairs are confirmed on the full shingle sets.  Documents that still share a bucket
-with another component are dealt into finer buckets by fresh hashes, each with a star of its own, until fresh
-buckets find no further link.
+with another component are dealt into finer buckets by fresh hashes, each with a star of its own.
 
 Exact copies are joined before by a hash of their shingle set and take no part in the buckets, so a group
 of copies of any size costs one row each.
@@ -125,13 +124,17 @@ def rare_shingle_pairs(texts: DataFrame, groups: DataFrame, percent: int = PERCE
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
 
 
-def star_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of each bucket's centre with its other members, from ``(doc_id, n, band)``.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``(band, doc_id, n, size)``: the members of all buckets with two or more."""
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(members.join(sizes, "band"), "buckets")
+
+
+def star_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each bucket's centre with its other members, from ``shared_buckets``.
 
     ``n`` is the number of shingles; pairs whose sizes differ too much to be alike are left out.
     """
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(members.join(sizes, "band"), "buckets")
     met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centre = (shared.join(met, "doc_id").groupBy("band")
               .agg(F.min(F.struct(-F.col("met"), "doc_id", "n")).alias("c")).select("band", "c.doc_id", "c.n").toDF("band", "centre", "centre_n"))
@@ -140,14 +143,16 @@ def star_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", exact: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fine_rounds: int = 1,
+                    exact: bool = False) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Documents are linked when 75 % or more of their united five-word shingles are shared (words split at
     ASCII white space, A-Z in lower case; a text of fewer words is one shingle).  ``component_id`` is the
     smallest id that a document reaches over links, itself included, and ``kept`` marks that document.
     Null and empty texts have no shingles and no links.  Rows that share an id are one document; rows
-    without an id have no component and are kept.  ``exact`` also compares the documents that share a rare
+    without an id have no component and are kept.  ``fine_rounds`` is how often documents that share a bucket
+    with another component are dealt into fresh, finer buckets.  ``exact`` also compares the documents that share a rare
     shingle with another component, which misses no link, but whose cost can grow with the square of a
     family of related texts.  The result is stored; tables in between are deleted.
     """
@@ -162,30 +167,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
         members = (filled.join(first.select("copy_key", F.col("first").alias("doc_id")), ["copy_key", "doc_id"], "left_semi")
                    .select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
-        members = materialize(members, "members")
-        groups, seed = None, 0
-        while True:
-            pairs = star_pairs(members)
-            if groups is not None:
-                of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
-                pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                         .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
-            new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")
-            found = not new.isEmpty()
-            if found or groups is None:
-                links = links.unionByName(new)
-                groups = connected_components(links, src="a", dst="b")
-            if seed and not found:
-                break
-            part = F.coalesce("component", "doc_id")
-            left = members.select("band", "doc_id", "n").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        shared = shared_buckets(members)
+        # Whole texts are shuffled once; all comparisons read the few that share a bucket.
+        near = materialize(texts.join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "near-texts")
+        links = links.unionByName(materialize(similar_pairs(materialize(star_pairs(shared), "pairs"), near), "links"))
+        groups = connected_components(links, src="a", dst="b")
+        for seed in range(1, fine_rounds + 1):
+            of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+            part = F.coalesce("doc_id_group", "doc_id")
+            left = shared.select("band", "doc_id").join(of("doc_id"), "doc_id", "left")
             mixed = left.groupBy("band").agg(F.min(part).alias("least"), F.max(part).alias("most")).where("least < most")
             open_ones = materialize(left.join(mixed, "band", "left_semi").select("doc_id").distinct(), "uncompared")
-            if open_ones.isEmpty():
+            fresh = sketches(near.join(open_ones.hint("merge"), "doc_id", "left_semi"), "doc_id", "text", FINE_BANDS, FINE_ROWS, seed)
+            shared = shared_buckets(materialize(fresh.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")), "members"))
+            pairs = (star_pairs(shared).join(of("a"), "a", "left").join(of("b"), "b", "left")
+                     .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
+            new = materialize(similar_pairs(materialize(pairs, "pairs"), near), "links")
+            if new.isEmpty():
                 break
-            seed += 1
-            fresh = sketches(texts.join(open_ones.hint("merge"), "doc_id", "left_semi"), "doc_id", "text", FINE_BANDS, FINE_ROWS, seed)
-            members = materialize(fresh.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")), "members")
+            links = links.unionByName(new)
+            groups = connected_components(links, src="a", dst="b")
         if exact:
             pairs = rare_shingle_pairs(texts, groups)
             new = materialize(similar_pairs(materialize(pairs, "pairs"), texts), "links")

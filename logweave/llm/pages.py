@@ -63,7 +63,6 @@ main words linked before linked after linked furniture content
 1 7 0.0 8 0.0 7 0.0 0 0
 1 6 0.0 9 0.0 8 0.0 0 0
 1 9 0.0 6 0.0 6 0.0 0 0
-1 8 0.0 7 0.0 0 0.0 0 0
 1 22 0.0 3 0.0 33 0.0 0 0
 1 30 0.0 1 1.0 25 0.0 0 0
 1 45 0.2 30 0.0 12 0.0 0 0

@@ -270,8 +270,9 @@ def test_page_text_in_frames_with_misleading_names(page):
 
 
 def test_short_paragraphs_without_names_are_text():
-    html, text = article(6, 9, 7, 8)
-    assert main_text(f"<html><body>{html}</body></html>", default_tree()) == text
+    """Only a short block at the very end is taken for a footer."""
+    (html, text), (last, _) = article(6, 9, 7), article(8)
+    assert main_text(f"<html><body>{html}{last}</body></html>", default_tree()) == text
 
 
 @pytest.mark.parametrize("end", ["<a " + " ".join(f'd{i}="{i}"' for i in range(1000)), "<a <b " * 20000, '<a x="' * 20000, "<script " * 20000, "<!" * 20000])
