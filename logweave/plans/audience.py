@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import audience, dictionary, geo, graph, identity, profiles
+from logweave.operators import audience, click_rate, dictionary, geo, graph, identity, profiles
 from logweave.plans import adlog
 from logweave.session import materialize, scratch_path, scratch_tables
 from logweave.sources.adlog import AD_LOG_FIELDS, load_clean
@@ -47,6 +47,11 @@ def exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.exposure_response(identity.without_junk_imei(adlog.ad_events(spark, data_dir)))
 
 
+def click_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clicks per impression of each kind of bid request, learned from the log's impressions and clicks."""
+    return click_rate.click_rates(adlog.ad_events(spark, data_dir))
+
+
 def hashed_id_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device behind each hashed device id of the log."""
     return identity.match_hashed_ids(adlog.ad_events(spark, data_dir))
