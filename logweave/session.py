@@ -87,6 +87,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def materialize(df: DataFrame, name: str, keep: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
@@ -95,11 +106,13 @@ def materialize(df: DataFrame, name: str, keep: bool = False, by: Sequence[str]
     files survive the loss of any executor.  They stay until the innermost ``scratch_tables``
     block ends; with ``keep`` they outlive it and belong to the block around it, if there is one.
     The columns ``by`` become folders, so that a filter on them reads only its own files.
+    The write's shuffle files are deleted as soon as it is done, not when the driver next collects garbage.
     """
     path = scratch_path(df.sparkSession, name)
     blocks = _blocks.get()[:-1] if keep else _blocks.get()
     if blocks:
         blocks[-1].append(path)
-    df.write.partitionBy(*by).parquet(path)
+    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.partitionBy(*by).parquet(path)
     reader = df.sparkSession.read.schema(df.schema) if by else df.sparkSession.read
     return reader.parquet(path).select(*df.columns) if by else reader.parquet(path)
