@@ -26,8 +26,9 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Log-probabilities of the channel: a letter as itself, a look-alike, a mark put between letters, and a
 #: look-alike that stands for no letter.
 AS_IS, DISGUISED, INSERTED, IGNORED = -0.1, -1.0, -3.0, -14.0
-#: Longest disguised word that is decoded as one; longer ones are decoded in parts of this size.
-LATTICE = 32
+#: Longest disguised word that is decoded as one.  Longer ones are decoded in parts of this size, each of which
+#: starts in the middle of the one before, so every string of half the size lies whole in some part.
+LATTICE = 64
 
 #: Bytes of text that a task handles at once.
 RUN = 1 << 20
@@ -179,7 +180,8 @@ def _restored(data: np.ndarray, offsets: np.ndarray, bigrams: np.ndarray) -> tup
     """``(text, bytes, offsets)`` of the restored words, each between spaces."""
     data = with_plain_marks(_LOWER[data])
     found = list(disguised_words(data, split(data, offsets, WHITE_SPACE, lower=False)))
-    parts = [(t, w[i:i + LATTICE]) for t, w in found for i in range(0, len(w), LATTICE)]
+    step = LATTICE // 2
+    parts = [(t, w[i:i + LATTICE]) for t, w in found for i in range(0, max(1, len(w) - step), step)]
     known = sorted({w for _, w in parts}, key=len)
     answer = {}
     for at in range(0, len(known), 2048):

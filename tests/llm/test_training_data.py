@@ -219,9 +219,11 @@ def test_toxicity_sees_through_disguise(spark):
     # "zorbit" stands for an insult; all other words are invented too.
     rows = [(" ".join(made_up(i, 40) + ["zorbit"] * (i % 2)), i % 2) for i in range(120)]
     labelled = spark.createDataFrame(rows, "text string, toxic int")
-    probe = ["you z0rbit", "a z o r b i t", "zorrrrbit", "YOU Z0RBIT", "quite fine", "", None]
+    # Also in a word that is too long to be decoded in one go, wherever it stands.
+    long = ["a-b-" * n + "z-0-r-b-1-t" + "-b-a" * 30 for n in range(12, 20)]
+    probe = ["you z0rbit", "a z o r b i t", "zorrrrbit", "YOU Z0RBIT", *long, "quite fine", "", None]
     score = [r[0] for r in spark.createDataFrame([(p,) for p in probe], "text string").coalesce(1).select(toxicity("text", labelled)).collect()]
-    assert min(score[:4]) > 0.3 > max(score[4:])
+    assert min(score[:-3]) > 0.3 > max(score[-3:])
 
 
 def test_page_text(spark):
