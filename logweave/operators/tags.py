@@ -38,6 +38,8 @@ OTHER_LABEL = "_"
 
 # Keywords that never become tags.
 DEFAULT_STOPWORDS = ["高清在线", "免费观看", "最新版"]
+#: Most words of a stop-word table.
+MAX_STOPWORDS = 10_000
 
 
 def tag(text: Column, weight: int = 1) -> Column:
@@ -105,7 +107,7 @@ def keyword_tags(stopwords: Sequence[str] = DEFAULT_STOPWORDS, min_len: int = 3,
 
     Words are not trimmed (spaces count in the length and stay in the tag) and a word repeated
     in one event is tagged each time.  The stop list is a short literal set checked inside the
-    projection, so no join is needed; ``audience.keyword_audience`` takes a table of any size.
+    projection, so no join is needed; ``stopword_list`` reads it from a table.
     """
     words = F.split(F.col("keywords"), r"\|", -1)
     kept = F.filter(words, lambda w: (F.length(w) >= min_len) & (F.length(w) <= max_len)
@@ -113,6 +115,17 @@ def keyword_tags(stopwords: Sequence[str] = DEFAULT_STOPWORDS, min_len: int = 3,
     return F.transform(kept, lambda w: tag(F.concat(F.lit("K"), w)))
 
 
+def stopword_list(table: DataFrame, word: str = "word", most: int = MAX_STOPWORDS) -> list[str]:
+    """The distinct words of a stop-word table.  They become part of the plan, so more than ``most`` are refused.
+
+    ``audience.keyword_audience`` leaves out the words of a table of any size, by a join.
+    """
+    words = [r[0] for r in table.select(word).where(F.col(word).isNotNull()).distinct().take(most + 1)]
+    if len(words) > most:
+        raise ValueError(f"the stop-word table has more than {most} words")
+    return sorted(words)
+
+
 def location_tags(keep_blank: bool = False) -> Column:
     """``ZP`` + province and ``ZC`` + city; blank values are skipped unless ``keep_blank``."""
     province, city = F.col("provincename"), F.col("cityname")
