@@ -5,8 +5,8 @@ Counting and scoring are Spark jobs over partitioned count tables:
 1. every task counts the words of its training texts; the sums are written as a table of word counts;
 2. all word pairs are counted and summed in the same way, and give every word its backoff weight;
 3. every task scores its texts with the frequent words and pairs, whose number is bounded because each
-   of them makes up a fixed part of the corpus, and asks the tables for all other words and pairs by a
-   join.  No hot word or pair takes part in that join.
+   of them makes up a fixed part of the corpus, and asks for all other words and pairs.  Questions and
+   tables meet in buckets whose number grows with the corpus.  No hot word or pair is among them.
 
 Counts up to five are discounted by Good-Turing estimates.  What the discounts set free goes to the next
 lower order, through backoff weights that make the probabilities of all known words, the end of the text
@@ -18,18 +18,20 @@ unigram scores and backoff weights, and of what each known pair gains over backi
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.words import Words, mix, word_runs
-from logweave.session import materialize
+from logweave.session import materialize, scratch_tables
 
 #: A word is frequent if it makes up this part of all training tokens; there are at most 1 / part such words.
 FREQUENT_WORD = 1e-6
@@ -37,6 +39,10 @@ FREQUENT_WORD = 1e-6
 FREQUENT_PAIR = 1e-6
 #: Largest count that is discounted.
 DISCOUNTED = 5
+#: Rare words and pairs are looked up in buckets, one for about this many training tokens.
+BUCKET_TOKENS = 2 << 20
+#: The sums that are made for each text.
+SUMS = ["n_known", "base_score", "score"]
 #: The hash that stands for the end of a text, and for the place before its first word.
 END = np.int64(0x5BD1E995)
 #: Set in the ids of rare words and of pairs with one, which are hashes; the other ids are small numbers.
@@ -67,7 +73,8 @@ class KatzModel:
     ``words`` (sorted hashes), ``word_counts`` and ``backoff`` (log10 weight after the word) belong
     together, as do ``pairs`` (sorted pair ids) and ``gains`` (log10 of the pair's probability over that of
     backing off).  ``rest`` has all other words and pairs, as ``(id, n, score)``: a word's count, and by how
-    much its unigram score and backoff weight exceed an unknown word's; or a pair's gain, without a count.
+    much its unigram score and backoff weight exceed an unknown word's; or a pair's gain, with a count of 0.
+    They are dealt out over ``buckets`` and packed.
     """
 
     tokens: int
@@ -81,6 +88,10 @@ class KatzModel:
     gains: np.ndarray
     rest: DataFrame | None = None
 
+    @property
+    def buckets(self) -> int:
+        return self.tokens // BUCKET_TOKENS + 1
+
     def unigram(self, count: np.ndarray) -> np.ndarray:
         """log10 probability of words with these counts; a count of 0 is any unknown word."""
         return np.log10(np.where(count > 0, discounted(count, self.ratio) / (self.tokens + 1), self.unknown))
@@ -216,8 +227,82 @@ def _add_pairs(model: KatzModel, texts: DataFrame, words: DataFrame, least: floa
     top = gains(pairs.where(F.col("n") >= least)).toArrow()
     order = np.argsort(top["id"].to_numpy())
     model.pairs, model.gains = top["id"].to_numpy()[order], top["score"].to_numpy()[order]
-    model.rest = (words.where("id < 0").select("id", "n", (F.col("unigram") + F.col("backoff") - math.log10(model.unknown)).alias("score"))
-                  .unionByName(gains(pairs.where(F.col("n") < least)).withColumn("n", F.lit(None).cast("long"))))
+    rest = (words.where("id < 0").select("id", "n", (F.col("unigram") + F.col("backoff") - math.log10(model.unknown)).alias("score"))
+            .unionByName(gains(pairs.where(F.col("n") < least)).withColumn("n", F.lit(0).cast("long"))))
+    model.rest = materialize(_pack_rest(rest, model.buckets), "rare-words-and-pairs", keep=True)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The bytes of an array of numbers, few if the numbers are small or alike in their high bytes."""
+    values = np.ascontiguousarray(values)
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` numbers that ``packed`` wrote."""
+    size = np.dtype(kind).itemsize
+    raw = pa.decompress(data, n * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
+
+
+def by_bucket(ids: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``(bucket, places)`` of ids dealt out by their hash; the places are in the order of the ids."""
+    bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((ids, bucket))
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for places in np.split(order, starts[1:]) if len(order) else ():
+        yield int(bucket[places[0]]), places
+
+
+def _pack_rest(rest: DataFrame, buckets: int) -> DataFrame:
+    """``(bucket, size, ids, counts, scores)``: the rows of ``rest`` as packed arrays in the order of their ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= BUCKET_TOKENS):
+                table, held = pa.Table.from_batches(held), []
+                ids, n, score = (table[c].to_numpy() for c in ("id", "n", "score"))
+                rows = [(b, len(at), packed(np.diff(ids[at], prepend=0)), packed(n[at]), packed(score[at]))
+                        for b, at in by_bucket(ids, buckets)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "size", "ids", "counts", "scores"])
+
+    return rest.select("id", "n", F.col("score").cast("float")).mapInArrow(run, "bucket long, size long, ids binary, counts binary, scores binary")
+
+
+def _answer(asked: pa.Table, rest: pa.Table) -> pa.Table:
+    """Look up one bucket: what the ids that a run of texts asks for add to the sums of each of its texts."""
+    parts = [(unpacked(r["ids"], r["size"], np.int64).cumsum(), unpacked(r["counts"], r["size"], np.int64),
+              unpacked(r["scores"], r["size"], np.float32)) for r in rest.to_pylist()]
+    ids, counts, scores = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
+    order = np.argsort(ids)
+    ids, counts, scores = ids[order], counts[order], scores[order]
+    questions = asked.filter(pc.is_valid(asked["ids"]))
+    rows = []
+    for run, size, wanted, texts in zip(*(questions[c].to_pylist() for c in ("run", "size", "ids", "texts"))):
+        place, known = find(ids, unpacked(wanted, size, np.int64).cumsum())
+        place, texts = place[known], unpacked(texts, size, np.int32)[known]
+        texts, text = np.unique(texts, return_inverse=True)
+        n = counts[place]
+        sums = (np.bincount(text, v, len(texts)) for v in (n > 0, np.log10(n / 0.1 + 1), scores[place]))
+        rows.append((run, len(texts), packed(texts), *map(packed, sums)))
+    answers = pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, [pa.int64()] * 2 + [pa.binary()] * 4)],
+                       names=["run", "size", "texts", *SUMS])
+    own = asked.filter(pc.is_valid(asked["own"])).select(["run", "own"])
+    return pa.concat_tables([own, answers], promote_options="default")
+
+
+def _add_up(run: pa.Table) -> pa.Table:
+    """The rows of one run of texts, with all answers added to their sums."""
+    own = pa.Table.from_struct_array(run["own"].drop_null().combine_chunks().flatten())
+    sums = {c: own[c].to_numpy().astype(np.float64) for c in SUMS}
+    for row in run.filter(pc.is_valid(run["texts"])).select(["size", "texts", *SUMS]).to_pylist():
+        texts = unpacked(row["texts"], row["size"], np.int32)
+        for c in SUMS:
+            sums[c][texts] += unpacked(row[c], row["size"], np.float64)
+    return pa.table([own["doc_id"], own["n_tokens"], sums["n_known"].astype(np.int64), sums["base_score"], sums["score"]],
+                    names=["doc_id", "n_tokens", *SUMS])
 
 
 def katz_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text",
@@ -227,22 +312,31 @@ def katz_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     Returns a row for each row of ``docs``: ``doc_id``, ``n_tokens`` (words split at ASCII white space with
     A-Z in lower case, and one end), ``n_known`` (tokens that occur in training texts), ``train_tokens``,
     ``base_score`` (add-0.1 unigrams) and ``score`` (this model), both as log10 probabilities.  Null and
-    empty texts consist of the end alone; rows with repeated or null ids are scored one by one.
+    empty texts consist of the end alone; rows with repeated or null ids are scored one by one.  The result
+    is stored; tables in between are deleted.
     """
-    model, _ = fit(docs.where(train).select(text), frequent_word, frequent_pair)
+    with scratch_tables(docs.sparkSession):
+        with scratch_tables(docs.sparkSession):
+            model, _ = fit(docs.where(train).select(text), frequent_word, frequent_pair)
+        return materialize(_scores(docs.select(doc_id, text), model), "language-model-scores", keep=True)
+
+
+def _scores(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """Score the texts in the second column of ``docs``, whose first one has their ids."""
     shared = docs.sparkSession.sparkContext.broadcast(replace(model, rest=None))
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    own = f"doc_id: {id_type}, n_tokens: long, n_known: long, base_score: double, score: double"
+    columns = f"doc_id {docs.schema[0].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    own_type = f"array<struct<{columns.replace(' ', ':').replace(',:', ',')}>>"
+    buckets = model.buckets
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, row = shared.value, np.int64(TaskContext.get().partitionId()) << 33
+        m, number = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
-            for begin, to, words in word_runs(batch.column(1)):
+            for begin, to, words in word_runs(batch.column(1), run_bytes=16 << 20):
                 token, context, first = tokens_of(words)
                 word = word_ids(m.words, token)
                 pair = pair_ids(word_ids(m.words, context), word, len(m.words))
                 frequent, (place, seen) = word >= 0, find(m.pairs, pair)
-                # Words that are not frequent count as unknown until the join.
+                # Words that are not frequent count as unknown until they are looked up.
                 count = np.zeros(len(token), np.int64)
                 count[frequent] = m.word_counts[word[frequent]]
                 base, score = m.additive(count), m.unigram(count)
@@ -250,26 +344,22 @@ def katz_scores(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 score[seen] += m.gains[place[seen]]
                 sums = [np.add.reduceat(v, first[:-1]) for v in (frequent.astype(np.int64), base, score)]
                 n = to - begin
-                ids, text_of = row + np.arange(n), np.repeat(np.arange(n), np.diff(first))
-                # A text's own row: its id is no word's, and spreads over all tasks of the join.
-                texts = pa.StructArray.from_arrays([batch.column(0).slice(begin, n), pa.array(np.diff(first)), *map(pa.array, sums)],
-                                                   names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64) | RARE), texts],
-                                                 names=["row", "id", "own"])
-                asked = np.concatenate([word[~frequent], pair[~seen]])
-                of = np.concatenate([text_of[~frequent], text_of[~seen]])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[of]), pa.array(asked), pa.nulls(len(of), texts.type)],
-                                                 names=["row", "id", "own"])
-                row += n
-
-    asked = docs.select(doc_id, text).mapInArrow(run, f"row long, id long, own struct<{own}>")
-    n = F.col("n")
-    joined = asked.join(model.rest, "id", "left").select(
-        "row", "own.doc_id", "own.n_tokens",
-        F.coalesce("own.n_known", n.isNotNull().cast("long")).alias("n_known"),
-        F.coalesce("own.base_score", F.log10((n + 0.1) / 0.1), F.lit(0.0)).alias("base_score"),
-        F.coalesce("own.score", "score", F.lit(0.0)).alias("score"))
-    return (joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-                                      *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
-            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
+                texts = pa.StructArray.from_arrays([batch.column(0).slice(begin, n), *map(pa.array, (np.diff(first), *sums))],
+                                                   names=["doc_id", "n_tokens", *SUMS])
+                text = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
+                asked, text = np.concatenate([word[~frequent], pair[~seen]]), np.concatenate([text[~frequent], text[~seen]])
+                rows = [(b, len(at), packed(np.diff(asked[at], prepend=0)), packed(text[at])) for b, at in by_bucket(asked, buckets)]
+                # The texts' own row goes along with one of the questions' buckets.
+                bucket, size, ids, of = zip((number % buckets, n, None, None), *rows)
+                own = pa.ListArray.from_arrays(pa.array([0] + [n] * len(bucket), pa.int32()), texts,
+                                               mask=pa.array([False] + [True] * len(rows)))
+                yield pa.RecordBatch.from_arrays([pa.array([number] * len(bucket)), pa.array(bucket), pa.array(size),
+                                                  pa.array(ids, pa.binary()), pa.array(of, pa.binary()), own],
+                                                 names=["run", "bucket", "size", "ids", "texts", "own"])
+                number += 1
+
+    asked = docs.mapInArrow(run, f"run long, bucket long, size long, ids binary, texts binary, own {own_type}")
+    answers = asked.groupBy("bucket").cogroup(model.rest.groupBy("bucket")).applyInArrow(
+        _answer, f"run long, own {own_type}, size long, texts binary, n_known binary, base_score binary, score binary")
+    return (answers.groupBy("run").applyInArrow(_add_up, columns)
+            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
