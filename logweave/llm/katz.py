@@ -129,34 +129,67 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, np.concatenate([[END], token[:-1]]), words.first + np.arange(words.n_texts + 1)
 
 
-def _counts(texts: DataFrame, count, schema: str) -> DataFrame:
-    """Run ``count(words)`` -> arrays over all texts and add up the last column by the others."""
-    names = [field.split()[0] for field in schema.split(", ")]
+def packed(values: np.ndarray) -> bytes:
+    """The bytes of an array of numbers, few if the numbers are small or alike in their high bytes."""
+    values = np.ascontiguousarray(values)
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` numbers that ``packed`` wrote."""
+    size = np.dtype(kind).itemsize
+    raw = pa.decompress(data, n * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words in word_runs(batch.column(0), run_bytes=32 << 20):
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in count(words)], names=names)
 
-    return texts.mapInArrow(run, schema).groupBy(*names[:-1]).agg(F.sum(names[-1]).alias(names[-1]))
+def by_bucket(ids: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``(bucket, places)`` of ids dealt out by their hash; the places are in the order of the ids."""
+    bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((ids, bucket))
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for places in np.split(order, starts[1:]) if len(order) else ():
+        yield int(bucket[places[0]]), places
 
 
 def word_count_table(texts: DataFrame) -> DataFrame:
     """``(word, n)``: how often each token occurs in a one-column frame of texts, END included."""
-    return _counts(texts, lambda words: np.unique(tokens_of(words)[0], return_counts=True), "word long, n long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in word_runs(batch.column(0), run_bytes=32 << 20):
+                counts = np.unique(tokens_of(words)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in counts], names=["word", "n"])
+
+    return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_count_table(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(context, word, n)`` for all neighbours, as ids by the sorted array ``frequent``."""
+def pair_count_table(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """``(context, word, n)`` for all neighbours, as ids by the sorted array ``frequent``.
+
+    Each run of texts sends every pair once, packed with the others of its bucket.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    size = len(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in word_runs(batch.column(0), run_bytes=32 << 20):
+                token, context, _ = tokens_of(words)
+                token, context = word_ids(shared.value, token), word_ids(shared.value, context)
+                ids, first, n = np.unique(pair_ids(context, token, size), return_index=True, return_counts=True)
+                context, token = context[first], token[first]
+                rows = [(b, len(at), packed(np.diff(context[at], prepend=0)), packed(token[at]), packed(n[at]))
+                        for b, at in by_bucket(ids, buckets)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "size", "context", "word", "n"])
 
-    def count(words: Words):
-        token, context, _ = tokens_of(words)
-        token, context = word_ids(shared.value, token), word_ids(shared.value, context)
-        _, at, n = np.unique(pair_ids(context, token, len(shared.value)), return_index=True, return_counts=True)
-        return context[at], token[at], n
+    def add(bucket: pa.Table) -> pa.Table:
+        parts = [(unpacked(r["context"], r["size"], np.int64).cumsum(), *(unpacked(r[c], r["size"], np.int64) for c in ("word", "n")))
+                 for r in bucket.to_pylist()]
+        context, word, n = (np.concatenate(c) for c in zip(*parts))
+        _, first, pair = np.unique(pair_ids(context, word, size), return_index=True, return_inverse=True)
+        return pa.table([context[first], word[first], np.bincount(pair, n).astype(np.int64)], names=["context", "word", "n"])
 
-    return _counts(texts, count, "context long, word long, n long")
+    return (texts.mapInArrow(run, "bucket long, size long, context binary, word binary, n binary")
+            .groupBy("bucket").applyInArrow(add, "context long, word long, n long"))
 
 
 def _count_of_counts(table: DataFrame) -> dict[int, int]:
@@ -200,7 +233,7 @@ def fit(texts: DataFrame, frequent_word: float = FREQUENT_WORD,
 
 def _add_pairs(model: KatzModel, texts: DataFrame, words: DataFrame, least: float) -> None:
     """Fill in the backoff weights, pairs and ``rest``; ``words`` has the id and count of every word."""
-    pairs = materialize(pair_count_table(texts, model.words), "pair-counts")
+    pairs = materialize(pair_count_table(texts, model.words, model.buckets), "pair-counts")
     ratio = good_turing(_count_of_counts(pairs))
     unigram = _discounted(F.col("n"), model.ratio) / F.lit(float(model.tokens + 1))
     seen = (_with_word(pairs.withColumnRenamed("n", "times"), "word", words.select("id", unigram.alias("lower")))
@@ -211,18 +244,27 @@ def _add_pairs(model: KatzModel, texts: DataFrame, words: DataFrame, least: floa
     top = words.where("id >= 0").select("id", "backoff").toArrow()
     model.backoff[top["id"].to_numpy()] = top["backoff"].to_numpy()
 
-    size = len(model.words)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def of_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            context, word, n = (column.to_numpy() for column in batch.columns)
+            gain = np.log10(discounted(n, ratio) / (m.word_counts[context] + 1)) - m.backoff[context] - m.unigram(m.word_counts[word])
+            yield pa.RecordBatch.from_arrays([pa.array(pair_ids(context, word, len(m.words))), pa.array(gain)], names=["id", "score"])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pair_ids(batch.column(0).to_numpy(), batch.column(1).to_numpy(), size)
+            ids = pair_ids(batch.column(0).to_numpy(), batch.column(1).to_numpy(), len(shared.value.words))
             yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(2)], names=["id", "score"])
 
     def gains(some: DataFrame) -> DataFrame:
-        some = _with_word(some.withColumnRenamed("n", "times"), "word", words.select("id", "unigram"))
-        some = _with_word(some, "context", words.select("id", "n", "backoff"))
+        both = (F.col("context") >= 0) & (F.col("word") >= 0)
+        rare = _with_word(some.where(~both).withColumnRenamed("n", "times"), "word", words.select("id", "unigram"))
+        rare = _with_word(rare, "context", words.select("id", "n", "backoff"))
         gain = F.log10(_discounted(F.col("times"), ratio) / (F.col("n") + 1)) - F.col("backoff") - F.col("unigram")
-        return some.select("context", "word", gain.alias("score")).mapInArrow(name, "id long, score double")
+        return (some.where(both).select("context", "word", "n").mapInArrow(of_frequent, "id long, score double")
+                .unionByName(rare.select("context", "word", gain.alias("score")).mapInArrow(name, "id long, score double")))
 
     top = gains(pairs.where(F.col("n") >= least)).toArrow()
     order = np.argsort(top["id"].to_numpy())
@@ -232,28 +274,6 @@ def _add_pairs(model: KatzModel, texts: DataFrame, words: DataFrame, least: floa
     model.rest = materialize(_pack_rest(rest, model.buckets), "rare-words-and-pairs", keep=True)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """The bytes of an array of numbers, few if the numbers are small or alike in their high bytes."""
-    values = np.ascontiguousarray(values)
-    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
-    """The ``n`` numbers that ``packed`` wrote."""
-    size = np.dtype(kind).itemsize
-    raw = pa.decompress(data, n * size, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
-
-
-def by_bucket(ids: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """``(bucket, places)`` of ids dealt out by their hash; the places are in the order of the ids."""
-    bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((ids, bucket))
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    for places in np.split(order, starts[1:]) if len(order) else ():
-        yield int(bucket[places[0]]), places
-
-
 def _pack_rest(rest: DataFrame, buckets: int) -> DataFrame:
     """``(bucket, size, ids, counts, scores)``: the rows of ``rest`` as packed arrays in the order of their ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
