@@ -41,8 +41,8 @@ FREQUENT_PAIR = 1e-6
 DISCOUNTED = 5
 #: Rare words and pairs are looked up in buckets, one for about this many training tokens.
 BUCKET_TOKENS = 2 << 20
-#: Pairs are counted and looked up for runs of texts of about this many bytes.
-PAIR_RUN_BYTES = 8 << 20
+#: Words and pairs are counted and looked up for runs of texts of about this many bytes.
+RUN_BYTES = 8 << 20
 #: The sums that are made for each text.
 SUMS = ["n_known", "base_score", "score"]
 #: The hash that stands for the end of a text, and for the place before its first word.
@@ -157,7 +157,7 @@ def word_count_table(texts: DataFrame) -> DataFrame:
     """``(word, n)``: how often each token occurs in a one-column frame of texts, END included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in word_runs(batch.column(0), run_bytes=32 << 20):
+            for _, _, words in word_runs(batch.column(0), run_bytes=RUN_BYTES):
                 counts = np.unique(tokens_of(words)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in counts], names=["word", "n"])
 
@@ -174,7 +174,7 @@ def pair_count_table(texts: DataFrame, frequent: np.ndarray, buckets: int) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in word_runs(batch.column(0), run_bytes=PAIR_RUN_BYTES):
+            for _, _, words in word_runs(batch.column(0), run_bytes=RUN_BYTES):
                 token, context, _ = tokens_of(words)
                 token, context = word_ids(shared.value, token), word_ids(shared.value, context)
                 ids, first, n = np.unique(pair_ids(context, token, size), return_index=True, return_counts=True)
@@ -353,7 +353,7 @@ def _scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, number = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
-            for begin, to, words in word_runs(batch.column(1), run_bytes=PAIR_RUN_BYTES):
+            for begin, to, words in word_runs(batch.column(1), run_bytes=RUN_BYTES):
                 token, context, first = tokens_of(words)
                 word = word_ids(m.words, token)
                 pair = pair_ids(word_ids(m.words, context), word, len(m.words))
