@@ -146,11 +146,13 @@ def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
 
 def by_bucket(ids: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(bucket, places)`` of ids dealt out by their hash; the places are in the order of the ids."""
-    bucket = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((ids, bucket))
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    for places in np.split(order, starts[1:]) if len(order) else ():
-        yield int(bucket[places[0]]), places
+    order = np.argsort(ids)
+    bucket = (mix(ids[order].view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    dealt = np.argsort(bucket, kind="stable")
+    order, bucket = order[dealt], bucket[dealt]
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+    if len(ids):
+        yield from zip(bucket[starts].tolist(), np.split(order, starts[1:]))
 
 
 def word_count_table(texts: DataFrame) -> DataFrame:
