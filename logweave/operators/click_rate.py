@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.audience import is_click, is_impression
-from logweave.session import materialize, scratch_tables
+from logweave.session import block_path, materialize, scratch_tables
 
 REQUEST_FIELDS = ("client", "devicetype", "adspacetype", "networkmannername", "ispname", "provincename")
 
@@ -46,12 +46,17 @@ def click_rates(events: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> Da
         else:
             places, flags = [f"{n}_place" for n in names], [f"{n}_flags" for n in names]
             # Spark averages the loss, so the penalty is divided by the number of events as well.
-            model = Pipeline(stages=[
+            categories = Pipeline(stages=[
                 StringIndexer(inputCols=names, outputCols=places, handleInvalid="keep"),
                 OneHotEncoder(inputCols=places, outputCols=flags, dropLast=False),
                 VectorAssembler(inputCols=flags, outputCol="features"),
-                LogisticRegression(weightCol="events", regParam=1 / (seen + clicked), standardization=False, tol=0.0, maxIter=500),
             ]).fit(training)
+            fitted = LogisticRegression(weightCol="events", regParam=1 / (seen + clicked), standardization=False, tol=0.0,
+                                        maxIter=500).fit(categories.transform(training))
+            # A fitted model holds on to the session, which cannot be sent to tasks once it has observed a
+            # query.  A model read from a file does not.
+            path = block_path(events.sparkSession, "click-model")
+            fitted.save(path)
             log_odds = vector_to_array("rawPrediction")[1]
-            rates = model.transform(requests).withColumn("click_rate", F.exp(log_odds))
+            rates = LogisticRegressionModel.load(path).transform(categories.transform(requests)).withColumn("click_rate", F.exp(log_odds))
         return materialize(rates.select(*fields, "requests", "click_rate"), "click-rates", keep=True)

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from logweave.operators.click_rate import REQUEST_FIELDS, click_rates
 from logweave.plans import adlog, audience
@@ -53,3 +55,12 @@ def test_unseen_empty_and_null_categories(spark):
 def test_nothing_to_learn_from(spark, modes):
     rows = [(1, 1, 1, "w", "i", "p", mode, 1) for mode in modes]
     assert click_rates(spark.createDataFrame(rows, SCHEMA)).collect() == []
+
+
+def test_rates_in_a_session_that_observed_a_query(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("n")).collect()
+    assert observation.get == {"n": 3}
+    rows = [(1, 1, 1, "w", "i", "p", mode, 1) for mode in (1, 2, 3)]
+    (row,) = click_rates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert row.click_rate == pytest.approx(1, rel=1e-6)
