@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators import tags as T
@@ -39,10 +39,15 @@ def compact_profile_taggers(apps: DataFrame, stopwords: Sequence[str] = T.DEFAUL
             T.location_tagger]
 
 
+def _located(events: DataFrame) -> DataFrame:
+    """Events with their geohash ``cell``; it is costly, so events that bring it along keep it."""
+    return events if "cell" in events.columns else with_geo_cell(events)
+
+
 def user_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
                   stopwords: Sequence[str] = T.DEFAULT_STOPWORDS, by: Sequence[str] = ()) -> DataFrame:
     """Daily profile tags per user (needs the refreshed area ``cache``), and per value of the columns ``by``."""
-    return user_tag_counts(with_geo_cell(events), daily_profile_taggers(apps, cache, stopwords), by=by)
+    return user_tag_counts(_located(events), daily_profile_taggers(apps, cache, stopwords), by=by)
 
 
 def user_profiles_compact(events: DataFrame, apps: DataFrame,
@@ -61,7 +66,7 @@ def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
     text).  ``components`` is ``(id, component)``; it is computed from the events when omitted.
     """
     taggers = compact_profile_taggers(apps, stopwords) + [T.business_area_tagger(cache)]
-    per_user = user_tag_counts(with_geo_cell(events), taggers, user="id")
+    per_user = user_tag_counts(_located(events), taggers, user="id")
     if components is None:
         from logweave.operators.identity import identity_edges
         components = connected_components(identity_edges(events))
@@ -72,18 +77,20 @@ def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
             .groupBy("component", "tag").agg(F.sum("weight").cast("bigint").alias("weight")))
 
 
-def profile_cells(profiles: DataFrame, day: str, user: str = "user",
+def profile_cells(profiles: DataFrame, day: str | Column, user: str = "user",
                   family: str = "tags") -> DataFrame:
-    """One wide-column cell per user: ``(row_key, family, qualifier=day, value)``.
+    """One wide-column cell per user and day: ``(row_key, family, qualifier=day, value)``.
 
+    ``day`` is one day for all profiles, or the column that has the day of each.
     The value lists ``tag,weight`` pairs sorted by tag, joined by commas.  Its length is bounded
     by the number of distinct tags a user has, not by the number of events.
     """
     pairs = F.array_sort(F.collect_list(F.struct("tag", "weight")))
     value = F.array_join(F.transform(pairs, lambda p: F.concat_ws(",", p["tag"], p["weight"].cast("string"))), ",")
-    return (profiles.groupBy(F.col(user).alias("row_key"))
+    days = [day.alias("qualifier")] if isinstance(day, Column) else []
+    return (profiles.groupBy(F.col(user).alias("row_key"), *days)
             .agg(value.alias("value"))
-            .select("row_key", F.lit(family).alias("family"), F.lit(day).alias("qualifier"), "value"))
+            .select("row_key", F.lit(family).alias("family"), "qualifier" if days else F.lit(day).alias("qualifier"), "value"))
 
 
 def merge_cells(existing: DataFrame, cells: DataFrame) -> DataFrame:

@@ -214,4 +214,5 @@ def apply_taggers(events: DataFrame, taggers: Sequence[Tagger], name: str = "tag
 def tag_rows(events: DataFrame, taggers: Sequence[Tagger], keys: Sequence[str] = ("sessionid",)) -> DataFrame:
     """One ``(keys..., tag, weight)`` row per tag an event receives."""
     tagged = apply_taggers(events, taggers)
-    return tagged.select(*keys, F.inline("tags"))
+    # A plain ``inline`` makes the optimizer work out all tags a second time, to drop events without any first.
+    return tagged.select(*keys, F.inline_outer("tags")).where(F.col("weight").isNotNull())

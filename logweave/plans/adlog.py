@@ -235,8 +235,7 @@ def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101
     """
     with scratch_tables(spark):
         events = stored_events(spark, data_dir)
-        cells_used = geo.with_geo_cell(events).select("cell")
-        cache = materialize(geo.refresh_area_cache(cells_used, read_table(spark, data_dir, "area_cache"),
+        cache = materialize(geo.refresh_area_cache(events.select("cell"), read_table(spark, data_dir, "area_cache"),
                                                    geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
                             "area-cache")
         result = materialize(profiles.user_profiles(events, app_names(spark, data_dir), cache), "profiles", keep=True)
@@ -245,9 +244,9 @@ def user_profiles_daily(spark: SparkSession, data_dir: str, day: str = "20261101
         return result
 
 
-#: What tags and geography read from an event, besides its device ids.
+#: What tags read from an event with its geohash cell, besides its device ids.
 PROFILE_FIELDS = ["adspacetype", "adspacetypename", "appid", "appname", "adplatformproviderid", "client",
-                  "networkmannername", "ispname", "keywords", "provincename", "cityname", "long", "lat"]
+                  "networkmannername", "ispname", "keywords", "provincename", "cityname", "cell"]
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,9 +254,9 @@ def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Jobs that read the events several times (identity graph, cache refresh, tagging) read this
     columnar copy, pruned to the columns each step needs, instead of splitting every raw line
-    again for each step.
+    again for each step.  The geohash cells are worked out here, once.
     """
-    return materialize(ad_events(spark, data_dir).select(*PROFILE_FIELDS, *identity.ID_COLUMNS), "ad-events")
+    return materialize(geo.with_geo_cell(ad_events(spark, data_dir)).select(*PROFILE_FIELDS, *identity.ID_COLUMNS), "ad-events")
 
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +264,7 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_tables(spark):
         events = stored_events(spark, data_dir)
         components = graph.connected_components(identity.identity_edges(events))
-        cells = geo.with_geo_cell(events).select("cell")
-        cache = materialize(geo.refresh_area_cache(cells, read_table(spark, data_dir, "area_cache"),
+        cache = materialize(geo.refresh_area_cache(events.select("cell"), read_table(spark, data_dir, "area_cache"),
                                                    geo.business_areas(read_table(spark, data_dir, "geo_replies"))),
                             "area-cache")
         found = profiles.unified_profiles(events, app_names(spark, data_dir), cache, components)

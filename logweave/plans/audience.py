@@ -79,21 +79,19 @@ def app_dictionary_from_log(spark: SparkSession, data_dir: str, folder: str | No
 def keep_profiles(spark: SparkSession, data_dir: str, folder: str, days: Sequence[str]) -> None:
     """Build the profiles of each of ``days`` (``yyyy-MM-dd``) and put them into the kept table of cells in ``folder``.
 
-    The log is read once for all days.  Writing a day again replaces its cells and leaves all others.
+    The log is read once, and the cells of all days are built together.  Writing a day again replaces its cells and leaves all others.
     """
     with scratch_tables(spark):
         day = F.substring("requestdate", 1, 10)
-        events = (adlog.ad_events(spark, data_dir).where(day.isin(list(days)))
-                  .select(day.alias("day"), *adlog.PROFILE_FIELDS, *identity.ID_COLUMNS))
+        events = (geo.with_geo_cell(adlog.ad_events(spark, data_dir).where(day.isin(list(days))))
+                  .select(F.replace(day, F.lit("-"), F.lit("")).alias("day"), *adlog.PROFILE_FIELDS, *identity.ID_COLUMNS))
         events = materialize(events, "ad-events")
-        used = geo.with_geo_cell(events).select("cell")
         areas = geo.business_areas(read_table(spark, data_dir, "geo_replies"))
-        cache = materialize(geo.refresh_area_cache(used, read_table(spark, data_dir, "area_cache"), areas), "area-cache")
+        cache = materialize(geo.refresh_area_cache(events.select("cell"), read_table(spark, data_dir, "area_cache"), areas), "area-cache")
         tags = profiles.user_profiles(events, adlog.app_names(spark, data_dir), cache, by=["day"])
-        tags = materialize(tags, "daily-profiles", by=["day"])
-        for one in days:
-            number = one.replace("-", "")
-            write_cells(folder, number, profiles.profile_cells(tags.where(F.col("day") == one), number))
+        cells = materialize(profiles.profile_cells(tags, F.col("day")), "daily-cells", by=["qualifier"])
+        for number in (day.replace("-", "") for day in days):
+            write_cells(folder, number, cells.where(F.col("qualifier") == number))
 
 
 # Reference SQL (DuckDB dialect) stating what the queries return; the tests compare the results with it.

@@ -3,7 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from logweave.operators import profiles
+from logweave.operators.identity import ID_COLUMNS
 from logweave.plans import adlog
 from oracle import duckdb_rows
 from test_identity import union_find
@@ -62,3 +65,18 @@ def test_unified_profiles(spark, folder):
     want = expected(folder, [*COMPACT, adlog.BUSINESS_AREA_TAGS_SQL], component.get)
     want.update({(c, n): 0 for n, c in component.items()})
     assert weights(adlog.unified_profiles(spark, folder)) == dict(want)
+
+
+def test_cells_of_several_days_from_events_with_a_known_area(spark):
+    ids = ", ".join(f"{name} string" for name in ID_COLUMNS)
+    event = lambda day, user, cell: (day, cell, 0, "", "", "", 0, 1, "Wifi", "", "", "p", "c", user, *[""] * (len(ID_COLUMNS) - 1))
+    events = spark.createDataFrame(
+        [event("1", "a", "made-up"), event("1", "a", None), event("2", "a", "made-up"), event("2", "", "made-up")],
+        "day string, cell string, adspacetype int, adspacetypename string, appid string, appname string, adplatformproviderid int, "
+        f"client int, networkmannername string, ispname string, keywords string, provincename string, cityname string, {ids}")
+    apps = spark.createDataFrame([], "app_id string, app_name string")
+    areas = spark.createDataFrame([("made-up", "x,y")], "geohash string, areas string")
+    cells = profiles.profile_cells(profiles.user_profiles(events, apps, areas, by=["day"]), F.col("day")).collect()
+    always = ["1 Android D00010001", "WIFI D00020001", "ZCc", "ZPp", "_ D00030004"]
+    want = lambda n: ",".join(f"{t},{w}" for t, w in [*((t, n) for t in always), ("x", 1), ("y", 1)])
+    assert sorted(map(tuple, cells)) == [("IM: a", "tags", "1", want(2)), ("IM: a", "tags", "2", want(1))]
