@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logweave.llm import repeated_text
 from logweave.llm.decontamination import contamination
-from logweave.llm.katz import END, fit, good_turing, katz_scores
+from logweave.llm.katz import END, PART_BYTES, fit, good_turing, katz_scores, token_parts, tokens_of
 from logweave.llm.language import identify_language
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.packing import closest_fill, load_tokenizer, pack
@@ -171,6 +171,20 @@ def test_katz_probabilities(spark, docs):
     assert END in p
 
 
+def test_texts_are_split_into_tokens_in_small_parts():
+    texts = [" ".join(made_up(i, 5000)) for i in range(400)]
+    whole, size = split(*column_bytes(pa.array(texts)), WHITE_SPACE, True), max(len(t.encode()) for t in texts)
+    tokens, seen = [], 0
+    for begin, to, parts in token_parts(pa.array(["cut off", *texts])[1:]):
+        for at, words in parts:
+            assert begin + at == seen and len(words.data) <= PART_BYTES + size
+            seen += words.n_texts
+            tokens.append(tokens_of(words)[0])
+        assert seen == to
+    assert seen == len(texts) and len(tokens) > 5
+    assert (np.concatenate(tokens) == tokens_of(whole)[0]).all()
+
+
 def test_katz_keeps_all_pairs(spark):
     """Pairs that are seen once in a large table count, whichever words and pairs are looked up by a join."""
     rng = random.Random(7)
