@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut strings of 160 bytes that occur more than once out of the texts; no document is dropped."""
-    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "text"), as_text=True, length=REPEAT_BYTES)
+    cut = remove_repeats(docs.select(F.struct("*").alias("row")), "row.text", as_text=True, length=REPEAT_BYTES)
     rest = F.when(F.col("row.text").isNotNull(), F.col("repeats.kept"))
     new = {"text": rest, "n_chars": F.char_length(rest).cast("long")}
     return cut.select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -26,6 +26,7 @@ from logweave.llm.repetition import quality_rules
 from logweave.llm.resampling import resample
 from logweave.llm.toxicity import disguised_words, toxicity, with_plain_marks
 from logweave.llm.words import WHITE_SPACE, column_bytes, split
+from logweave.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, row string, n int"
 
@@ -127,6 +128,16 @@ def test_repeated_text(docs, monkeypatch, part, length):
         assert row.repeats.kept == bytes(b for i, b in enumerate(t) if i not in gone)
 
 
+def test_repeated_text_keeps_no_large_tables(spark, docs):
+    stored = lambda: set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))
+    before = stored()
+    texts = docs.select(F.struct("doc_id", "text").alias("row"))
+    found = repeated_text.remove_repeats(texts, "row.text", length=40)
+    assert [name.rsplit("-", 1)[0] for name in stored() - before] == ["repeated-spans"]
+    plain = repeated_text.remove_repeats(docs.select("doc_id", "text"), length=40)
+    assert sorted(map(repr, found.select("row.*", "repeats").collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_packing(docs):
     assert closest_fill({700: 1, 400: 1, 200: 2, 100: 1}, 1024) == {700: 1, 200: 1, 100: 1}
     encode = load_tokenizer(tokenizer_file()).encode_ordinary
