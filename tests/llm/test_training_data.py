@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logweave.llm import repeated_text
+from logweave.llm import katz, repeated_text
 from logweave.llm.decontamination import contamination
 from logweave.llm.katz import END, PART_BYTES, fit, good_turing, katz_scores, token_parts, tokens_of
 from logweave.llm.language import identify_language
@@ -228,6 +228,23 @@ def test_katz_keeps_all_pairs(spark):
             assert r.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(t, t[1:])))
 
 
+def test_katz_tasks_use_one_python_process(spark, monkeypatch):
+    """Python steps that follow each other without a shuffle would each hold their own process and arrays."""
+    def chained(node):
+        steps = max((chained(node.children().apply(i)) for i in range(node.children().size())), default=0)
+        return 0 if "Exchange" in node.nodeName() else steps + (node.nodeName() == "MapInArrow")
+
+    found, store = {}, katz.materialize
+
+    def look(df, name, **options):
+        found[name] = chained(df._jdf.queryExecution().executedPlan().initialPlan())
+        return store(df, name, **options)
+
+    monkeypatch.setattr(katz, "materialize", look)
+    fit(spark.createDataFrame([("a b a c",), ("b a",)], "text string"))
+    assert found["rare-words-and-pairs"] == 1 and max(found.values()) == 1
+
+
 def test_language_and_resampling(spark):
     # Invented languages that differ in their letters.
     rng = random.Random(5)
