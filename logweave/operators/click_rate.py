@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.audience import is_click, is_impression
-from logweave.session import block_path, materialize, scratch_tables
+from logweave.session import materialize, scratch_tables
 
 REQUEST_FIELDS = ("client", "devicetype", "adspacetype", "networkmannername", "ispname", "provincename")
 
@@ -53,10 +55,12 @@ def click_rates(events: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> Da
             ]).fit(training)
             fitted = LogisticRegression(weightCol="events", regParam=1 / (seen + clicked), standardization=False, tol=0.0,
                                         maxIter=500).fit(categories.transform(training))
-            # A fitted model holds on to the session, which cannot be sent to tasks once it has observed a
-            # query.  A model read from a file does not.
-            path = block_path(events.sparkSession, "click-model")
-            fitted.save(path)
-            log_odds = vector_to_array("rawPrediction")[1]
-            rates = LogisticRegressionModel.load(path).transform(categories.transform(requests)).withColumn("click_rate", F.exp(log_odds))
+            # The weights are joined to the requests: a fitted model holds on to the session, which can't be sent to tasks.
+            weights = np.split(fitted.coefficients.toArray(), np.cumsum(categories.stages[1].categorySizes)[:-1])
+            log_odds = []
+            for name, labels, own in zip(names, categories.stages[0].labelsArray, weights):
+                table = events.sparkSession.createDataFrame(list(zip(labels, own.tolist())), f"{name} string, {name}_weight double")
+                requests = requests.join(F.broadcast(table), name, "left")
+                log_odds.append(F.coalesce(f"{name}_weight", F.lit(0.0)))
+            rates = requests.withColumn("click_rate", F.exp(reduce(add, log_odds) + fitted.intercept))
         return materialize(rates.select(*fields, "requests", "click_rate"), "click-rates", keep=True)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from logweave.operators import click_rate
 from logweave.operators.click_rate import REQUEST_FIELDS, click_rates
 from logweave.plans import adlog, audience
 
@@ -64,3 +65,17 @@ def test_rates_in_a_session_that_observed_a_query(spark):
     rows = [(1, 1, 1, "w", "i", "p", mode, 1) for mode in (1, 2, 3)]
     (row,) = click_rates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert row.click_rate == pytest.approx(1, rel=1e-6)
+
+
+def test_requests_are_scored_without_the_fitted_model(spark, monkeypatch):
+    """A function of the fitted model would take the session along to the tasks."""
+    plans, store = {}, click_rate.materialize
+
+    def look(df, name, **options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name, **options)
+
+    monkeypatch.setattr(click_rate, "materialize", look)
+    rows = [(1, 1, 1, "w", "i", "p", mode, 1) for mode in (1, 2, 3)]
+    assert click_rates(spark.createDataFrame(rows, SCHEMA)).count() == 1
+    assert "UDF" not in plans["click-rates"]
