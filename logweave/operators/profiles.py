@@ -39,15 +39,18 @@ def compact_profile_taggers(apps: DataFrame, stopwords: Sequence[str] = T.DEFAUL
             T.location_tagger]
 
 
-def _located(events: DataFrame) -> DataFrame:
-    """Events with their geohash ``cell``; it is costly, so events that bring it along keep it."""
-    return events if "cell" in events.columns else with_geo_cell(events)
+def _located(events: DataFrame) -> tuple[DataFrame, Column]:
+    """A tagger without tags of its own that adds the geohash ``cell``; it is costly, so events that bring it along keep it.
+
+    Taggers run when a user's ids have become one.  Planning takes seconds if all the ids are carried past the geohash.
+    """
+    return events if "cell" in events.columns else with_geo_cell(events), T.no_tags()
 
 
 def user_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
                   stopwords: Sequence[str] = T.DEFAULT_STOPWORDS, by: Sequence[str] = ()) -> DataFrame:
     """Daily profile tags per user (needs the refreshed area ``cache``), and per value of the columns ``by``."""
-    return user_tag_counts(_located(events), daily_profile_taggers(apps, cache, stopwords), by=by)
+    return user_tag_counts(events, [_located, *daily_profile_taggers(apps, cache, stopwords)], by=by)
 
 
 def user_profiles_compact(events: DataFrame, apps: DataFrame,
@@ -65,8 +68,8 @@ def unified_profiles(events: DataFrame, apps: DataFrame, cache: DataFrame,
     id of a component is also listed as a tag of weight 0 (adding to a real tag of the same
     text).  ``components`` is ``(id, component)``; it is computed from the events when omitted.
     """
-    taggers = compact_profile_taggers(apps, stopwords) + [T.business_area_tagger(cache)]
-    per_user = user_tag_counts(_located(events), taggers, user="id")
+    taggers = [_located, *compact_profile_taggers(apps, stopwords), T.business_area_tagger(cache)]
+    per_user = user_tag_counts(events, taggers, user="id")
     if components is None:
         from logweave.operators.identity import identity_edges
         components = connected_components(identity_edges(events))

@@ -91,3 +91,36 @@ def test_profile_cells_of_several_days(spark, data_dir, tmp_path):
         users = (adlog.ad_events(spark, data_dir).where(F.col("requestdate").startswith(day)))
         want = {row[0] for row in users.select(audience.identity.primary_id()).distinct().collect()} - {None}
         assert {row.row_key for row in once if row.qualifier == day.replace("-", "")} - {"made-up user"} == want
+
+
+def test_profile_cells_need_no_pass_over_the_log_for_areas(spark, tmp_path, monkeypatch):
+    """Repeated and empty cache entries, and replies for cells without events, give the tags of a refresh for used cells."""
+    def line(user, lon, lat, day="2026-11-01"):
+        fields = [""] * 85
+        fields[11], fields[22], fields[23], fields[46] = f"{day} 10:00:00", lon, lat, user
+        return ",".join(fields)
+
+    store = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = [line("a", "116.3", "39.9"), line("a", "116.3", "39.9"), line("b", "121.4", "31.2"), line("b", "0", "0"),
+             line("c", "113.2", "23.1"), line("", "113.2", "23.1"), line("c", "104.0", "30.6"), line("a", "x", "y", "2026-11-02"), "short"]
+    store([(text,) for text in lines], "line string", "ad_log")
+    beijing, shanghai, canton, chengdu = (
+        adlog.geo_cell_assign(spark, str(tmp_path)).where(F.col("long") == lon).first().cell for lon in ("116.3", "121.4", "113.2", "104.0"))
+    # Made-up replies of a geocoder.
+    reply = lambda *names: '{"status":1,"regeocode":{"addressComponent":{"businessAreas":[%s]}}}' % ",".join(f'{{"name":"{n}"}}' for n in names)
+    store([(beijing, reply("x", "y")), (beijing, reply("x", "y")), (shanghai, reply("new")), (canton, "{"), ("unused", reply("z")), (None, reply("n"))],
+          "cell string, reply string", "geo_replies")
+    store([(beijing, None), (beijing, ""), (shanghai, "old"), (shanghai, None), (canton, None), (chengdu, "kept"), (None, "none")],
+          "geohash string, areas string", "area_cache")
+    store([], "line string", "app_dict")
+
+    found, refresh = [], audience.geo.refresh_area_cache
+    monkeypatch.setattr(audience.geo, "refresh_area_cache", lambda cells, *rest: found.extend(cells.inputFiles()) or refresh(cells, *rest))
+    audience.keep_profiles(spark, str(tmp_path), f"{tmp_path}/cells", ["2026-11-01", "2026-11-02"])
+    assert found and all("/geo_replies.parquet/" in path for path in found)
+
+    events = audience.geo.with_geo_cell(adlog.ad_events(spark, str(tmp_path))).withColumn("day", F.translate(F.substring("requestdate", 1, 10), "-", ""))
+    tags = audience.profiles.user_profiles(events, adlog.app_names(spark, str(tmp_path)), adlog.refreshed_cache(spark, str(tmp_path)), by=["day"])
+    want = sorted(audience.profiles.profile_cells(tags, F.col("day")).collect())
+    assert sorted(read_cells(spark, f"{tmp_path}/cells").collect()) == want and len(want) == 4
+    assert [text in row.value for row, text in zip(want, [",x,2,y,2", "old", "old", "kept"])] == [True, False, True, True]
