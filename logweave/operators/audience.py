lookalike_audience: work out profiles and clickers once

Symptom: the job split the raw log three times and read the stored tag profiles three times.
Evidence: measured on 0.09 GB, lookalike_audience read 6,009,773 rows and shuffled 296 MB; profiles were shuffled by user three times.
Fix: profiles meet the clickers once, get each user's vector length in the same shuffle, and are stored in two parts, clickers and others, each read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 627 s, shuffle 2.31 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.77 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 506 -> 437 MB; at 6 GB of input CPU 2954 -> 2356 s, shuffle 15.21 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 21.48 -> 10.61 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 506 -> 504 MB; with hot keys, at 1 GB of input CPU 732 -> 645 s, shuffle 2.32 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.77 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 506 -> 437 MB.

@@ -56,17 +56,19 @@ def lookalikes(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     ``profiles`` is ``(user, tag, weight)``, one row per tag of a user, and ``seeds`` has the column ``user``.
     Each seed's tag vector is scaled to length one and added up; the score is the cosine of the angle
     between that sum and a user's vector, 0 without a common tag.  Without seeds there are no rows.
+    The result reads stored tables, so store it before the ``scratch_tables`` block around this call ends.
     """
-    seeds = seeds.select("user").distinct()
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    of_seeds = profiles.join(seeds, "user", "left_semi")
-    pull = (of_seeds.join(of_seeds.groupBy("user").agg(length.alias("length")), "user")
-            .groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("pull")))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("user")))
+    marked = profiles.join(seeds.select("user").distinct().withColumn("seed", F.lit(True)), "user", "left")
+    # Stored once, the seeds' rows apart from the others: each part is then read by itself, and both inputs are worked out once.
+    marked = materialize(marked.select("user", "tag", "weight", length.alias("length"), F.col("seed").isNotNull().alias("seed")),
+                         "marked-profiles", by=["seed"])
+    pull = marked.where("seed").groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("pull"))
     pull = materialize(pull, "seed-vector", keep=True)
     norm = pull.agg(F.sqrt(F.sum(F.col("pull") * F.col("pull")))).first()[0]
     # A frequent tag is in most profiles but only once in the seed vector, so a skewed join can be split.
-    score = F.coalesce(F.sum(F.col("weight") * F.col("pull")), F.lit(0.0)) / (length * F.lit(norm))
-    return (profiles.join(seeds, "user", "left_anti").where(F.lit(norm is not None)).join(pull, "tag", "left")
+    score = F.coalesce(F.sum(F.col("weight") * F.col("pull")), F.lit(0.0)) / (F.max("length") * F.lit(norm))
+    return (marked.where(~F.col("seed") & F.lit(norm is not None)).join(pull, "tag", "left")
             .groupBy("user").agg(F.least(score, F.lit(1.0)).alias("score"), F.count("pull").alias("shared_tags")))
 
 

@@ -28,7 +28,7 @@ def advertiser_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the tag profile of every user who never clicked resembles those of the users who did."""
     with scratch_tables(spark):
-        users = materialize(adlog.user_profiles_compact(spark, data_dir), "user-profiles")
+        users = adlog.user_profiles_compact(spark, data_dir)
         clickers = adlog.ad_events(spark, data_dir).where(audience.is_click()).select(identity.primary_id().alias("user"))
         return materialize(audience.lookalikes(users, clickers), "lookalikes", keep=True)
 

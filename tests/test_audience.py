@@ -66,6 +66,26 @@ def test_lookalikes_without_seeds_or_common_tags(spark):
     assert got == {"b": (0.0, 0), "c": (0.6, 1)}
 
 
+def test_lookalikes_work_out_their_inputs_once(spark):
+    """Also with null users and tags, which match none, and with repeated rows, which add up."""
+    read = {"profiles": spark.sparkContext.accumulator(0), "seeds": spark.sparkContext.accumulator(0)}
+
+    def counted(name, rows, schema):
+        total = read[name]
+
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+        return spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+
+    rows = [("a", "x", 2), ("a", None, 1), ("b", "y", 1), ("b", None, 1), (None, "x", 3), ("c", "x", 3), ("c", "x", 3), ("c", "y", 4)]
+    found = lookalikes(counted("profiles", rows, "user string, tag string, weight long"),
+                       counted("seeds", [("a",), ("a",), (None,), ("stranger",)], "user string")).collect()
+    assert {row.user: (round(row.score, 6), row.shared_tags) for row in found} == {"b": (0.0, 0), None: (0.894427, 1), "c": (0.920358, 2)}
+    assert (read["profiles"].value, read["seeds"].value) == (8, 4)
+
+
 def test_clean_load_keeps_existing_tables_and_short_lines(spark, data_dir, tmp_path):
     audience.ad_log_clean_load(spark, data_dir, str(tmp_path))
     lines = spark.read.parquet(f"{data_dir}/ad_log.parquet")
