@@ -24,7 +24,7 @@ from logweave.llm.pages import default_tree, extract_main_text, main_text
 from logweave.llm.queries import tokenizer_file
 from logweave.llm.repetition import quality_rules
 from logweave.llm.resampling import resample
-from logweave.llm.toxicity import disguised_words, toxicity, with_plain_marks
+from logweave.llm.toxicity import disguised_words, lowest_rows, toxicity, with_plain_marks
 from logweave.llm.words import WHITE_SPACE, column_bytes, split
 from logweave.session import checkpoint_dir
 
@@ -268,6 +268,20 @@ def test_toxicity_sees_through_disguise(spark):
     assert min(score[:-3]) > 0.3 > max(score[-3:])
 
 
+def test_training_sample_is_picked_without_moving_texts(spark):
+    texts = [*(f"made-up {i}" for i in range(60)), *["again"] * 30, *["made-up 7"] * 20, "", None, None]
+    rows = spark.createDataFrame([(t, i % 3 % 2) for i, t in enumerate(texts)] + [("other", 2)], "text string, y int").repartition(5)
+    n = dict(rows.groupBy("y").count().collect())
+    for wanted in (1, 9, 20, 33, 200):
+        want = [tuple(r) for y in (0, 1) for r in rows.where(f"y = {y}").select("y", F.xxhash64("text"), "text").orderBy(F.xxhash64("text")).limit(wanted).collect()]
+        found = lowest_rows(rows, n, wanted).select("y", "hash", "text")
+        assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == want
+    # No text is repeated here, so none has to be cut off.
+    plan = lowest_rows(rows.dropDuplicates(["text"]).localCheckpoint(), n, 9)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "TakeOrdered" not in plan
+    assert lowest_rows(rows.limit(0), {}).count() == 0
+
+
 def test_page_text(spark):
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>Head&amp;line</h1>"
             "<p>Some <b>bo</b>ld\n text<p>More</article><section id=comments><article><p>Nice post!</article></section><footer>c</footer>")
